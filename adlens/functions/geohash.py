@@ -2,12 +2,13 @@
 
 A point is quantised to 20 bits of longitude and 20 bits of latitude. The
 bits are interleaved longitude first into a 40-bit integer, which is written
-as eight base-32 characters.
+as eight base-32 characters. The work is staged over a few projections so
+every intermediate value is computed once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
@@ -32,19 +33,21 @@ def _quantise(value: Column, offset: float, span: float) -> Column:
     return F.least(cell, F.lit(_MAX)).cast("long")
 
 
-def _spread(bits: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        bits = F.shiftleft(bits, shift).bitwiseOR(bits).bitwiseAND(F.lit(mask))
-    return bits
+def _spread_step(bits: Column, shift: int, mask: int) -> Column:
+    return F.shiftleft(bits, shift).bitwiseOR(bits).bitwiseAND(F.lit(mask))
 
 
-def geohash8(lon: Column, lat: Column) -> Column:
-    """Eight-character geohash of a point given as double longitude and latitude."""
-    code = F.shiftleft(_spread(_quantise(lon, 180.0, 360.0)), 1).bitwiseOR(
-        _spread(_quantise(lat, 90.0, 180.0))
-    )
+def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geo_hash_code") -> DataFrame:
+    """Add ``out``, the 8-character geohash of double columns ``lon`` and ``lat`` (NULL stays NULL)."""
+    staged = df.withColumns({"_gh_x": _quantise(F.col(lon), 180.0, 360.0),
+                             "_gh_y": _quantise(F.col(lat), 90.0, 180.0)})
+    for shift, mask in _SPREAD_STEPS:
+        staged = staged.withColumns({"_gh_x": _spread_step(F.col("_gh_x"), shift, mask),
+                                     "_gh_y": _spread_step(F.col("_gh_y"), shift, mask)})
+    staged = staged.withColumn("_gh_code", F.shiftleft(F.col("_gh_x"), 1).bitwiseOR(F.col("_gh_y")))
     chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET), F.shiftright(code, 35 - 5 * k).bitwiseAND(F.lit(31)).cast("int") + 1, 1)
+        F.substring(F.lit(GEOHASH_ALPHABET),
+                    F.shiftright(F.col("_gh_code"), 35 - 5 * k).bitwiseAND(F.lit(31)).cast("int") + 1, 1)
         for k in range(8)
     ]
-    return F.concat(*chars)
+    return staged.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")

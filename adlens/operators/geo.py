@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.geohash import geohash8
+from adlens.functions.geohash import with_geohash
 from adlens.operators.filters import filter_in_box, with_coordinates
 from adlens.sources.keyed_store import upsert
 
@@ -29,7 +29,7 @@ JSONP_PREFIX = "renderReverse&&renderReverse("
 
 def with_geo_cell(points: DataFrame) -> DataFrame:
     """Add ``geo_hash_code`` from ``lon_value`` and ``lat_value``."""
-    return points.withColumn("geo_hash_code", geohash8(F.col("lon_value"), F.col("lat_value")))
+    return with_geohash(points, "lon_value", "lat_value")
 
 
 def event_geo_cells(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash8
+from adlens.functions.geohash import with_geohash
 from adlens.functions.text import split_drop_trailing, utf16_length
 from adlens.operators.apps import resolve_app_name
 from adlens.operators.filters import has_app, in_box, with_coordinates
@@ -99,9 +99,9 @@ def business_tags() -> Column:
 
 def with_business(log: DataFrame, business_areas: DataFrame) -> DataFrame:
     """Add ``business``: the dictionary entry of the event's cell when the event is in the box."""
-    located = with_coordinates(log)
-    cell = F.when(in_box(), geohash8(F.col("lon_value"), F.col("lat_value")))
-    located = located.withColumn("_cell", cell)
+    located = with_coordinates(log).withColumns({
+        "lon_value": F.when(in_box(), F.col("lon_value")), "lat_value": F.when(in_box(), F.col("lat_value"))})
+    located = with_geohash(located, "lon_value", "lat_value", "_cell")
     d = business_areas.select(F.col("geo_hash_code").alias("_cell"), "business")
     return located.join(d, "_cell", "left").drop("_cell", "lon_value", "lat_value")
 

@@ -54,3 +54,15 @@ def event_app_names_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = ops.publish_app_dict(t.app_registry(), t.app_dict_lines())
     named = ops.events_with_app_names(t.ad_log(), published, strict=True)
     return named.select("sessionid", "appid", "appname", "resolved_name")
+
+
+JOBS = [
+    "app_dict",
+    "app_dict_conflicts",
+    "publish_app_dict",
+    "stop_words",
+    "unknown_apps",
+    "events_with_app",
+    "event_app_names",
+    "event_app_names_strict",
+]

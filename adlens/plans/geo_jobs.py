@@ -50,3 +50,15 @@ def event_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     log = t.ad_log().select("sessionid", "long", "lat")
     return ops.event_business(log, t.business_areas()).select("sessionid", "geo_hash_code", "business")
+
+
+JOBS = [
+    "events_in_box",
+    "geocode_worklist",
+    "event_geo_cells",
+    "geocoder_labels",
+    "build_business_dict",
+    "business_dict_conflicts",
+    "geocode_coverage",
+    "event_business",
+]

@@ -51,3 +51,13 @@ def follow_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     vertices = follow_graph_vertices(spark, tables_dir).select("id")
     return ops.page_rank(vertices, t.follow_edges().select("src", "dst"))
+
+
+JOBS = [
+    "group_members",
+    "group_edges",
+    "friend_circles",
+    "follow_graph_vertices",
+    "component_rosters",
+    "follow_page_rank",
+]

@@ -57,3 +57,11 @@ def nightly_reports(spark: SparkSession, tables_dir: str, log_path: str | None =
     store.write(media_report(log, app_dict(t.app_dict_lines())), "media_kpis")
     store.write(area_report(log), "area_kpis")
     return store.read(spark, "area_kpis")
+
+
+JOBS = [
+    "ingest_log",
+    "rejected_log_lines",
+    "field_parse_failures",
+    "nightly_reports",
+]

@@ -34,3 +34,10 @@ def approx_winprice_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
                     & F.col("appid").isNotNull() & (F.col("appid") != ""))
     q = approx_quantiles(won, ["appid"], "winprice", [0.5, 0.95])
     return q.select("appid", F.col("n").alias("n_won"), F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+JOBS = [
+    "dedup_log",
+    "duplicate_sessions",
+    "approx_winprice_quantiles",
+]

@@ -142,3 +142,26 @@ def approx_app_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     named = events_with_app_names(ident.with_primary_id(t.ad_log()), app_dictionary(t))
     return approx_reach(named, [F.col("resolved_name").alias("appname")])
+
+
+JOBS = [
+    "events_with_identity",
+    "event_primary_ids",
+    "event_user_ids",
+    "device_profiles",
+    "device_profile_lines",
+    "identity_edges",
+    "identity_components",
+    "person_profiles",
+    "person_profile_lines",
+    "event_person_ids",
+    "identity_component_sizes",
+    "identifier_fanout_top",
+    "person_kpis",
+    "tag_reach",
+    "person_tag_reach",
+    "top_tags_per_person",
+    "audience_segment",
+    "approx_area_reach",
+    "approx_app_reach",
+]

@@ -68,3 +68,19 @@ def bid_win_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_apps_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return ops.top_apps_by_spend(t.ad_log(), app_dictionary(t))
+
+
+JOBS = [
+    "region_counts",
+    "area_kpis",
+    "area_kpis_exclusive",
+    "media_kpis",
+    "media_kpis_strict",
+    "media_kpis_by_region",
+    "channel_kpis",
+    "daily_kpis",
+    "business_area_kpis",
+    "event_kpis",
+    "bid_win_stats",
+    "top_apps_by_spend",
+]

@@ -66,3 +66,19 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 100) -> D
     kw = ops.keyword_tags(t.ad_log().select("keywords"), stopwords(t), key=[]) \
             .select(F.substring(F.col("tag"), 2, 1 << 30).alias("keyword"))
     return top_frequent(kw, "keyword", k)
+
+
+JOBS = [
+    "app_tags",
+    "keyword_tags",
+    "business_tags",
+    "event_tags",
+    "keyword_counts",
+    "approx_top_keywords",
+    "ad_slot_tags",
+    "channel_tags",
+    "region_tags",
+    "os_tags",
+    "network_tags",
+    "carrier_tags",
+]
