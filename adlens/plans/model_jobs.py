@@ -1,5 +1,26 @@
-"""Bid and click models."""
+"""Bid and click model jobs."""
 
 from __future__ import annotations
 
-JOBS: list[str] = []
+from pyspark.sql import DataFrame, SparkSession
+
+from adlens.operators import models as ops
+from adlens.operators.apps import resolve_app_name
+from adlens.plans.common import app_dictionary, tables
+
+
+def win_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn bid wins from price, floor, slot, channel, app, region and network; score held-out bids."""
+    return ops.win_rate_model(tables(spark, tables_dir).ad_log())
+
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn clicks on impressions from app, slot, region, device and keywords; score held-out rows."""
+    t = tables(spark, tables_dir)
+    return ops.click_propensity_model(resolve_app_name(t.ad_log(), app_dictionary(t)))
+
+
+JOBS = [
+    "win_rate_model",
+    "click_propensity_model",
+]

@@ -1,5 +1,179 @@
-"""Streaming jobs."""
+"""Streaming jobs: the reports and profiles kept current as log files land.
+
+Each job keeps its progress and state in a checkpoint folder, so a stopped
+run restarts where it left off without losing or double-counting rows.
+Aggregations keep their running totals in Spark's state store and publish
+updated rows as per-batch change sets; the current report is the newest row
+per key. Every job takes a ``root`` folder for its checkpoint and tables;
+the ``(spark, tables_dir)`` entry points use a fresh one and process
+everything available once.
+"""
 
 from __future__ import annotations
 
-JOBS: list[str] = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from adlens.operators import reports
+from adlens.operators.ingest import ingest
+from adlens.operators.profiles import person_profiles as person_profile_rows
+from adlens.operators.tags import event_tags
+from adlens.operators.identity import with_primary_id
+from adlens.plans.common import app_dictionary, stopwords, tables
+from adlens.plans.ingest_jobs import INGEST_COLUMNS
+from adlens.schema import AD_LOG_SCHEMA
+from adlens.session import table_path, work_path
+from adlens.sources.keyed_store import read_current
+from adlens.streaming import runner
+from adlens.streaming.identity import PersonProfileState
+from adlens.streaming.sources import stream_ad_log, stream_parquet, stream_text
+
+DEDUP_COLUMNS = ["sessionid", "requestmode", "processnode", "requestdate", "appid", "appname", "adpayment",
+                 "winprice"]
+
+
+def _paths(root: str) -> tuple[str, str]:
+    return f"{root.rstrip('/')}/table", f"{root.rstrip('/')}/checkpoint"
+
+
+def _current(spark: SparkSession, table: str, keys: list[str], empty_schema: str) -> DataFrame:
+    try:
+        return read_current(spark, table, keys)
+    except AnalysisException:
+        return spark.createDataFrame([], empty_schema)
+
+
+_KPI_SCHEMA = ("rawReq bigint, effReq bigint, adReq bigint, rtbReq bigint, winReq bigint, adShow bigint, "
+               "adClick bigint, adCost double, adPayment double")
+
+
+def _aggregate_stream(spark, stream, root, keys, schema, once):
+    table, ckpt = _paths(root)
+    query = runner.changes_to_table(stream, table, ckpt, once)
+    if once:
+        runner.run_to_end(query)
+    return _current(spark, table, keys, schema)
+
+
+def run_region_counts(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+    """Running events per province and city."""
+    stream = reports.region_counts(stream_ad_log(spark, source))
+    return _aggregate_stream(spark, stream, root, reports.REGION,
+                             "provincename string, cityname string, ct bigint", once)
+
+
+def run_area_kpis(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+    """The area report (independent win rule), updated rows published as they change."""
+    stream = reports.area_kpis(stream_ad_log(spark, source))
+    return _aggregate_stream(spark, stream, root, reports.REGION,
+                             "provincename string, cityname string, " + _KPI_SCHEMA, once)
+
+
+def run_media_kpis(spark: SparkSession, source: str, root: str, app_dict: DataFrame,
+                   once: bool = True) -> DataFrame:
+    """The media report (catalogue names, exclusive win rule) against a static catalogue."""
+    stream = reports.media_kpis(stream_ad_log(spark, source), app_dict)
+    return _aggregate_stream(spark, stream, root, ["appname"], "appname string, " + _KPI_SCHEMA, once)
+
+
+def run_daily_kpis(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+    """Per-day KPIs; a late event updates its own earlier day, so no watermark drops it."""
+    stream = reports.daily_kpis(stream_ad_log(spark, source))
+    return _aggregate_stream(spark, stream, root, ["day"], "day string, " + _KPI_SCHEMA, once)
+
+
+def run_device_profiles(spark: SparkSession, source: str, root: str, app_dict: DataFrame, stop: DataFrame,
+                        business_areas: DataFrame, once: bool = True) -> DataFrame:
+    """Device tag profiles summed as identified events arrive."""
+    identified = with_primary_id(stream_ad_log(spark, source))
+    tags = event_tags(identified, app_dict, stop, business_areas, key=["user_id"])
+    stream = tags.groupBy("user_id", "tag").agg(F.count("*").alias("weight"))
+    return _aggregate_stream(spark, stream, root, ["user_id", "tag"],
+                             "user_id string, tag string, weight bigint", once)
+
+
+def run_dedup_sessions(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+    """Each session id passes once; the seen ids live in the checkpointed state."""
+    table, ckpt = _paths(root)
+    stream = stream_ad_log(spark, source).dropDuplicates(["sessionid"])
+    query = runner.append_to_parquet(stream, table, ckpt, once)
+    if once:
+        runner.run_to_end(query)
+    return spark.read.schema(AD_LOG_SCHEMA).parquet(table)
+
+
+def run_ingest(spark: SparkSession, source: str, root: str, once: bool = True, text: bool = False) -> DataFrame:
+    """Ingest raw log files exactly once into an appended Parquet log.
+
+    ``source`` holds raw text files when ``text`` is set, else Parquet files
+    with a ``value`` column of raw lines.
+    """
+    table, ckpt = _paths(root)
+    lines = stream_text(spark, source) if text else stream_parquet(spark, source, "value string")
+    query = runner.append_to_parquet(ingest(lines), table, ckpt, once)
+    if once:
+        runner.run_to_end(query)
+    return spark.read.schema(AD_LOG_SCHEMA).parquet(table)
+
+
+def run_person_profiles(spark: SparkSession, source: str, root: str, app_dict: DataFrame, stop: DataFrame,
+                        business_areas: DataFrame, once: bool = True) -> DataFrame:
+    """Person profiles kept current: device counts and identity components updated per batch."""
+    state = PersonProfileState(spark, root, app_dict, stop, business_areas)
+    query = runner.for_each_batch(stream_ad_log(spark, source), state.apply_batch, f"{root}/checkpoint", once)
+    if once:
+        runner.run_to_end(query)
+    return person_profile_rows(state.components(), state.devices())
+
+
+# Entry points over a tables folder: a fresh state root, everything available processed once.
+
+def stream_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_ingest(spark, table_path(tables_dir, "log_lines"), work_path(spark, "stream_ingest_log")) \
+        .select(*INGEST_COLUMNS)
+
+
+def stream_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_region_counts(spark, tables_dir, work_path(spark, "stream_region_counts"))
+
+
+def stream_area_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_area_kpis(spark, tables_dir, work_path(spark, "stream_area_kpis"))
+
+
+def stream_media_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    app_dict = app_dictionary(tables(spark, tables_dir))
+    return run_media_kpis(spark, tables_dir, work_path(spark, "stream_media_kpis"), app_dict)
+
+
+def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_daily_kpis(spark, tables_dir, work_path(spark, "stream_daily_kpis"))
+
+
+def stream_device_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return run_device_profiles(spark, tables_dir, work_path(spark, "stream_device_profiles"),
+                               app_dictionary(t), stopwords(t), t.business_areas())
+
+
+def stream_dedup_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_dedup_sessions(spark, tables_dir, work_path(spark, "stream_dedup_sessions")).select(*DEDUP_COLUMNS)
+
+
+def stream_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return run_person_profiles(spark, tables_dir, work_path(spark, "stream_person_profiles"),
+                               app_dictionary(t), stopwords(t), t.business_areas())
+
+
+JOBS = [
+    "stream_ingest_log",
+    "stream_region_counts",
+    "stream_area_kpis",
+    "stream_media_kpis",
+    "stream_daily_kpis",
+    "stream_device_profiles",
+    "stream_dedup_sessions",
+    "stream_person_profiles",
+]
