@@ -95,25 +95,39 @@ def property_graph_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-              max_rounds: int = 200) -> DataFrame:
+              max_rounds: int = 500, check_every: int = 6) -> DataFrame:
     """Unnormalised PageRank: rank(v) = reset + (1 - reset) * sum over u->v of rank(u) / outdeg(u).
 
     Repeated edges and self-loops count as separate edges; vertices without
-    out-edges pass nothing on. Iterates until no rank moves by more than ``tol``.
+    out-edges pass nothing on. Rounds run until no rank moves by more than
+    ``tol`` in a round. Convergence is checked (and ranks checkpointed) every
+    ``check_every`` rounds; extra rounds only bring ranks closer to the fixed
+    point. Each round reads the previous ranks once, so the plan grows
+    linearly between checkpoints.
     """
     checkpoint_root(vertices.sparkSession)
+    ids = vertices.select("id").distinct().checkpoint()
     weights = (edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
                .join(edges.groupBy("src").agg(F.count("*").alias("outdeg")), "src")
                .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))).checkpoint()
-    ranks = vertices.select("id", F.lit(reset).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+
+    def advance(ranks: DataFrame) -> DataFrame:
         contrib = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        new = (ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old"))).checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.select("id", "rank")
+        return ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+            "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
+
+    ranks = ids.select("id", F.lit(reset).alias("rank"))
+    rounds = 0
+    while rounds < max_rounds:
+        prev = ranks
+        for _ in range(check_every - 1):
+            prev = advance(prev)
+        prev = prev.checkpoint()
+        ranks = advance(prev).checkpoint()
+        rounds += check_every
+        delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         if delta is None or delta <= tol:
             break
     return ranks
