@@ -14,12 +14,12 @@ def dedup_log(log: DataFrame) -> DataFrame:
 def duplicate_sessions(log: DataFrame) -> DataFrame:
     """Session ids on two or more rows, with their row count and distinct-row count.
 
-    Rows are hash-partitioned by session id once; the distinct-row count and
-    the per-session sums then run on that same partitioning without another
-    shuffle.
+    Exact repeats are first combined map-side (a count per distinct row), so a
+    session id carrying a large share of the log reaches the per-session
+    aggregation as one partial row per task, not as all of its rows.
     """
     cols = log.columns
-    distinct_rows = log.repartition("sessionid").groupBy(*cols).agg(F.count("*").alias("_n"))
+    distinct_rows = log.groupBy(*cols).agg(F.count("*").alias("_n"))
     return (distinct_rows.groupBy("sessionid")
             .agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct"))
             .where(F.col("n_rows") >= 2))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.kpi import contributions, kpi_report
+from adlens.functions.kpi import PREFIX, contributions, kpi_report, sums, with_contributions
+from adlens.schema import KPI_NAMES
 from adlens.operators.apps import events_with_app_names, resolve_app_name
 from adlens.operators.filters import filter_has_app
 from adlens.operators.geo import business_labels, event_business
@@ -65,9 +66,18 @@ def business_area_kpis(log: DataFrame, business_areas: DataFrame) -> DataFrame:
     return kpi_report(labelled, ["business_label"])
 
 
-def person_kpis(log_with_person: DataFrame) -> DataFrame:
-    """Nine KPIs per resolved person (input carries ``person_id``)."""
-    return kpi_report(log_with_person, ["person_id"])
+def person_kpis(identified: DataFrame, components: DataFrame) -> DataFrame:
+    """Nine KPIs per resolved person.
+
+    ``identified`` carries each event's primary ``user_id``; ``components``
+    maps ids to ``person_id``. The measures are sums, so they are first
+    summed per user id (map-side, whatever the skew of placeholder ids) and
+    only those partial sums are joined to the components and summed again.
+    """
+    per_user = with_contributions(identified).groupBy("user_id").agg(
+        *[F.sum(PREFIX + k).alias(PREFIX + k) for k in KPI_NAMES])
+    per_person = per_user.join(components.withColumnRenamed("id", "user_id"), "user_id")
+    return per_person.groupBy("person_id").agg(*sums())
 
 
 def event_kpis(log: DataFrame) -> DataFrame:

@@ -111,9 +111,7 @@ def identifier_fanout_top(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def person_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    events = ident.with_primary_id(t.ad_log())
-    components = ident.identity_components(t.ad_log()).withColumnRenamed("id", "user_id")
-    return person_report(events.join(components, "user_id"))
+    return person_report(ident.with_primary_id(t.ad_log()), ident.identity_components(t.ad_log()))
 
 
 def tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
