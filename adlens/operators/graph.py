@@ -111,11 +111,15 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
                .join(edges.groupBy("src").agg(F.count("*").alias("outdeg")), "src")
                .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))).checkpoint()
 
+    zeros = ids.select("id", F.lit(0.0).alias("s"))
+
     def advance(ranks: DataFrame) -> DataFrame:
-        contrib = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        return ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
+        # Contributions and a zero row per vertex meet in one aggregation, so
+        # vertices without in-edges keep the reset rank without another join.
+        contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("s"))
+        return contrib.unionByName(zeros).groupBy("id").agg(
+            (F.lit(reset) + F.lit(1 - reset) * F.sum("s")).alias("rank"))
 
     ranks = ids.select("id", F.lit(reset).alias("rank"))
     rounds = 0
