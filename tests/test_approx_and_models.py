@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from adlens.operators.identity import with_primary_id
 from adlens.operators.models import area_under_roc, is_held_out
 from adlens.plans import log_jobs, model_jobs, profile_jobs
 from adlens.plans.common import tables
@@ -15,10 +16,7 @@ from tests.conftest import tables_dir
 def test_area_reach_within_five_percent(spark):
     folder = tables_dir("sf0.01")
     est = {(r.provincename, r.cityname): r.devices for r in profile_jobs.approx_area_reach(spark, folder).collect()}
-    exact = (profile_jobs.event_primary_ids(spark, folder)
-             .join(tables(spark, folder).ad_log().select("sessionid", "provincename", "cityname"), "sessionid"))
-    del exact
-    log = profile_jobs.ident.with_primary_id(tables(spark, folder).ad_log())
+    log = with_primary_id(tables(spark, folder).ad_log())
     truth = {(r.provincename, r.cityname): r.n for r in
              log.groupBy("provincename", "cityname").agg(F.count_distinct("user_id").alias("n")).collect()}
     assert set(est) == set(truth)
