@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
-    run.add_argument("--out", help="write the result here as Parquet (else show a sample)")
+    run.add_argument("--out", help="write the result to this new Parquet folder (else show a sample)")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, app_name=f"adlens-{args.job}", **conf)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

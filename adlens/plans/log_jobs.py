@@ -16,10 +16,11 @@ DEDUP_COLUMNS = ["sessionid", "requestmode", "processnode", "iseffective", "isbi
                  "adpayment", "winprice", "requestdate", "appid", "appname"]
 
 
-def dedup_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def dedup_log(spark: SparkSession, tables_dir: str, target: str | None = None,
+              mode: str = "errorifexists") -> DataFrame:
     """Write the log without exact repeated rows (all 85 columns) and return the kept rows."""
     path = target or work_path(spark, "dedup_log")
-    write_log(ops.dedup_log(tables(spark, tables_dir).ad_log()), path)
+    write_log(ops.dedup_log(tables(spark, tables_dir).ad_log()), path, mode)
     return spark.read.schema(AD_LOG_SCHEMA).parquet(path).select(*DEDUP_COLUMNS)
 
 

@@ -3,11 +3,15 @@
 Replacing a Parquet folder while a job still reads it loses data, so an
 upsert always writes the merged table to a new folder and leaves the input
 untouched. Streaming jobs append per-batch changes under ``batch_id=N``
-partitions; the current table is the newest change per key.
+partitions, one new ``attempt=...`` folder per try, so nothing is ever
+deleted; rows carry absolute values, so a retried batch repeats the same
+rows and the current table is simply the newest value per key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +27,21 @@ def store_new_version(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+CHANGE_COLUMNS = ("batch_id", "attempt")
+
+
 def write_change_batch(changes: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch of changed rows; rewriting the same batch is idempotent."""
-    changes.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    """Store one micro-batch of changed rows in a new attempt folder of that batch."""
+    changes.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_current(spark: SparkSession, root: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The newest row per key over all stored change batches."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id long")
-    changes = reader.parquet(root)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key over stored change batches."""
+    values = [c for c in changes.columns if c not in keys and c not in CHANGE_COLUMNS]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The newest row per key over all stored change batches."""
+    return latest_per_key(spark.read.parquet(root), keys)

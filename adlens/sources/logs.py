@@ -12,8 +12,8 @@ def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_log(log: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the typed log as Snappy Parquet, replacing the target folder by default."""
+def write_log(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the typed log as Snappy Parquet; ``mode="overwrite"`` replaces an existing target folder."""
     log.write.mode(mode).option("compression", "snappy").parquet(path)
 
 

@@ -22,25 +22,32 @@ def write_report_jdbc(df: DataFrame, url: str, table: str, properties: dict[str,
        .jdbc(url, table, properties=properties or {}))
 
 
-def write_report_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_report_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as a single JSON-lines file inside ``path``."""
     df.coalesce(1).write.mode(mode).json(path)
 
 
 @dataclass
 class ReportStore:
-    """Where report tables go: a JDBC database (``url``) or a Parquet folder (``folder``)."""
+    """Where report tables go: a JDBC database (``url``) or a Parquet folder (``folder``).
+
+    A database table is replaced on every write. In a folder store a table
+    folder is only replaced when ``replace`` is set; by default writing an
+    existing table fails rather than delete files.
+    """
 
     url: str | None = None
     folder: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     writers: int = MAX_REPORT_WRITERS
+    replace: bool = False
 
     def write(self, df: DataFrame, table: str) -> None:
         if self.url:
             write_report_jdbc(df, self.url, table, self.properties, self.writers)
         elif self.folder:
-            df.coalesce(self.writers).write.mode("overwrite").parquet(self._path(table))
+            mode = "overwrite" if self.replace else "errorifexists"
+            df.coalesce(self.writers).write.mode(mode).parquet(self._path(table))
         else:
             raise ValueError("a report store needs a JDBC url or a folder")
 

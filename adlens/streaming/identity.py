@@ -5,8 +5,9 @@ batch's identity edges are merged into the component table. Only people the
 batch touches are recomputed: their members are re-linked to their current
 label (a star per person, which connected components settle in a round or
 two) together with the batch's edges, and ids whose label changed are
-written. Both tables are change logs keyed by batch id, so a retried batch
-rewrites exactly its own changes and reads only the batches before it.
+written. Both tables are change logs keyed by batch id holding absolute
+values, so a retried batch repeats the same rows and reads only the batches
+before it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import identity_edges, identity_vertices, with_primary_id
 from adlens.operators.tags import event_tags
-from adlens.sources.keyed_store import write_change_batch
+from adlens.sources.keyed_store import latest_per_key, write_change_batch
 
 _DEVICE_SCHEMA = "user_id string, tag string, weight bigint"
 _COMPONENT_SCHEMA = "id string, person_id string"
@@ -39,9 +40,7 @@ class PersonProfileState:
             return self.spark.createDataFrame([], schema)
         if before is not None:
             changes = changes.where(F.col("batch_id") < before)
-        values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+        return latest_per_key(changes, keys)
 
     def devices(self) -> DataFrame:
         return self._current(self.devices_root, ["user_id", "tag"], _DEVICE_SCHEMA)
