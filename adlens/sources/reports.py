@@ -2,7 +2,9 @@
 
 Reports are small (one row per group) and are replaced as a whole on each
 run. Writers are limited to a few concurrent tasks so a database is not
-flooded with connections.
+flooded with connections. The limit is applied with a shuffle of the
+finished report rather than by coalescing, so the aggregation that builds a
+report keeps all of its parallelism.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ MAX_REPORT_WRITERS = 4
 def write_report_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                       writers: int = MAX_REPORT_WRITERS, mode: str = "overwrite") -> None:
     """Overwrite ``table`` through at most ``writers`` concurrent JDBC connections."""
-    (df.write.mode(mode)
+    (df.repartition(writers).write.mode(mode)
        .option("numPartitions", str(writers))
        .jdbc(url, table, properties=properties or {}))
 
 
 def write_report_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as a single JSON-lines file inside ``path``."""
-    df.coalesce(1).write.mode(mode).json(path)
+    df.repartition(1).write.mode(mode).json(path)
 
 
 @dataclass
@@ -47,7 +49,7 @@ class ReportStore:
             write_report_jdbc(df, self.url, table, self.properties, self.writers)
         elif self.folder:
             mode = "overwrite" if self.replace else "errorifexists"
-            df.coalesce(self.writers).write.mode(mode).parquet(self._path(table))
+            df.repartition(self.writers).write.mode(mode).parquet(self._path(table))
         else:
             raise ValueError("a report store needs a JDBC url or a folder")
 
