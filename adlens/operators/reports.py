@@ -59,6 +59,24 @@ def daily_kpis(log: DataFrame) -> DataFrame:
     return kpi_report(log, [request_day().alias("day")])
 
 
+def request_hour():
+    """The request hour: the request day plus the two hour digits ('' when the stamp is too short)."""
+    stamp = F.col("requestdate")
+    return F.when(F.length(stamp) >= 13,
+                  F.concat(request_day(), F.lit(" "), F.substring(stamp, 12, 2))).otherwise(F.lit(""))
+
+
+def hourly_kpis(log: DataFrame) -> DataFrame:
+    """Nine KPIs per request hour ('yyyy-MM-dd HH'); late events count in the hour they happened."""
+    return kpi_report(log, [request_hour().alias("hour")])
+
+
+def device_kpis(log: DataFrame) -> DataFrame:
+    """Nine KPIs per device class: operating-system, network and carrier codes, as the tags assign them."""
+    from adlens.operators.tags import carrier_tag, network_tag, os_tag
+    return kpi_report(log, [os_tag().alias("os"), network_tag().alias("network"), carrier_tag().alias("carrier")])
+
+
 def business_area_kpis(log: DataFrame, business_areas: DataFrame) -> DataFrame:
     """Nine KPIs per business-area label of each in-box event's cell."""
     located = event_business(log, business_areas).where(F.col("business").isNotNull())

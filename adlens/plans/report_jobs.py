@@ -52,6 +52,14 @@ def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_kpis(tables(spark, tables_dir).ad_log())
 
 
+def hourly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.hourly_kpis(tables(spark, tables_dir).ad_log())
+
+
+def device_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.device_kpis(tables(spark, tables_dir).ad_log())
+
+
 def business_area_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return ops.business_area_kpis(t.ad_log(), t.business_areas())
@@ -79,6 +87,8 @@ JOBS = [
     "media_kpis_by_region",
     "channel_kpis",
     "daily_kpis",
+    "hourly_kpis",
+    "device_kpis",
     "business_area_kpis",
     "event_kpis",
     "bid_win_stats",
