@@ -25,11 +25,15 @@ def with_all_ids(log: DataFrame) -> DataFrame:
     return log.where(has_identity()).withColumn("user_ids", all_user_ids())
 
 
+def star_edges(log: DataFrame) -> DataFrame:
+    """Edges from each event's primary id to each of its other ids, repeats included."""
+    ids = with_all_ids(log).select(F.col("user_ids")[0].alias("src"), F.col("user_ids").alias("_ids"))
+    return ids.select("src", F.explode(F.slice("_ids", 2, 14)).alias("dst")).where(F.col("src") != F.col("dst"))
+
+
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct edges from each event's primary id to each of its other ids."""
-    ids = with_all_ids(log).select(F.col("user_ids")[0].alias("src"), F.col("user_ids").alias("_ids"))
-    return ids.select("src", F.explode(F.slice("_ids", 2, 14)).alias("dst")) \
-              .where(F.col("src") != F.col("dst")).distinct()
+    return star_edges(log).distinct()
 
 
 def identity_vertices(log: DataFrame) -> DataFrame:
@@ -39,7 +43,9 @@ def identity_vertices(log: DataFrame) -> DataFrame:
 
 def identity_components(log: DataFrame) -> DataFrame:
     """``(id, person_id)``: each id labelled with the least id connected to it."""
-    cc = connected_components(identity_vertices(log), identity_edges(log))
+    # Components de-duplicate edges themselves; handing over the raw star
+    # edges saves a shuffle of the whole edge set.
+    cc = connected_components(identity_vertices(log), star_edges(log))
     return cc.select("id", F.col("component").alias("person_id"))
 
 

@@ -49,6 +49,13 @@ class PersonProfileState:
         return self._current(self.components_root, ["id"], _COMPONENT_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         identified = with_primary_id(batch)
         counts = (event_tags(identified, self.app_dict, self.stop, self.business_areas, key=["user_id"])
                   .groupBy("user_id", "tag").agg(F.count("*").alias("n")))
