@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def upsert(existing: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,3 +46,60 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The newest row per key over all stored change batches."""
     return latest_per_key(spark.read.parquet(root), keys)
+
+
+class ChangeLog:
+    """A keyed table kept as per-batch change sets plus periodic snapshots.
+
+    Batch ids are consecutive (as a streaming query numbers its micro-batches).
+    After every ``snapshot_every``-th batch the full current table is stored,
+    so reading the table as of any batch touches one snapshot and at most
+    ``snapshot_every`` change sets instead of the whole history. Snapshots and
+    change sets are written to new attempt folders only; nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, snapshot_every: int = 16):
+        self.spark = spark
+        self.changes_root = f"{root.rstrip('/')}/changes"
+        self.snapshots_root = f"{root.rstrip('/')}/snapshots"
+        self.keys, self.schema, self.snapshot_every = keys, schema, snapshot_every
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def _snapshot_before(self, before: int) -> int | None:
+        last = before - 1
+        return None if last < 0 else (last // self.snapshot_every) * self.snapshot_every
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table after every batch below ``before`` (all batches when None)."""
+        changes = self._read(self.changes_root)
+        if changes is None:
+            return self.spark.createDataFrame([], self.schema)
+        parts = []
+        if before is not None:
+            snap_id = self._snapshot_before(before)
+            snapshot = None if snap_id is None else self._read(f"{self.snapshots_root}/batch_id={snap_id}")
+            if snapshot is not None:
+                parts.append(snapshot.drop(*[c for c in CHANGE_COLUMNS if c in snapshot.columns])
+                             .withColumn("batch_id", F.lit(snap_id)))
+                changes = changes.where((F.col("batch_id") > snap_id) & (F.col("batch_id") < before))
+            else:
+                changes = changes.where(F.col("batch_id") < before)
+        values = [c for c in changes.columns if c not in self.keys and c not in CHANGE_COLUMNS]
+        parts.append(changes.select(*self.keys, *values, "batch_id"))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return latest_per_key(union, self.keys)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changed rows of ``batch_id`` and, on a snapshot batch, the whole table."""
+        write_change_batch(changes, self.changes_root, batch_id)
+        if batch_id % self.snapshot_every == 0:
+            snapshot = self.current(before=batch_id + 1)
+            snapshot.write.mode("errorifexists").parquet(
+                f"{self.snapshots_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")

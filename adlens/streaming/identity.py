@@ -6,20 +6,19 @@ batch touches are recomputed: their members are re-linked to their current
 label (a star per person, which connected components settle in a round or
 two) together with the batch's edges, and ids whose label changed are
 written. Both tables are change logs keyed by batch id holding absolute
-values, so a retried batch repeats the same rows and reads only the batches
-before it.
+values, with periodic snapshots, so a retried batch repeats the same rows and
+each batch reads one snapshot and a few change sets before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import identity_edges, identity_vertices, with_primary_id
 from adlens.operators.tags import event_tags
-from adlens.sources.keyed_store import latest_per_key, write_change_batch
+from adlens.sources.keyed_store import ChangeLog
 
 _DEVICE_SCHEMA = "user_id string, tag string, weight bigint"
 _COMPONENT_SCHEMA = "id string, person_id string"
@@ -27,26 +26,19 @@ _COMPONENT_SCHEMA = "id string, person_id string"
 
 class PersonProfileState:
     def __init__(self, spark: SparkSession, root: str, app_dict: DataFrame, stop: DataFrame,
-                 business_areas: DataFrame):
+                 business_areas: DataFrame, snapshot_every: int = 16):
         self.spark = spark
-        self.devices_root = f"{root.rstrip('/')}/devices"
-        self.components_root = f"{root.rstrip('/')}/components"
+        self.device_log = ChangeLog(spark, f"{root.rstrip('/')}/devices", ["user_id", "tag"], _DEVICE_SCHEMA,
+                                    snapshot_every)
+        self.component_log = ChangeLog(spark, f"{root.rstrip('/')}/components", ["id"], _COMPONENT_SCHEMA,
+                                       snapshot_every)
         self.app_dict, self.stop, self.business_areas = app_dict, stop, business_areas
 
-    def _current(self, root: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
-        try:
-            changes = self.spark.read.parquet(root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if before is not None:
-            changes = changes.where(F.col("batch_id") < before)
-        return latest_per_key(changes, keys)
-
     def devices(self) -> DataFrame:
-        return self._current(self.devices_root, ["user_id", "tag"], _DEVICE_SCHEMA)
+        return self.device_log.current()
 
     def components(self) -> DataFrame:
-        return self._current(self.components_root, ["id"], _COMPONENT_SCHEMA)
+        return self.component_log.current()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -59,13 +51,13 @@ class PersonProfileState:
         identified = with_primary_id(batch)
         counts = (event_tags(identified, self.app_dict, self.stop, self.business_areas, key=["user_id"])
                   .groupBy("user_id", "tag").agg(F.count("*").alias("n")))
-        old_devices = self._current(self.devices_root, ["user_id", "tag"], _DEVICE_SCHEMA, before=batch_id)
+        old_devices = self.device_log.current(before=batch_id)
         touched_devices = old_devices.join(counts.select("user_id", "tag"), ["user_id", "tag"], "left_semi")
         new_devices = counts.join(touched_devices, ["user_id", "tag"], "left").select(
             "user_id", "tag", (F.coalesce("weight", F.lit(0)) + F.col("n")).cast("long").alias("weight"))
-        write_change_batch(new_devices, self.devices_root, batch_id)
+        self.device_log.write(new_devices, batch_id)
 
-        old = self._current(self.components_root, ["id"], _COMPONENT_SCHEMA, before=batch_id)
+        old = self.component_log.current(before=batch_id)
         vertices = identity_vertices(batch)
         touched = vertices.join(old, "id").select("person_id").distinct()
         members = old.join(touched, "person_id")
@@ -76,4 +68,4 @@ class PersonProfileState:
         changed = (labels.join(old.withColumnRenamed("person_id", "_old"), "id", "left")
                    .where(F.col("_old").isNull() | (F.col("_old") != F.col("component")))
                    .select("id", F.col("component").alias("person_id")))
-        write_change_batch(changed, self.components_root, batch_id)
+        self.component_log.write(changed, batch_id)

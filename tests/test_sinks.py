@@ -66,3 +66,16 @@ def test_change_log_takes_newest_value_and_tolerates_repeated_attempts(spark, tm
     write_change_batch(spark.createDataFrame([("a", 5)], "k string, n long"), root, 1)   # a retried batch
     got = sorted(map(tuple, latest_per_key(spark.read.parquet(root), ["k"]).collect()))
     assert got == [("a", 5), ("b", 1)]
+
+
+def test_change_log_snapshots_agree_with_full_history(spark, tmp_path):
+    from adlens.sources.keyed_store import ChangeLog
+    log = ChangeLog(spark, str(tmp_path / "t"), ["k"], "k string, n long", snapshot_every=2)
+    expected = {}
+    for batch in range(5):
+        rows = [(f"k{batch % 3}", batch), (f"x{batch}", 1)]
+        expected.update(dict(rows))
+        log.write(spark.createDataFrame(rows, "k string, n long"), batch)
+        assert dict(map(tuple, log.current(before=batch + 1).collect())) == expected
+    assert dict(map(tuple, log.current().collect())) == expected
+    assert dict(map(tuple, log.current(before=2).collect())) == {"k0": 0, "x0": 1, "k1": 1, "x1": 1}
