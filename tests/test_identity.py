@@ -8,6 +8,7 @@ from tests.rows import log_df
 
 
 def rows(spark):
+    # Device identifiers made up for the test.
     return log_df(spark, [
         dict(sessionid="r1", imei="1", idfa="a", keywords="xxx"),
         dict(sessionid="r2", idfa="a", mac="m", keywords="xxx"),

@@ -20,6 +20,7 @@ def test_split_keeps_trailing_empty_fields(spark):
 
 
 def test_width_rules(spark):
+    # Malformed raw lines made up for the test.
     short = "," * 83           # 84 fields: dropped
     exact = "," * 84           # 85 fields: one row of '' and zeros
     wide = "," * 86            # 87 fields: kept, extras ignored
@@ -50,6 +51,7 @@ def test_number_parsing(spark, text, as_int, as_double):
 
 
 def test_typed_columns_and_failure_counts(spark):
+    # Log lines with deliberately bad numbers, made up for the test.
     good = raw_line(sessionid="s1", advertisersid="+7", adprice="1e3", winprice="1.5d", mediatype="007")
     bad = raw_line(sessionid="s2", advertisersid="1.5", adprice="inf", winprice="", mediatype="2147483648")
     out = {r.sessionid: r for r in ingest(lines(spark, [good, bad])).collect()}
