@@ -12,14 +12,17 @@ from adlens.session import work_path
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableFolder:
+    """The folder of input tables."""
     return TableFolder(spark, tables_dir)
 
 
 def app_dictionary(t: TableFolder) -> DataFrame:
+    """The parsed app catalogue of a tables folder."""
     return parse_app_dict(t.app_dict_lines())
 
 
 def stopwords(t: TableFolder) -> DataFrame:
+    """The stop list of a tables folder."""
     return parse_stop_words(t.stopword_lines())
 
 

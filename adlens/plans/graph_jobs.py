@@ -11,6 +11,7 @@ from adlens.plans.common import tables
 
 
 def group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tab-separated member lists as one array of names per group line."""
     return parse_groups(tables(spark, tables_dir).group_lines())
 
 
@@ -29,6 +30,7 @@ def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def follow_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follow graph's vertex table: every id of vertex rows and edge ends, with attributes."""
     t = tables(spark, tables_dir)
     return ops.property_graph_vertices(t.person_vertices(), t.follow_edges())
 
@@ -48,6 +50,7 @@ def component_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def follow_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unnormalised PageRank of the follow graph, to rank influential people."""
     t = tables(spark, tables_dir)
     vertices = follow_graph_vertices(spark, tables_dir).select("id")
     return ops.page_rank(vertices, t.follow_edges().select("src", "dst"))

@@ -25,6 +25,7 @@ def dedup_log(spark: SparkSession, tables_dir: str, target: str | None = None,
 
 
 def duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session ids on several log rows, and how many of those rows differ: a feed quality check."""
     return ops.duplicate_sessions(tables(spark, tables_dir).ad_log())
 
 

@@ -21,15 +21,18 @@ DEFAULT_SEGMENT = ["D00010001", "D00020001"]
 
 
 def events_with_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events carrying at least one device identifier: the input of every profile."""
     log = tables(spark, tables_dir).ad_log()
     return ident.with_primary_id(log).select(*IDENTITY_COLUMNS)
 
 
 def event_primary_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each identified event's primary user id (first present identifier, prefixed)."""
     return ident.with_primary_id(tables(spark, tables_dir).ad_log()).select("sessionid", "user_id")
 
 
 def event_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each identified event's prefixed identifiers in priority order."""
     return ident.with_all_ids(tables(spark, tables_dir).ad_log()).select("sessionid", "user_ids")
 
 
@@ -48,14 +51,17 @@ def device_profiles(spark: SparkSession, tables_dir: str, export_path: str | Non
 
 
 def device_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device profiles as text lines: user id, a tab, then sorted tag:weight entries."""
     return ops.device_profile_lines(_device_profiles(tables(spark, tables_dir)))
 
 
 def identity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identity graph: each event links its primary id to each of its other ids."""
     return ident.identity_edges(tables(spark, tables_dir).ad_log())
 
 
 def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device identifiers resolved into people, each labelled by its least linked id."""
     return ident.identity_components(tables(spark, tables_dir).ad_log())
 
 
@@ -77,10 +83,12 @@ def person_profiles(spark: SparkSession, tables_dir: str, export_path: str | Non
 
 
 def person_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person profiles as text lines: person id, a tab, then sorted id and tag entries."""
     return ops.person_profile_lines(_person_profiles(spark, tables(spark, tables_dir)))
 
 
 def event_person_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each identified event with the person its primary id resolves to."""
     t = tables(spark, tables_dir)
     events = ident.with_primary_id(t.ad_log()).select("sessionid", "user_id")
     components = ident.identity_components(t.ad_log()).withColumnRenamed("id", "user_id")
@@ -102,6 +110,7 @@ def identity_component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identifier_fanout_top(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The 20 ids seen with the most other ids: likely placeholders that merge strangers."""
     fan = ident.identifier_fanout(tables(spark, tables_dir).ad_log())
     top = fan.orderBy(F.col("fanout").desc(), F.col("id").asc()).limit(k)
     # The window runs over the k rows left after the limit only.
@@ -110,33 +119,40 @@ def identifier_fanout_top(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 
 def person_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per resolved person."""
     t = tables(spark, tables_dir)
     return person_report(ident.with_primary_id(t.ad_log()), ident.identity_components(t.ad_log()))
 
 
 def tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag, how many devices carry it and its total weight."""
     return ops.tag_reach(_device_profiles(tables(spark, tables_dir)))
 
 
 def person_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag, how many people carry it and its total weight."""
     return ops.person_tag_reach(_person_profiles(spark, tables(spark, tables_dir)))
 
 
 def top_tags_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's five heaviest tags."""
     return ops.top_tags_per_person(_person_profiles(spark, tables(spark, tables_dir)))
 
 
 def audience_segment(spark: SparkSession, tables_dir: str, segment: list[str] | None = None) -> DataFrame:
+    """People whose profiles carry every tag of a segment (default: Android on Wi-Fi)."""
     persons = _person_profiles(spark, tables(spark, tables_dir))
     return ops.audience_segment(persons, segment or DEFAULT_SEGMENT)
 
 
 def approx_area_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per province and city."""
     events = ident.with_primary_id(tables(spark, tables_dir).ad_log())
     return approx_reach(events, ["provincename", "cityname"])
 
 
 def approx_app_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per resolved app name."""
     t = tables(spark, tables_dir)
     named = events_with_app_names(ident.with_primary_id(t.ad_log()), app_dictionary(t))
     return approx_reach(named, [F.col("resolved_name").alias("appname")])

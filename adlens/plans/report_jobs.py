@@ -40,40 +40,49 @@ def media_kpis_strict(spark: SparkSession, tables_dir: str, store: ReportStore |
 
 
 def media_kpis_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs (independent rule) per province, city and resolved app name."""
     t = tables(spark, tables_dir)
     return ops.media_kpis_by_region(t.ad_log(), app_dictionary(t))
 
 
 def channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per ad platform provider."""
     return ops.channel_kpis(tables(spark, tables_dir).ad_log())
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per request day; late events count on their own day."""
     return ops.daily_kpis(tables(spark, tables_dir).ad_log())
 
 
 def hourly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per request hour."""
     return ops.hourly_kpis(tables(spark, tables_dir).ad_log())
 
 
 def device_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per operating-system, network and carrier code."""
     return ops.device_kpis(tables(spark, tables_dir).ad_log())
 
 
 def business_area_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs per business-area label of each in-box event's cell."""
     t = tables(spark, tables_dir)
     return ops.business_area_kpis(t.ad_log(), t.business_areas())
 
 
 def event_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's contribution to every KPI under both win rules, for audits and drill-downs."""
     return ops.event_kpis(tables(spark, tables_dir).ad_log())
 
 
 def bid_win_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app: bids, wins, win rate and average bid and win prices."""
     return ops.bid_win_stats(tables(spark, tables_dir).ad_log())
 
 
 def top_apps_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three apps with the highest ad spend in each province."""
     t = tables(spark, tables_dir)
     return ops.top_apps_by_spend(t.ad_log(), app_dictionary(t))
 

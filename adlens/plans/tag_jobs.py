@@ -27,21 +27,25 @@ carrier_tags = _simple("carrier")
 
 
 def app_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app-bearing event tagged APP plus its resolved app name."""
     t = tables(spark, tables_dir)
     return ops.app_tags(t.ad_log(), app_dictionary(t))
 
 
 def keyword_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event tagged K plus each usable keyword (3-8 UTF-16 units, not a stop word)."""
     t = tables(spark, tables_dir)
     return ops.keyword_tags(t.ad_log(), stopwords(t))
 
 
 def business_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each in-box event tagged BT plus each business-area piece of its cell."""
     t = tables(spark, tables_dir)
     return ops.business_tag_rows(t.ad_log(), t.business_areas())
 
 
 def event_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tags of every event from the nine rules, repeats kept."""
     t = tables(spark, tables_dir)
     return ops.event_tags(t.ad_log(), app_dictionary(t), stopwords(t), t.business_areas())
 

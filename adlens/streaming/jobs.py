@@ -130,38 +130,46 @@ def run_person_profiles(spark: SparkSession, source: str, root: str, app_dict: D
 # Entry points over a tables folder: a fresh state root, everything available processed once.
 
 def stream_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log files ingested exactly once into an appended typed log, as they land."""
     return run_ingest(spark, table_path(tables_dir, "log_lines"), work_path(spark, "stream_ingest_log")) \
         .select(*INGEST_COLUMNS)
 
 
 def stream_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running events per province and city over the arriving log."""
     return run_region_counts(spark, tables_dir, work_path(spark, "stream_region_counts"))
 
 
 def stream_area_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area report kept current as events arrive."""
     return run_area_kpis(spark, tables_dir, work_path(spark, "stream_area_kpis"))
 
 
 def stream_media_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The media report kept current as events arrive, names from a static catalogue."""
     app_dict = app_dictionary(tables(spark, tables_dir))
     return run_media_kpis(spark, tables_dir, work_path(spark, "stream_media_kpis"), app_dict)
 
 
 def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day KPIs kept current; late events update their own earlier day."""
     return run_daily_kpis(spark, tables_dir, work_path(spark, "stream_daily_kpis"))
 
 
 def stream_device_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device tag profiles kept current as identified events arrive."""
     t = tables(spark, tables_dir)
     return run_device_profiles(spark, tables_dir, work_path(spark, "stream_device_profiles"),
                                app_dictionary(t), stopwords(t), t.business_areas())
 
 
 def stream_dedup_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session id passed through once, later arrivals dropped across restarts."""
     return run_dedup_sessions(spark, tables_dir, work_path(spark, "stream_dedup_sessions")).select(*DEDUP_COLUMNS)
 
 
 def stream_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person profiles kept current, merging people when new events link their ids."""
     t = tables(spark, tables_dir)
     return run_person_profiles(spark, tables_dir, work_path(spark, "stream_person_profiles"),
                                app_dictionary(t), stopwords(t), t.business_areas())
