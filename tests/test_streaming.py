@@ -83,3 +83,19 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
         half.write.mode("append").parquet(str(landing))
         out = jobs.run_ingest(spark, str(landing), root)
     assert normalise(out.collect()) == normalise(ingest(lines).collect())
+
+
+def test_ingest_stream_reads_landing_bzip2_text(spark, tmp_path):
+    import bz2
+
+    from tests.rows import raw_line
+    landing = tmp_path / "raw"
+    landing.mkdir()
+    root = str(tmp_path / "state")
+    # Raw log files made up for the test; the second holds a short line that ingest drops.
+    (landing / "a.log.bz2").write_bytes(bz2.compress((raw_line(sessionid="t1") + "\n").encode()))
+    first = jobs.run_ingest(spark, str(landing), root, text=True)
+    assert [r.sessionid for r in first.collect()] == ["t1"]
+    (landing / "b.log.bz2").write_bytes(bz2.compress((raw_line(sessionid="t2") + "\nshort\n").encode()))
+    again = jobs.run_ingest(spark, str(landing), root, text=True)
+    assert sorted(r.sessionid for r in again.collect()) == ["t1", "t2"]
