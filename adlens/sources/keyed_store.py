@@ -43,11 +43,6 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
 
 
-def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The newest row per key over all stored change batches."""
-    return latest_per_key(spark.read.parquet(root), keys)
-
-
 class ChangeLog:
     """A keyed table kept as per-batch change sets plus periodic snapshots.
 
@@ -70,25 +65,30 @@ class ChangeLog:
         except AnalysisException:
             return None
 
-    def _snapshot_before(self, before: int) -> int | None:
+    def _snapshot_before(self, before: int | None) -> int | None:
+        if before is None:
+            snapshots = self._read(self.snapshots_root)
+            if snapshots is None:
+                return None
+            # Only the partition values are read to find the newest snapshot.
+            return snapshots.agg(F.max("batch_id")).first()[0]
         last = before - 1
         return None if last < 0 else (last // self.snapshot_every) * self.snapshot_every
 
     def current(self, before: int | None = None) -> DataFrame:
-        """The table after every batch below ``before`` (all batches when None)."""
+        """The table after every batch below ``before`` (after all batches when None)."""
         changes = self._read(self.changes_root)
         if changes is None:
             return self.spark.createDataFrame([], self.schema)
-        parts = []
         if before is not None:
-            snap_id = self._snapshot_before(before)
-            snapshot = None if snap_id is None else self._read(f"{self.snapshots_root}/batch_id={snap_id}")
-            if snapshot is not None:
-                parts.append(snapshot.drop(*[c for c in CHANGE_COLUMNS if c in snapshot.columns])
-                             .withColumn("batch_id", F.lit(snap_id)))
-                changes = changes.where((F.col("batch_id") > snap_id) & (F.col("batch_id") < before))
-            else:
-                changes = changes.where(F.col("batch_id") < before)
+            changes = changes.where(F.col("batch_id") < before)
+        parts = []
+        snap_id = self._snapshot_before(before)
+        snapshot = None if snap_id is None else self._read(f"{self.snapshots_root}/batch_id={snap_id}")
+        if snapshot is not None:
+            parts.append(snapshot.drop(*[c for c in CHANGE_COLUMNS if c in snapshot.columns])
+                         .withColumn("batch_id", F.lit(snap_id)))
+            changes = changes.where(F.col("batch_id") > snap_id)
         values = [c for c in changes.columns if c not in self.keys and c not in CHANGE_COLUMNS]
         parts.append(changes.select(*self.keys, *values, "batch_id"))
         union = parts[0]

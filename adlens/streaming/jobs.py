@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adlens.operators import reports
 from adlens.operators.ingest import ingest
@@ -24,7 +23,7 @@ from adlens.plans.common import app_dictionary, stopwords, tables
 from adlens.plans.ingest_jobs import INGEST_COLUMNS
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import table_path, work_path
-from adlens.sources.keyed_store import read_current
+from adlens.sources.keyed_store import ChangeLog
 from adlens.streaming import runner
 from adlens.streaming.identity import PersonProfileState
 from adlens.streaming.sources import stream_ad_log, stream_parquet, stream_text
@@ -37,23 +36,17 @@ def _paths(root: str) -> tuple[str, str]:
     return f"{root.rstrip('/')}/table", f"{root.rstrip('/')}/checkpoint"
 
 
-def _current(spark: SparkSession, table: str, keys: list[str], empty_schema: str) -> DataFrame:
-    try:
-        return read_current(spark, table, keys)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
-
-
 _KPI_SCHEMA = ("rawReq bigint, effReq bigint, adReq bigint, rtbReq bigint, winReq bigint, adShow bigint, "
                "adClick bigint, adCost double, adPayment double")
 
 
 def _aggregate_stream(spark, stream, root, keys, schema, once):
-    table, ckpt = _paths(root)
+    table_root, ckpt = _paths(root)
+    table = ChangeLog(spark, table_root, keys, schema)
     query = runner.changes_to_table(stream, table, ckpt, once)
     if once:
         runner.run_to_end(query)
-    return _current(spark, table, keys, schema)
+    return table.current()
 
 
 def run_region_counts(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adlens.sources.keyed_store import write_change_batch
+from adlens.sources.keyed_store import ChangeLog
 
 
 def start(writer, checkpoint: str, once: bool = True, interval: str | None = None) -> StreamingQuery:
@@ -31,14 +31,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def changes_to_table(stream: DataFrame, table_root: str, checkpoint: str, once: bool = True,
+def changes_to_table(stream: DataFrame, table: ChangeLog, checkpoint: str, once: bool = True,
                      interval: str | None = None) -> StreamingQuery:
-    """Publish the updated rows of a stateful aggregation as per-batch change sets.
+    """Publish the updated rows of a stateful aggregation as per-batch change sets of ``table``.
 
-    A retried batch rewrites its own change set, so output is exactly once.
+    Rows carry running totals, so a retried batch only repeats identical rows.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_change_batch(batch, table_root, batch_id)
+        table.write(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, once, interval)

@@ -79,3 +79,12 @@ def test_change_log_snapshots_agree_with_full_history(spark, tmp_path):
         assert dict(map(tuple, log.current(before=batch + 1).collect())) == expected
     assert dict(map(tuple, log.current().collect())) == expected
     assert dict(map(tuple, log.current(before=2).collect())) == {"k0": 0, "x0": 1, "k1": 1, "x1": 1}
+
+
+def test_change_log_current_uses_newest_snapshot(spark, tmp_path):
+    from adlens.sources.keyed_store import ChangeLog
+    log = ChangeLog(spark, str(tmp_path / "t"), ["k"], "k string, n long", snapshot_every=3)
+    for batch in range(7):
+        log.write(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, n long"), batch)
+    got = dict(map(tuple, log.current().collect()))
+    assert got == {"a": 6, **{f"b{i}": i for i in range(7)}}
