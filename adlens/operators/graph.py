@@ -105,12 +105,17 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
     point. Each round reads the previous ranks once, so the plan grows
     linearly between checkpoints.
     """
-    checkpoint_root(vertices.sparkSession)
+    spark = vertices.sparkSession
+    checkpoint_root(spark)
+    # Weights are hash-partitioned by source once, with the same partition
+    # count the rank aggregation uses, so each round's join reads both sides
+    # in place and a round costs a single shuffle (the sum by destination).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = vertices.select("id").distinct().checkpoint()
     weights = (edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
                .join(edges.groupBy("src").agg(F.count("*").alias("outdeg")), "src")
-               .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))).checkpoint()
-
+               .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))
+               .repartition(parts, "src")).checkpoint()
     zeros = ids.select("id", F.lit(0.0).alias("s"))
 
     def advance(ranks: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
         return contrib.unionByName(zeros).groupBy("id").agg(
             (F.lit(reset) + F.lit(1 - reset) * F.sum("s")).alias("rank"))
 
-    ranks = ids.select("id", F.lit(reset).alias("rank"))
+    ranks = ids.select("id", F.lit(reset).alias("rank")).repartition(parts, "id")
     rounds = 0
     while rounds < max_rounds:
         prev = ranks
