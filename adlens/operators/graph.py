@@ -52,11 +52,13 @@ def _unsettled(e: DataFrame) -> int:
     return per_vertex.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).count()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         stats: dict | None = None) -> DataFrame:
     """Label every vertex with the least vertex of its component, ignoring edge direction.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the
     same type. Isolated vertices label themselves. Returns ``(id, component)``.
+    When ``stats`` is given, the number of rounds run is stored under ``"rounds"``.
     """
     checkpoint_root(vertices.sparkSession)
     e = _canonical(edges).checkpoint()
@@ -68,6 +70,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         e = _small_star(_large_star(e)).checkpoint()
         if _unsettled(e) == 0:
             break
+    if stats is not None:
+        stats["rounds"] = rounds
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))) \
                   .unionByName(edges.select(F.col("dst").alias("id"))).distinct()

@@ -41,11 +41,11 @@ def identity_vertices(log: DataFrame) -> DataFrame:
     return with_all_ids(log).select(F.explode("user_ids").alias("id")).distinct()
 
 
-def identity_components(log: DataFrame) -> DataFrame:
+def identity_components(log: DataFrame, stats: dict | None = None) -> DataFrame:
     """``(id, person_id)``: each id labelled with the least id connected to it."""
     # Components de-duplicate edges themselves; handing over the raw star
     # edges saves a shuffle of the whole edge set.
-    cc = connected_components(identity_vertices(log), star_edges(log))
+    cc = connected_components(identity_vertices(log), star_edges(log), stats=stats)
     return cc.select("id", F.col("component").alias("person_id"))
 
 
