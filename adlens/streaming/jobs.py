@@ -2,6 +2,9 @@
 
 Each job keeps its progress and state in a checkpoint folder, so a stopped
 run restarts where it left off without losing or double-counting rows.
+With ``once=True`` a job processes everything available and returns the
+current result; with ``once=False`` it returns the running
+``StreamingQuery`` (read the result later with the same call and ``once=True``).
 Aggregations keep their running totals in Spark's state store and publish
 updated rows as per-batch change sets; the current report is the newest row
 per key. Every job takes a ``root`` folder for its checkpoint and tables;
@@ -44,8 +47,9 @@ def _aggregate_stream(spark, stream, root, keys, schema, once):
     table_root, ckpt = _paths(root)
     table = ChangeLog(spark, table_root, keys, schema)
     query = runner.changes_to_table(stream, table, ckpt, once)
-    if once:
-        runner.run_to_end(query)
+    if not once:
+        return query
+    runner.run_to_end(query)
     return table.current()
 
 
@@ -91,8 +95,9 @@ def run_dedup_sessions(spark: SparkSession, source: str, root: str, once: bool =
     table, ckpt = _paths(root)
     stream = stream_ad_log(spark, source).dropDuplicates(["sessionid"])
     query = runner.append_to_parquet(stream, table, ckpt, once)
-    if once:
-        runner.run_to_end(query)
+    if not once:
+        return query
+    runner.run_to_end(query)
     return spark.read.schema(AD_LOG_SCHEMA).parquet(table)
 
 
@@ -105,8 +110,9 @@ def run_ingest(spark: SparkSession, source: str, root: str, once: bool = True, t
     table, ckpt = _paths(root)
     lines = stream_text(spark, source) if text else stream_parquet(spark, source, "value string")
     query = runner.append_to_parquet(ingest(lines), table, ckpt, once)
-    if once:
-        runner.run_to_end(query)
+    if not once:
+        return query
+    runner.run_to_end(query)
     return spark.read.schema(AD_LOG_SCHEMA).parquet(table)
 
 
@@ -115,8 +121,9 @@ def run_person_profiles(spark: SparkSession, source: str, root: str, app_dict: D
     """Person profiles kept current: device counts and identity components updated per batch."""
     state = PersonProfileState(spark, root, app_dict, stop, business_areas)
     query = runner.for_each_batch(stream_ad_log(spark, source), state.apply_batch, f"{root}/checkpoint", once)
-    if once:
-        runner.run_to_end(query)
+    if not once:
+        return query
+    runner.run_to_end(query)
     return person_profile_rows(state.components(), state.devices())
 
 

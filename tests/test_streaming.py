@@ -99,3 +99,16 @@ def test_ingest_stream_reads_landing_bzip2_text(spark, tmp_path):
     (landing / "b.log.bz2").write_bytes(bz2.compress((raw_line(sessionid="t2") + "\nshort\n").encode()))
     again = jobs.run_ingest(spark, str(landing), root, text=True)
     assert sorted(r.sessionid for r in again.collect()) == ["t1", "t2"]
+
+
+def test_continuous_run_then_read(spark, split_log, tmp_path):
+    src, staged = split_log
+    landing = tmp_path / "landing"
+    for part in range(3):
+        _land(spark, staged, landing, part)
+    root = str(tmp_path / "state")
+    query = jobs.run_region_counts(spark, str(landing), root, once=False)
+    query.processAllAvailable()
+    query.stop()
+    out = jobs.run_region_counts(spark, str(landing), root)
+    assert normalise(out.collect()) == normalise(reports.region_counts(src).collect())
