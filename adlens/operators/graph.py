@@ -61,6 +61,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     When ``stats`` is given, the number of rounds run is stored under ``"rounds"``.
     """
     checkpoint_root(vertices.sparkSession)
+    # Every vertex: listed ones and every edge end (self-loops included), kept once.
+    ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))) \
+                  .unionByName(edges.select(F.col("dst").alias("id"))).distinct().checkpoint()
     e = _canonical(edges).checkpoint()
     rounds = 0
     while True:
@@ -73,8 +76,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     if stats is not None:
         stats["rounds"] = rounds
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))) \
-                  .unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
