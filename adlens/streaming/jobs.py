@@ -2,7 +2,9 @@
 
 Each job keeps its progress and state in a checkpoint folder, so a stopped
 run restarts where it left off without losing or double-counting rows.
-With ``once=True`` a job processes everything available and returns the
+``max_files_per_trigger`` bounds how many landed files one micro-batch
+takes, so a large backlog is worked off in several batches. With
+``once=True`` a job processes everything available and returns the
 current result; with ``once=False`` it returns the running
 ``StreamingQuery`` (read the result later with the same call and ``once=True``).
 Aggregations keep their running totals in Spark's state store and publish
@@ -53,47 +55,53 @@ def _aggregate_stream(spark, stream, root, keys, schema, once):
     return table.current()
 
 
-def run_region_counts(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+def run_region_counts(spark: SparkSession, source: str, root: str, once: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running events per province and city."""
-    stream = reports.region_counts(stream_ad_log(spark, source))
+    stream = reports.region_counts(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _aggregate_stream(spark, stream, root, reports.REGION,
                              "provincename string, cityname string, ct bigint", once)
 
 
-def run_area_kpis(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+def run_area_kpis(spark: SparkSession, source: str, root: str, once: bool = True,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The area report (independent win rule), updated rows published as they change."""
-    stream = reports.area_kpis(stream_ad_log(spark, source))
+    stream = reports.area_kpis(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _aggregate_stream(spark, stream, root, reports.REGION,
                              "provincename string, cityname string, " + _KPI_SCHEMA, once)
 
 
 def run_media_kpis(spark: SparkSession, source: str, root: str, app_dict: DataFrame,
-                   once: bool = True) -> DataFrame:
+                   once: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The media report (catalogue names, exclusive win rule) against a static catalogue."""
-    stream = reports.media_kpis(stream_ad_log(spark, source), app_dict)
+    stream = reports.media_kpis(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger), app_dict)
     return _aggregate_stream(spark, stream, root, ["appname"], "appname string, " + _KPI_SCHEMA, once)
 
 
-def run_daily_kpis(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+def run_daily_kpis(spark: SparkSession, source: str, root: str, once: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day KPIs; a late event updates its own earlier day, so no watermark drops it."""
-    stream = reports.daily_kpis(stream_ad_log(spark, source))
+    stream = reports.daily_kpis(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _aggregate_stream(spark, stream, root, ["day"], "day string, " + _KPI_SCHEMA, once)
 
 
 def run_device_profiles(spark: SparkSession, source: str, root: str, app_dict: DataFrame, stop: DataFrame,
-                        business_areas: DataFrame, once: bool = True) -> DataFrame:
+                        business_areas: DataFrame, once: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Device tag profiles summed as identified events arrive."""
-    identified = with_primary_id(stream_ad_log(spark, source))
+    identified = with_primary_id(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger))
     tags = event_tags(identified, app_dict, stop, business_areas, key=["user_id"])
     stream = tags.groupBy("user_id", "tag").agg(F.count("*").alias("weight"))
     return _aggregate_stream(spark, stream, root, ["user_id", "tag"],
                              "user_id string, tag string, weight bigint", once)
 
 
-def run_dedup_sessions(spark: SparkSession, source: str, root: str, once: bool = True) -> DataFrame:
+def run_dedup_sessions(spark: SparkSession, source: str, root: str, once: bool = True,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Each session id passes once; the seen ids live in the checkpointed state."""
     table, ckpt = _paths(root)
-    stream = stream_ad_log(spark, source).dropDuplicates(["sessionid"])
+    stream = stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["sessionid"])
     query = runner.append_to_parquet(stream, table, ckpt, once)
     if not once:
         return query
@@ -101,14 +109,16 @@ def run_dedup_sessions(spark: SparkSession, source: str, root: str, once: bool =
     return spark.read.schema(AD_LOG_SCHEMA).parquet(table)
 
 
-def run_ingest(spark: SparkSession, source: str, root: str, once: bool = True, text: bool = False) -> DataFrame:
+def run_ingest(spark: SparkSession, source: str, root: str, once: bool = True,
+               max_files_per_trigger: int | None = None, text: bool = False) -> DataFrame:
     """Ingest raw log files exactly once into an appended Parquet log.
 
     ``source`` holds raw text files when ``text`` is set, else Parquet files
     with a ``value`` column of raw lines.
     """
     table, ckpt = _paths(root)
-    lines = stream_text(spark, source) if text else stream_parquet(spark, source, "value string")
+    lines = (stream_text(spark, source, max_files_per_trigger) if text
+             else stream_parquet(spark, source, "value string", max_files_per_trigger))
     query = runner.append_to_parquet(ingest(lines), table, ckpt, once)
     if not once:
         return query
@@ -117,10 +127,11 @@ def run_ingest(spark: SparkSession, source: str, root: str, once: bool = True, t
 
 
 def run_person_profiles(spark: SparkSession, source: str, root: str, app_dict: DataFrame, stop: DataFrame,
-                        business_areas: DataFrame, once: bool = True) -> DataFrame:
+                        business_areas: DataFrame, once: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Person profiles kept current: device counts and identity components updated per batch."""
     state = PersonProfileState(spark, root, app_dict, stop, business_areas)
-    query = runner.for_each_batch(stream_ad_log(spark, source), state.apply_batch, f"{root}/checkpoint", once)
+    query = runner.for_each_batch(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger), state.apply_batch, f"{root}/checkpoint", once)
     if not once:
         return query
     runner.run_to_end(query)

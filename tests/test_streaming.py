@@ -112,3 +112,12 @@ def test_continuous_run_then_read(spark, split_log, tmp_path):
     query.stop()
     out = jobs.run_region_counts(spark, str(landing), root)
     assert normalise(out.collect()) == normalise(reports.region_counts(src).collect())
+
+
+def test_backlog_in_several_batches(spark, split_log, tmp_path):
+    src, staged = split_log
+    landing = tmp_path / "landing"
+    for part in range(3):
+        _land(spark, staged, landing, part)
+    out = jobs.run_daily_kpis(spark, str(landing), str(tmp_path / "state"), max_files_per_trigger=1)
+    assert normalise(out.collect()) == normalise(reports.daily_kpis(src).collect())
