@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.identity import with_primary_id
+from adlens.operators.lists import ordered_join
 from adlens.operators.tags import event_tags
 
 TOP_SALT_BUCKETS = 64
@@ -33,26 +34,26 @@ def person_profiles(components: DataFrame, devices: DataFrame) -> DataFrame:
     return id_rows.unionByName(tag_rows)
 
 
-def profile_lines(rows: DataFrame, key: str, entry) -> DataFrame:
-    """One text line per key: the key, a tab, then its sorted entries joined by ','."""
-    entries = rows.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
-    return entries.select(F.concat(F.col(key), F.lit("\t"), F.array_join("_e", ",")).alias("value"))
+def profile_lines(rows: DataFrame, key: str, sort_by, entry) -> DataFrame:
+    """One text line per key: the key, a tab, then its entries sorted by ``sort_by`` and joined by ','.
+
+    Entries are joined in ordered chunks (see ``ordered_join``), so a merged
+    person with a large share of all ids is never sorted in a single task.
+    """
+    joined = ordered_join(rows, key, sort_by, entry, ",", "_e")
+    return joined.select(F.concat(F.col(key), F.lit("\t"), F.col("_e")).alias("value"))
 
 
 def device_profile_lines(devices: DataFrame) -> DataFrame:
     """``user_id<TAB>tag:weight,...`` sorted by tag."""
     entry = F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string"))
-    # Sorting the (tag, entry) pairs orders by tag; ':' can then not reorder two tags.
-    entries = devices.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("tag"), entry.alias("e")))).alias("_e"))
-    return entries.select(F.concat(F.col("user_id"), F.lit("\t"),
-                                   F.array_join(F.col("_e.e"), ",")).alias("value"))
+    return profile_lines(devices, "user_id", F.col("tag"), entry)
 
 
 def person_profile_lines(persons: DataFrame) -> DataFrame:
     """``person_id<TAB>name:weight,...`` with ids and tags together, sorted by entry text."""
     entry = F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string"))
-    return profile_lines(persons, "person_id", entry)
+    return profile_lines(persons, "person_id", entry, entry)
 
 
 def tag_reach(devices: DataFrame) -> DataFrame:

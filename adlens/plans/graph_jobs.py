@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import graph as ops
 from adlens.operators.dictionaries import group_members as parse_groups
+from adlens.operators.lists import ordered_join
 from adlens.plans.common import tables
 
 
@@ -25,8 +26,7 @@ def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = group_edges(spark, tables_dir)
     vertices = edges.select(F.col("dst").alias("id")).distinct()
     cc = ops.connected_components(vertices, edges)
-    return cc.groupBy("component").agg(
-        F.array_join(F.array_sort(F.collect_list("id")), ",").alias("members"))
+    return ordered_join(cc, "component", F.col("id"), F.col("id"), ",", "members")
 
 
 def follow_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,13 +39,12 @@ def component_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every weakly connected component of the follow graph with its ids and names."""
     t = tables(spark, tables_dir)
     edges = t.follow_edges().select("src", "dst")
-    cc = ops.connected_components(t.person_vertices().select("id"), edges)
-    ids = cc.groupBy("component").agg(
-        F.count("*").alias("member_count"),
-        F.array_join(F.transform(F.array_sort(F.collect_list("id")), lambda i: i.cast("string")), ",").alias("ids"))
-    names = (t.person_vertices().where(F.col("name").isNotNull()).join(cc, "id")
-             .groupBy("component").agg(F.array_join(F.array_sort(F.collect_list("name")), ",").alias("names")))
-    return ids.join(names, "component", "left").select(
+    cc = ops.connected_components(t.person_vertices().select("id"), edges).checkpoint()
+    counts = cc.groupBy("component").agg(F.count("*").alias("member_count"))
+    ids = ordered_join(cc, "component", F.col("id"), F.col("id").cast("string"), ",", "ids")
+    named = t.person_vertices().where(F.col("name").isNotNull()).join(cc, "id")
+    names = ordered_join(named, "component", F.col("name"), F.col("name"), ",", "names")
+    return counts.join(ids, "component").join(names, "component", "left").select(
         "component", "member_count", "ids", F.coalesce("names", F.lit("")).alias("names"))
 
 
