@@ -19,9 +19,10 @@ def ordered_join(rows: DataFrame, key: str, sort_by: Column, value: Column, sep:
     ``sort_by`` must order values the same way in every partition (strings by
     code point, numbers by value); repeated values are all kept.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution may merge small neighbouring
+    # ranges; merged partitions stay in range order, so chunk order holds.
     ranged = (rows.select(F.col(key), sort_by.alias("_s"), value.alias("_v"))
-              .repartitionByRange(parts, F.col(key), F.col("_s"))
+              .repartitionByRange(F.col(key), F.col("_s"))
               .withColumn("_p", F.spark_partition_id()))
     # A (key, partition) group lives wholly in its partition, so this aggregate
     # is complete map-side and ships one chunk per group.
