@@ -69,3 +69,40 @@ def test_click_model_scores_every_held_out_row(spark):
     assert scored.count() == shown.where(is_held_out()).count()
     bounds = scored.agg(F.min("p_click"), F.max("p_click")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def _union_find(pairs, vertices):
+    parent = {v: v for v in vertices}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {v: find(v) for v in parent}
+
+
+def test_identity_components_match_union_find_at_larger_scale(spark):
+    folder = tables_dir("sf0.1")
+    ids = [r.user_ids for r in profile_jobs.event_user_ids(spark, folder).collect()]
+    vertices = {i for row in ids for i in row}
+    expected = _union_find([(row[0], other) for row in ids for other in row[1:]], vertices)
+    got = {r.id: r.person_id for r in profile_jobs.identity_components(spark, folder).collect()}
+    assert got == expected
+
+
+def test_friend_circles_match_union_find_at_larger_scale(spark):
+    folder = tables_dir("sf0.1")
+    groups = [r.members for r in graph_jobs.group_members(spark, folder).collect()]
+    names = {n for g in groups for n in g}
+    label = _union_find([(g[0], n) for g in groups for n in g], names)
+    circles = {}
+    for n, c in label.items():
+        circles.setdefault(c, []).append(n)
+    expected = {c: ",".join(sorted(m)) for c, m in circles.items()}
+    got = {r.component: r.members for r in graph_jobs.friend_circles(spark, folder).collect()}
+    assert got == expected
