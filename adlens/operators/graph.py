@@ -137,11 +137,15 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
         prev = ranks
         for _ in range(check_every - 1):
             prev = advance(prev)
-        prev = prev.checkpoint()
+        # The ranks one round before the check are cached, not checkpointed:
+        # the checkpoint of the new ranks cuts the lineage, and a lost cache
+        # block is recomputed from the previous checkpoint.
+        prev = prev.persist()
         ranks = advance(prev).checkpoint()
         rounds += check_every
         delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "id")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        prev.unpersist()
         if delta is None or delta <= tol:
             break
     return ranks
