@@ -28,11 +28,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     # Every vertex links each larger neighbour to the least vertex of its neighbourhood.
+    # The output has at most one row per input edge, and the small-star step
+    # that follows removes repeats, so no de-duplication shuffle is spent here.
     adj = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     mins = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (adj.join(mins, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
