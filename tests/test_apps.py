@@ -38,3 +38,12 @@ def test_resolution_fallbacks(spark):
     assert strict == {"1": "Mine", "2": "News", "3": None, "4": None, "6": None}
     groups = {r.appname for r in media_kpis(log, store, strict=True).collect()}
     assert groups == {"Mine", "News", None}
+
+
+def test_catalogue_text_file_keeps_line_order(spark, tmp_path):
+    from adlens.sources.dictionaries import read_app_dict_text
+    # A catalogue export made up for the test: the same id three times, newest last.
+    text = "x\tFirst\tx\tx\tz1\nshort\nx\tSecond\tx\tx\tz1\nx\tOther\tx\tx\tz2\nx\tThird\tx\tx\tz1\n"
+    (tmp_path / "catalogue.txt").write_text(text, encoding="utf-8")
+    got = {r.appid: r.appname for r in app_dict(read_app_dict_text(spark, str(tmp_path / "catalogue.txt"))).collect()}
+    assert got == {"z1": "Third", "z2": "Other"}
