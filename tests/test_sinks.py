@@ -88,3 +88,19 @@ def test_change_log_current_uses_newest_snapshot(spark, tmp_path):
         log.write(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, n long"), batch)
     got = dict(map(tuple, log.current().collect()))
     assert got == {"a": 6, **{f"b{i}": i for i in range(7)}}
+
+
+def test_nightly_rerun_replaces_every_output(spark, tmp_path):
+    from adlens.plans.ingest_jobs import nightly_reports
+    folder = tables_dir("sf0.001")
+    log_path = str(tmp_path / "log")
+    store = ReportStore(folder=str(tmp_path / "reports"), replace=True)
+    first = normalise(nightly_reports(spark, folder, log_path, store, replace=True).collect())
+    again = normalise(nightly_reports(spark, folder, log_path, store, replace=True).collect())
+    assert first == again
+    lines = TableFolder(spark, folder).log_lines().count()
+    rejected = spark.read.parquet(folder + "/log_lines.parquet").where("size(split(value, ',', -1)) < 85").count()
+    assert spark.read.parquet(log_path).count() == lines - rejected
+    for table in ("region_counts", "area_kpis", "media_kpis"):
+        stored = store.read(spark, table)
+        assert stored.count() == stored.distinct().count()
