@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from adlens.plans.catalog import JOBS
-from adlens.session import build_session
+from adlens.session import build_session, sizing_conf
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,12 +26,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result to this new Parquet folder (else show a sample)")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
+    run.add_argument("--input-gb", type=float, default=None,
+                     help="approximate input size; sizes scan splits and shuffle partitions")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return
-    conf = dict(item.split("=", 1) for item in args.conf)
+    conf = sizing_conf(int(args.input_gb * (1 << 30))) if args.input_gb else {}
+    conf.update(dict(item.split("=", 1) for item in args.conf))
     spark = build_session(args.master, app_name=f"adlens-{args.job}", **conf)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:

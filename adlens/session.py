@@ -25,6 +25,24 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, split_bytes: int = 256 << 20, shuffle_bytes_per_partition: int = 1 << 30,
+                max_shuffle_partitions: int = 20000) -> dict[str, str]:
+    """Settings sized for a job reading about ``input_bytes`` of Parquet.
+
+    Scan splits stay at ``split_bytes`` so tasks fit executor memory. The
+    shuffle partition count is an upper bound (about one per GiB of input,
+    since pruning and partial aggregation shrink what is shuffled); adaptive
+    execution coalesces it down to the advisory size at runtime.
+    """
+    parts = int(min(max_shuffle_partitions, max(8, -(-input_bytes // shuffle_bytes_per_partition))))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "adlens", **conf: str) -> SparkSession:
     """Create (or get) a session with the library's defaults plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)

@@ -31,3 +31,12 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     main(["run", "stop_words", tables_dir("sf0.001"), "--out", str(out)])
     assert spark.read.parquet(str(out)).count() == spark.read.parquet(
         tables_dir("sf0.001") + "/stopword_lines.parquet").distinct().count()
+
+
+def test_sizing_scales_and_caps_partitions():
+    from adlens.session import sizing_conf
+    small = sizing_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert sizing_conf(500 << 30)["spark.sql.shuffle.partitions"] == "500"
+    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "20000"
+    assert small["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
