@@ -42,3 +42,18 @@ def test_reports_stay_in_the_jvm(spark):
                profile_jobs.device_profile_lines(spark, tables_dir("sf0.01"))):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_identity_filter_pushed_to_scan(spark):
+    text = plan(profile_jobs.events_with_identity(spark, tables_dir("sf0.01")))
+    pushed = text.split("PushedFilters: ")[1].split("\n")[0]
+    assert pushed.startswith("[Or(") and "imei" in pushed and "openudidsha1" in pushed
+
+
+def test_area_report_aggregates_partially_before_its_one_shuffle(spark):
+    from adlens.operators.reports import area_kpis
+    from adlens.sources.tables import TableFolder
+    text = plan(area_kpis(TableFolder(spark, tables_dir("sf0.01")).ad_log()))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.count("HashAggregate") == 2
+    assert "partial_sum" in text
