@@ -62,6 +62,20 @@ def tag_reach(devices: DataFrame) -> DataFrame:
                                       F.sum("weight").alias("weight"))
 
 
+def tag_reach_by_day(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
+                     business_areas: DataFrame) -> DataFrame:
+    """Per request day and tag: devices carrying it that day and its weight, to follow audiences over time.
+
+    Tags are counted per (user id, day) first, so the distinct-device count
+    only meets one row per device and day.
+    """
+    from adlens.operators.reports import request_day
+    identified = with_primary_id(log).withColumn("day", request_day())
+    tags = event_tags(identified, app_dictionary, stopwords, business_areas, key=["user_id", "day"])
+    per_device = tags.groupBy("day", "tag", "user_id").agg(F.count("*").alias("n"))
+    return per_device.groupBy("day", "tag").agg(F.count("*").alias("devices"), F.sum("n").alias("weight"))
+
+
 def person_tag_reach(persons: DataFrame) -> DataFrame:
     """Per tag, how many people carry it and its total weight."""
     tags = persons.where(F.col("kind") == "tag")

@@ -129,6 +129,12 @@ def tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tag_reach(_device_profiles(tables(spark, tables_dir)))
 
 
+def tag_reach_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day and tag: how many devices carry it that day, and its weight."""
+    t = tables(spark, tables_dir)
+    return ops.tag_reach_by_day(t.ad_log(), app_dictionary(t), stopwords(t), t.business_areas())
+
+
 def person_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag, how many people carry it and its total weight."""
     return ops.person_tag_reach(_person_profiles(spark, tables(spark, tables_dir)))
@@ -173,6 +179,7 @@ JOBS = [
     "identifier_fanout_top",
     "person_kpis",
     "tag_reach",
+    "tag_reach_by_day",
     "person_tag_reach",
     "top_tags_per_person",
     "audience_segment",
