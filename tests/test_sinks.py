@@ -104,3 +104,16 @@ def test_nightly_rerun_replaces_every_output(spark, tmp_path):
     for table in ("region_counts", "area_kpis", "media_kpis"):
         stored = store.read(spark, table)
         assert stored.count() == stored.distinct().count()
+
+
+def test_dedup_log_writes_full_rows_once(spark, tmp_path):
+    from adlens.plans.log_jobs import dedup_log
+    from adlens.schema import AD_LOG_SCHEMA
+    folder = tables_dir("odd")
+    target = str(tmp_path / "dedup")
+    returned = dedup_log(spark, folder, target)
+    stored = spark.read.parquet(target)
+    assert stored.schema == AD_LOG_SCHEMA
+    source = TableFolder(spark, folder).ad_log()
+    assert stored.count() == source.distinct().count() == returned.count()
+    assert stored.subtract(source).count() == 0
