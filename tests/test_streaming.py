@@ -121,3 +121,25 @@ def test_backlog_in_several_batches(spark, split_log, tmp_path):
         _land(spark, staged, landing, part)
     out = jobs.run_daily_kpis(spark, str(landing), str(tmp_path / "state"), max_files_per_trigger=1)
     assert normalise(out.collect()) == normalise(reports.daily_kpis(src).collect())
+
+
+def test_later_rows_merge_earlier_people(spark, tmp_path):
+    from tests.rows import log_df
+    empty_app = spark.createDataFrame([], "appid string, appname string")
+    stop = spark.createDataFrame([], "word string")
+    biz = spark.createDataFrame([], "geo_hash_code string, business string")
+    landing = tmp_path / "landing"
+    root = str(tmp_path / "state")
+    # Device identifiers made up for the test.
+    first = log_df(spark, [dict(sessionid="1", imei="1", idfa="a", keywords="aaa"),
+                           dict(sessionid="2", imei="9", mac="z", keywords="bbb")])
+    first.write.mode("append").parquet(str(landing))
+    out = jobs.run_person_profiles(spark, str(landing), root, empty_app, stop, biz)
+    assert {r.person_id for r in out.where("kind = 'id'").collect()} == {"ID:a", "IM:9"}
+    second = log_df(spark, [dict(sessionid="3", idfa="a", mac="z", keywords="ccc")])
+    second.write.mode("append").parquet(str(landing))
+    out = jobs.run_person_profiles(spark, str(landing), root, empty_app, stop, biz)
+    ids = {(r.person_id, r.tag) for r in out.where("kind = 'id'").collect()}
+    assert ids == {("ID:a", "ID:a"), ("ID:a", "IM:1"), ("ID:a", "IM:9"), ("ID:a", "MC:z")}
+    keywords = {(r.person_id, r.tag, r.weight) for r in out.where("kind = 'tag' AND tag LIKE 'K%'").collect()}
+    assert keywords == {("ID:a", "Kaaa", 1), ("ID:a", "Kbbb", 1), ("ID:a", "Kccc", 1)}
