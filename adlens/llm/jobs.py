@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, packing, prefix_counts, token_files
+from adlens.llm import bpe, ngram_join, packing, prefix_counts, token_files, vector_join, vector_search
 from adlens.session import table_path, work_path
 
 TOKEN_LIMIT = 1024
@@ -43,3 +43,19 @@ def token_sequence_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = token_files.write_sequences(documents(spark, tables_dir), bpe.SharedBpe(spark),
                                         work_path(spark, "sequences"))
     return token_files.read_documents(files)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and class of every document by the Jaccard similarity of its word 5-grams."""
+    return ngram_join.ngram_join(documents(spark, tables_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label, from a cosine of 0.98."""
+    found = vector_join.vector_join(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    return found.select("vec_id", "n_links", F.col("class_id").alias("component_id"), "kept")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches, by quantised inner product, of every 20th embedding among all others."""
+    return vector_search.top_k(spark.read.parquet(table_path(tables_dir, "embeddings")), F.col("vec_id") % 20 == 0)
