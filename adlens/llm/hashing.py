@@ -12,6 +12,8 @@ BATCH_BYTES = 32 << 20
 
 _SPACES = np.zeros(0x110000, bool)
 _SPACES[[c for c in range(0x3001) if chr(c).isspace()]] = True
+_MARKS = np.zeros(0x110000, bool)
+_MARKS[[c for c in range(0x3100) if not chr(c).isalnum()]] = True
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -26,11 +28,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each white-space-separated word of all texts, and where each text's words begin (and the end)."""
+def word_hashes(texts: list[str], letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, and where each text's words begin (and the end).
+
+    White space separates words; with ``letters`` every mark but letters and digits does.
+    """
     joined = "\n".join(texts) + "\n"
     code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    space = _SPACES[code]
+    space = (_MARKS if letters else _SPACES)[code]
     inside = ~space
     starts = np.flatnonzero(inside & np.concatenate([[True], space[:-1]]))
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, ngram_join, packing, prefix_counts, token_files, vector_join, vector_search
+from adlens.llm import (bpe, class_lm, ngram_join, packing, prefix_counts, quality, token_files, toxicity, vector_join,
+                        vector_search)
 from adlens.session import table_path, work_path
 
 TOKEN_LIMIT = 1024
+#: Scores from which a document counts as good and as toxic.
+GOOD, TOXIC = 0.3, 0.5
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +62,36 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches, by quantised inner product, of every 20th embedding among all others."""
     return vector_search.top_k(spark.read.parquet(table_path(tables_dir, "embeddings")), F.col("vec_id") % 20 == 0)
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from training: the checksum of its id is divisible by ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a class-based model of nine tenths of them."""
+    docs = documents(spark, tables_dir)
+    model = class_lm.ClassModel(docs.where(~held_out(10)).select("text"))
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out(10).alias("held_out"), *scored.columns[1:])
+
+
+def training_labels(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    """The labels to learn from: those of documents that are not held out."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return labels.where(~held_out(5)).select("doc_id", F.col(column).alias("label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; from 0.3 it counts as good."""
+    scored = quality.score_quality(documents(spark, tables_dir).select("doc_id", "text"), training_labels(spark, tables_dir, "quality"))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"), "statistics")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; from 0.5 it counts as toxic."""
+    scored = toxicity.score_toxicity(documents(spark, tables_dir).select("doc_id", "text"), training_labels(spark, tables_dir, "toxic"))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -16,7 +16,8 @@
 Words are separated by white space and compared in lower case.
 
 Defined cases: null and empty texts count as copies of each other; a text shorter
-than n words has one gram of all its words; repeated rows are copies.
+than n words has one gram of all its words; repeated rows are copies;
+rows without a key are left out.
 """
 
 from __future__ import annotations
@@ -169,6 +170,7 @@ def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, key: str = "
     """Per document (row): its key, n_links (other documents of at least the threshold's Jaccard similarity),
     class_id (least key reachable by links, its own included) and kept (whether it is that one)."""
     limit_batches(docs.sparkSession)
+    docs = docs.where(F.col(key).isNotNull())
     bands, rows = band_plan(threshold)
     signed = stored(signatures(docs, n, bands, rows, key, text), "signatures")
     texts = stored(signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
