@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 # An int is an optional sign and ASCII digits, nothing else.
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
-# ``try_cast`` to double accepts a few words the JVM parser rejects ('inf',
-# 'nan', any case). Everything the JVM accepts holds a digit or one of its two
-# special words, so requiring one of them leaves exactly the JVM grammar.
-DOUBLE_GUARD = r"[0-9]|NaN|Infinity"
+# A double is a padded decimal or exponent number with an optional type letter,
+# or one of two special words. ``try_cast`` alone would also read 'inf' and
+# hexadecimal numbers.
+DOUBLE_PATTERN = (r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)"
+                  r"[\x00-\x20]*\z")
 
 # A coordinate must be a plain or exponent decimal, optionally padded.
 DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
@@ -30,7 +31,7 @@ def parse_int(field: Column) -> Column:
 
 def parse_double(field: Column) -> Column:
     """Value of ``field`` as a double under the JVM grammar, else NULL."""
-    return F.when(field.rlike(DOUBLE_GUARD), field.try_cast("double"))
+    return F.when(field.rlike(DOUBLE_PATTERN), field.try_cast("double"))
 
 
 def lenient_int(field: Column) -> Column:

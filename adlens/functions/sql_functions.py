@@ -1,9 +1,9 @@
-"""SQL-facing helpers: temporary SQL functions and views for analysts writing Spark SQL.
+"""SQL-facing helpers: a temporary SQL function and a view for analysts writing Spark SQL.
 
-``area_func(cond, value)`` is a SQL function (inlined by Catalyst, so it stays
-in generated code) that yields ``value`` when ``cond`` holds and 0 otherwise;
-summing it gives a conditional measure. ``app_name_view`` exposes the log with
-each event's app name resolved through the published store.
+``value_if(cond, value)`` yields ``value`` when ``cond`` holds and 0 otherwise, also
+for NULLs, so that summing it gives a conditional measure. Catalyst inlines it.
+``app_name_view`` exposes the log with each event's app name resolved through the
+published store.
 """
 
 from __future__ import annotations
@@ -12,38 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.apps import events_with_app_names
 
-CONDITIONAL_VALUE_SQL = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION area_func(cond BOOLEAN, value DOUBLE) "
-    "RETURNS DOUBLE RETURN CASE WHEN cond THEN value ELSE 0.0 END"
-)
-
-# The area report written in SQL over a view named ``log``, with the conditional-sum function.
-AREA_REPORT_SQL = """
-SELECT provincename, cityname,
-  CAST(sum(area_func(requestmode = 1 AND processnode >= 1, 1.0)) AS BIGINT) AS rawReq,
-  count_if(requestmode = 1 AND processnode >= 2) AS effReq,
-  count_if(requestmode = 1 AND processnode = 3) AS adReq,
-  count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS rtbReq,
-  count_if(iseffective = 1 AND isbilling = 1 AND iswin = 1) AS winReq,
-  count_if(requestmode = 2 AND iseffective = 1) AS adShow,
-  count_if(requestmode = 3 AND iseffective = 1) AS adClick,
-  coalesce(sum(area_func(iseffective = 1 AND isbilling = 1 AND iswin = 1, winprice / 1000.0)), 0.0) AS adCost,
-  coalesce(sum(area_func(iseffective = 1 AND isbilling = 1 AND iswin = 1, adpayment / 1000.0)), 0.0) AS adPayment
-FROM log
-GROUP BY provincename, cityname
-"""
-
 
 def register_functions(spark: SparkSession) -> None:
-    """Register the conditional-value SQL function for this session."""
-    spark.sql(CONDITIONAL_VALUE_SQL)
-
-
-def area_report_sql(spark: SparkSession, log: DataFrame, view: str = "log") -> DataFrame:
-    """The area report (independent win rule) through Spark SQL."""
-    register_functions(spark)
-    log.createOrReplaceTempView(view)
-    return spark.sql(AREA_REPORT_SQL.replace("FROM log", f"FROM {view}"))
+    """Register ``value_if`` for this session."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION value_if(cond BOOLEAN, value DOUBLE) RETURNS DOUBLE "
+              "RETURN coalesce(if(cond, value, 0.0D), 0.0D)")
 
 
 def app_name_view(log: DataFrame, store: DataFrame, view: str = "log_with_app_names") -> DataFrame:

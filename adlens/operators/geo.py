@@ -15,13 +15,15 @@ from adlens.functions.geohash import with_geohash
 from adlens.operators.filters import filter_in_box, with_coordinates
 from adlens.sources.keyed_store import upsert
 
-GEOCODER_SCHEMA = T.StructType([
+# An answer is parsed inside an object of our own, whose last field is only
+# reached if the answer is exactly one valid JSON value.
+GEOCODER_SCHEMA = T.StructType([T.StructField("closed", T.IntegerType()), T.StructField("doc", T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("result", T.StructType([
         T.StructField("business", T.StringType()),
         T.StructField("pois", T.ArrayType(T.StructType([T.StructField("tag", T.StringType())]))),
     ])),
-])
+]))])
 
 # The callback wrapper some geocoder answers arrive in.
 JSONP_PREFIX = "renderReverse&&renderReverse("
@@ -56,17 +58,16 @@ def geocoder_labels(responses: DataFrame) -> DataFrame:
     )
     parsed = (responses.where((F.col("http_status") == 200) & body.isNotNull())
               .withColumn("_u", unwrapped)
-              .withColumn("_j", F.from_json(trimmed, GEOCODER_SCHEMA, {"mode": "PERMISSIVE"})))
-    business = F.col("_j.result.business")
-    tags = F.filter(F.transform(F.col("_j.result.pois"), lambda p: p["tag"]),
+              .withColumn("_j", F.from_json(
+                  F.concat(F.lit('{"doc":'), trimmed, F.lit(',"closed":1}')), GEOCODER_SCHEMA,
+                  {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})))
+    business = F.col("_j.doc.result.business")
+    tags = F.filter(F.transform(F.col("_j.doc.result.pois"), lambda p: p["tag"]),
                     lambda t: t.isNotNull() & (t != ""))
     from_pois = F.array_join(F.array_sort(F.array_distinct(tags)), ";")
     label = F.when(business.isNotNull() & (business != ""), F.replace(business, F.lit(","), F.lit(";"))) \
              .otherwise(from_pois)
-    # Text after the closing brace makes a body invalid JSON even when a parser
-    # would stop early, so the unwrapped body must end with the brace.
-    complete = F.rtrim(trimmed).endswith("}")
-    return (parsed.where((F.col("_j.status") == 0) & complete)
+    return (parsed.where((F.col("_j.doc.status") == 0) & (F.col("_j.closed") == 1))
             .select("long", "lat", label.alias("business"))
             .where(F.col("business").isNotNull() & (F.col("business") != "")))
 

@@ -32,14 +32,16 @@ def _large_star(e: DataFrame) -> DataFrame:
     # that follows removes repeats, so no de-duplication shuffle is spent here.
     adj = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    mins = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Stored first, so that both sides of the join are shuffled for it and
+    # adaptive execution can split the partition of a hot vertex.
+    mins = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (adj.join(mins, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Every vertex links itself and its smaller neighbours to the least of them.
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = e.join(mins, "hi")
     moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = mins.select(F.col("hi"), F.col("m").alias("lo"))
@@ -55,29 +57,30 @@ def _unsettled(e: DataFrame) -> int:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
-                         stats: dict | None = None) -> DataFrame:
+                         stats: dict | None = None, complete: bool = False) -> DataFrame:
     """Label every vertex with the least vertex of its component, ignoring edge direction.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the
     same type. Isolated vertices label themselves. Returns ``(id, component)``.
+    ``complete`` says that ``vertices`` has every edge end, each id once.
     When ``stats`` is given, the number of rounds run is stored under ``"rounds"``.
     """
     checkpoint_root(vertices.sparkSession)
     e = _canonical(edges).checkpoint()
     rounds = 0
-    while True:
+    while _unsettled(e):
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         rounds += 1
-        e = _small_star(_large_star(e)).checkpoint()
-        if _unsettled(e) == 0:
-            break
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
     if stats is not None:
         stats["rounds"] = rounds
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     # Every vertex: listed ones and every edge end (self-loops included), kept once.
-    ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))) \
-                  .unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    ids = vertices.select("id")
+    if not complete:
+        ids = ids.unionByName(edges.select(F.col("src").alias("id"))) \
+                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
@@ -149,5 +152,5 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         prev.unpersist()
         if delta is None or delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"page rank did not converge in {max_rounds} rounds")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.identifiers import all_user_ids, has_identity, primary_user_id
 from adlens.operators.graph import connected_components
+from adlens.session import checkpoint_root
 
 
 def with_primary_id(log: DataFrame) -> DataFrame:
@@ -43,9 +44,13 @@ def identity_vertices(log: DataFrame) -> DataFrame:
 
 def identity_components(log: DataFrame, stats: dict | None = None) -> DataFrame:
     """``(id, person_id)``: each id labelled with the least id connected to it."""
-    # Components de-duplicate edges themselves; handing over the raw star
-    # edges saves a shuffle of the whole edge set.
-    cc = connected_components(identity_vertices(log), star_edges(log), stats=stats)
+    # The log is scanned once, for its distinct id lists; vertices and edges
+    # both come from those.
+    checkpoint_root(log.sparkSession)
+    lists = with_all_ids(log).select("user_ids").distinct().checkpoint()
+    vertices = lists.select(F.explode("user_ids").alias("id")).distinct()
+    edges = lists.select(F.col("user_ids")[0].alias("src"), F.explode(F.slice("user_ids", 2, 14)).alias("dst"))
+    cc = connected_components(vertices, edges, stats=stats, complete=True)
     return cc.select("id", F.col("component").alias("person_id"))
 
 

@@ -1,7 +1,7 @@
 """Bid-win and click models as Spark ML pipelines.
 
-Training and scoring run distributed: string features are indexed and
-one-hot encoded, keyword lists are hashed into a fixed-width vector, and a
+Training and scoring run distributed: string features and
+keyword lists are hashed into fixed-width vectors, and a
 logistic regression is fitted with Spark ML's distributed optimiser. Rows
 whose session id ends in 'e' or 'f' are held out from training (with all of
 their repeats, which share the session id) and scored.
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLDOUT_SUFFIXES = ("e", "f")
+CATEGORY_FEATURES = 1 << 16
 
 
 def is_held_out() -> Column:
@@ -30,16 +31,12 @@ def category(value: Column) -> Column:
     return F.concat(F.lit("v:"), F.coalesce(value.cast("string"), F.lit("")))
 
 
-def _categorical(columns: list[str]) -> list:
-    idx = [f"_{c}_idx" for c in columns]
-    return [StringIndexer(inputCols=columns, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=[f"_{c}_vec" for c in columns], handleInvalid="keep")]
-
-
 def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], extra_vectors: list,
                    extra_stages: list, out_col: str, reg: float = 0.01) -> DataFrame:
-    stages = _categorical(categorical) + extra_stages
-    assembler = VectorAssembler(inputCols=[f"_{c}_vec" for c in categorical] + numeric + extra_vectors,
+    # Hashing needs no list of the values, which for app ids grows with the log.
+    hasher = FeatureHasher(inputCols=categorical, outputCol="_categories", numFeatures=CATEGORY_FEATURES)
+    stages = [hasher, *extra_stages]
+    assembler = VectorAssembler(inputCols=["_categories"] + numeric + extra_vectors,
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=100, standardization=True)
@@ -76,13 +73,13 @@ def win_rate_model(log: DataFrame) -> DataFrame:
     return scored.select("sessionid", "p_win")
 
 
-def click_features(log_with_names: DataFrame) -> DataFrame:
+def click_features(log: DataFrame) -> DataFrame:
     """Effective impressions and clicks with the click label and model inputs."""
-    shown = log_with_names.where(F.col("requestmode").isin(2, 3) & (F.col("iseffective") == 1))
+    shown = log.where(F.col("requestmode").isin(2, 3) & (F.col("iseffective") == 1))
     words = F.filter(F.split(F.coalesce("keywords", F.lit("")), r"\|", -1), lambda w: w != "")
     return shown.select(
         "sessionid", (F.col("requestmode") == 3).cast("double").alias("label"),
-        category(F.col("resolved_name")).alias("app"),
+        category(F.col("appid")).alias("app"),
         category(F.col("adspacetype")).alias("slot"),
         category(F.col("provincename")).alias("province"),
         category(F.col("client")).alias("os"),
@@ -92,19 +89,23 @@ def click_features(log_with_names: DataFrame) -> DataFrame:
     )
 
 
-def click_propensity_model(log_with_names: DataFrame, keyword_features: int = 1 << 12) -> DataFrame:
-    """Click probability for each held-out effective impression or click.
+def click_propensity_model(log: DataFrame, keyword_features: int = 1 << 12) -> DataFrame:
+    """Chance that the impression was clicked, for each held-out effective impression or click.
+
+    An impression and its click are separate rows, so the model learns clicks as a
+    share of both; the odds of that are the clicks per impression.
 
     Returns ``(sessionid, p_click, clicked)``; ``clicked`` is the observed label.
     """
     from pyspark.ml.feature import HashingTF, Tokenizer
 
-    rows = click_features(log_with_names)
+    rows = click_features(log)
     extra = [Tokenizer(inputCol="keyword_text", outputCol="_kw_tokens"),
              HashingTF(inputCol="_kw_tokens", outputCol="_kw_vec", numFeatures=keyword_features)]
     scored = _fit_and_score(rows, ["app", "slot", "province", "os", "network", "carrier"], [], ["_kw_vec"],
                             extra, "p_click", reg=0.05)
-    return scored.select("sessionid", "p_click", F.col("label").cast("int").alias("clicked"))
+    per_impression = F.least(F.col("p_click") / F.greatest(1 - F.col("p_click"), F.lit(1e-12)), F.lit(1.0))
+    return scored.select("sessionid", per_impression.alias("p_click"), F.col("label").cast("int").alias("clicked"))
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.kpi import PREFIX, contributions, kpi_report, sums, with_contributions
@@ -128,3 +128,13 @@ def top_apps_by_spend(log: DataFrame, app_dictionary: DataFrame, k: int = 3) ->
     w = Window.partitionBy("provincename").orderBy(F.col("adPayment").desc(), F.col("appname").asc())
     return (spend.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("provincename", F.col("rank").cast("int"), "appname", "adPayment"))
+
+
+def conditional_sums(rows: DataFrame, keys: list[str | Column], measures: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Measures of your own per group: each sums its value over the rows that meet its condition.
+
+    ``measures`` maps a name to (condition, value). Other rows, and a NULL
+    condition or value, add 0, so groups without any such row stay with 0.
+    """
+    return rows.groupBy(*keys).agg(*(F.sum(F.coalesce(F.when(condition, value.cast("double")), F.lit(0.0))).alias(name)
+                                     for name, (condition, value) in measures.items()))

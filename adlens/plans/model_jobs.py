@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import models as ops
-from adlens.operators.apps import resolve_app_name
-from adlens.plans.common import app_dictionary, tables
+from adlens.plans.common import tables
 
 
 def win_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,8 +15,7 @@ def win_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn clicks on impressions from app, slot, region, device and keywords; score held-out rows."""
-    t = tables(spark, tables_dir)
-    return ops.click_propensity_model(resolve_app_name(t.ad_log(), app_dictionary(t)))
+    return ops.click_propensity_model(tables(spark, tables_dir).ad_log())
 
 
 JOBS = [

@@ -91,7 +91,8 @@ def event_person_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each identified event with the person its primary id resolves to."""
     t = tables(spark, tables_dir)
     events = ident.with_primary_id(t.ad_log()).select("sessionid", "user_id")
-    components = ident.identity_components(t.ad_log()).withColumnRenamed("id", "user_id")
+    # Stored, so that the events of a placeholder id can be split over tasks in the join.
+    components = ident.identity_components(t.ad_log()).withColumnRenamed("id", "user_id").checkpoint()
     return events.join(components, "user_id").select("sessionid", "user_id", "person_id")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adlens.functions.kpi import won
 from adlens.operators import reports as ops
-from adlens.operators.apps import publish_app_dict
+from adlens.operators.apps import events_with_app_names, publish_app_dict
 from adlens.plans.common import app_dictionary, publish_report, tables
-from adlens.sources.reports import ReportStore
+from adlens.session import work_path
+from adlens.sources.reports import ReportStore, write_report_json
 
 
 def region_counts(spark: SparkSession, tables_dir: str, store: ReportStore | None = None) -> DataFrame:
@@ -87,7 +90,31 @@ def top_apps_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_apps_by_spend(t.ad_log(), app_dictionary(t))
 
 
+def custom_report(spark: SparkSession, tables_dir: str, keys: list[str] | None = None,
+                  measures: dict[str, tuple[Column, Column]] | None = None) -> DataFrame:
+    """Your own conditional sums by any columns; by default margin and lost bids per resolved app name."""
+    t = tables(spark, tables_dir)
+    published = publish_app_dict(t.app_registry(), t.app_dict_lines())
+    named = events_with_app_names(t.ad_log(), published, strict=True).withColumnRenamed("resolved_name", "app_name")
+    lost = (F.col("isbid") == 1) & (F.col("iswin") == 0)
+    return ops.conditional_sums(named, keys or ["app_name"], measures or {
+        "margin": (won(), (F.col("adpayment") - F.col("winprice")) / 1000),
+        "lost_bids": (lost, F.lit(1)),
+        "lost_value": (lost, F.col("bidprice") / 1000)})
+
+
+def region_counts_json(spark: SparkSession, tables_dir: str, path: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
+    """Events per province and city as one JSON-lines file; returns its lines."""
+    path = path or work_path(spark, "region_counts_json")
+    counts = ops.region_counts(tables(spark, tables_dir).ad_log())
+    write_report_json(counts.select("ct", "provincename", "cityname"), path, mode)
+    return spark.read.text(path)
+
+
 JOBS = [
+    "custom_report",
+    "region_counts_json",
     "region_counts",
     "area_kpis",
     "area_kpis_exclusive",

@@ -14,7 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from adlens.sources.paths import matching
 
 
 def upsert(existing: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,42 +60,29 @@ class ChangeLog:
         self.snapshots_root = f"{root.rstrip('/')}/snapshots"
         self.keys, self.schema, self.snapshot_every = keys, schema, snapshot_every
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _snapshot_before(self, before: int | None) -> int | None:
-        if before is None:
-            snapshots = self._read(self.snapshots_root)
-            if snapshots is None:
-                return None
-            # Only the partition values are read to find the newest snapshot.
-            return snapshots.agg(F.max("batch_id")).first()[0]
-        last = before - 1
-        return None if last < 0 else (last // self.snapshot_every) * self.snapshot_every
+    def _complete(self, root: str) -> dict[int, list[str]]:
+        """The finished attempts under ``root`` by batch; an attempt still being written has no success mark."""
+        out: dict[int, list[str]] = {}
+        for mark in matching(self.spark, f"{root}/batch_id=*/attempt=*/_SUCCESS"):
+            folder = mark.removesuffix("/_SUCCESS")
+            out.setdefault(int(folder.rpartition("batch_id=")[2].partition("/")[0]), []).append(folder)
+        return out
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table after every batch below ``before`` (after all batches when None)."""
-        changes = self._read(self.changes_root)
-        if changes is None:
-            return self.spark.createDataFrame([], self.schema)
-        if before is not None:
-            changes = changes.where(F.col("batch_id") < before)
+        wanted = lambda batch: before is None or batch < before
+        snapshots = {b: paths for b, paths in self._complete(self.snapshots_root).items() if wanted(b)}
+        newest = max(snapshots, default=None)
+        changes = [path for b, paths in self._complete(self.changes_root).items()
+                   if wanted(b) and (newest is None or b > newest) for path in paths]
         parts = []
-        snap_id = self._snapshot_before(before)
-        snapshot = None if snap_id is None else self._read(f"{self.snapshots_root}/batch_id={snap_id}")
-        if snapshot is not None:
-            parts.append(snapshot.drop(*[c for c in CHANGE_COLUMNS if c in snapshot.columns])
-                         .withColumn("batch_id", F.lit(snap_id)))
-            changes = changes.where(F.col("batch_id") > snap_id)
-        values = [c for c in changes.columns if c not in self.keys and c not in CHANGE_COLUMNS]
-        parts.append(changes.select(*self.keys, *values, "batch_id"))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return latest_per_key(union, self.keys)
+        if newest is not None:
+            parts.append(self.spark.read.parquet(snapshots[newest][-1]).withColumn("batch_id", F.lit(newest)))
+        if changes:
+            parts.append(self.spark.read.option("basePath", self.changes_root).parquet(*changes).drop("attempt"))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return latest_per_key(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), self.keys)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changed rows of ``batch_id`` and, on a snapshot batch, the whole table."""

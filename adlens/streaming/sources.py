@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import table_path
-
-
-def _is_local_file(path: str) -> bool:
-    return "://" not in path and os.path.isfile(path)
+from adlens.sources.paths import exists, is_file
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving under ``path``.
 
-    ``path`` is normally a folder new files land in. A single local file is
+    ``path`` is normally a folder new files land in. A single file is
     watched through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_local_file(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -41,8 +36,5 @@ def stream_text(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def stream_ad_log(spark: SparkSession, tables_dir_or_path: str, **kw) -> DataFrame:
     """The typed log as a stream: a log folder, or the ``ad_log`` table of a tables folder."""
-    path = tables_dir_or_path
-    candidate = table_path(path, "ad_log")
-    if "://" not in path and os.path.exists(candidate):
-        path = candidate
-    return stream_parquet(spark, path, AD_LOG_SCHEMA, **kw)
+    table = table_path(tables_dir_or_path, "ad_log")
+    return stream_parquet(spark, table if exists(spark, table) else tables_dir_or_path, AD_LOG_SCHEMA, **kw)

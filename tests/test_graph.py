@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from adlens.operators.dictionaries import group_members
 from adlens.operators.graph import connected_components, page_rank, property_graph_vertices, star_edges
 
-EDGES = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
-VERTS = [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158]
+# Two made-up circles: 3, 4 and 8 follow 70, and 8 and 11 follow 71; 20 and 21 follow 90.
+EDGES = [(3, 70), (4, 70), (8, 70), (8, 71), (11, 71), (20, 90), (21, 90)]
+VERTS = [3, 4, 8, 11, 20, 21, 70, 71, 90]
 
 
 def union_find(vertices, edges):
@@ -40,8 +41,8 @@ def cc(spark, vertices, edges):
 
 def test_small_graph_components(spark):
     got = cc(spark, VERTS, EDGES)
-    assert {k for k, c in got.items() if c == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, c in got.items() if c == 5} == {5, 7, 158}
+    assert {k for k, c in got.items() if c == 3} == {3, 4, 8, 11, 70, 71}
+    assert {k for k, c in got.items() if c == 20} == {20, 21, 90}
 
 
 def test_long_chain_and_isolated_vertices(spark):
@@ -64,8 +65,9 @@ def test_page_rank_closed_form(spark):
     v = spark.createDataFrame([(x,) for x in VERTS], "id long")
     e = spark.createDataFrame(EDGES, "src long, dst long")
     ranks = {r.id: r.rank for r in page_rank(v, e).collect()}
-    assert abs(ranks[133] - 0.59625) < 1e-6 and abs(ranks[138] - 0.59625) < 1e-6
-    assert abs(ranks[158] - 0.405) < 1e-6 and abs(ranks[1] - 0.15) < 1e-9
+    # 0.15 + 0.85 * 0.15 * (followers, those of two accounts counting half)
+    assert abs(ranks[70] - 0.46875) < 1e-6 and abs(ranks[71] - 0.34125) < 1e-6
+    assert abs(ranks[90] - 0.405) < 1e-6 and abs(ranks[3] - 0.15) < 1e-9
 
 
 def test_page_rank_matches_power_iteration_with_repeats_and_self_loops(spark):

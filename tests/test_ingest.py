@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import lenient_double, lenient_int
-from adlens.operators.ingest import field_parse_failures, ingest, rejected_lines
+from adlens.operators.ingest import field_parse_failures, ingest, rejected_lines, split_records
 from tests.rows import raw_line
 
 
@@ -15,8 +15,8 @@ def lines(spark, values):
 
 
 def test_split_keeps_trailing_empty_fields(spark):
-    df = spark.createDataFrame([("1,2,3,4,,,,,,,,",)], "value string")
-    assert df.select(F.size(F.split("value", ",", -1))).first()[0] == 12
+    fields = split_records(lines(spark, ["x,,y" + "," * 82, "too,short,,"])).collect()
+    assert [list(r[0]) for r in fields] == [["x", "", "y"] + [""] * 82]
 
 
 def test_width_rules(spark):
@@ -38,7 +38,7 @@ def test_width_rules(spark):
     ("+7", 7, 7.0), ("007", 7, 7.0), (" 12", 0, 12.0), ("1.5", 0, 1.5), ("1e3", 0, 1000.0),
     ("1.5d", 0, 1.5), ("2147483648", 0, 2147483648.0), ("", 0, 0.0), ("abc", 0, 0.0), ("inf", 0, 0.0),
     ("-3", -3, -3.0), ("2f", 0, 2.0), ("NaN", 0, float("nan")), ("Infinity", 0, float("inf")),
-    ("nan", 0, 0.0), ("12\r", 0, 12.0),
+    ("nan", 0, 0.0), ("12\r", 0, 12.0), ("0x1p3", 0, 0.0), (".5", 0, 0.5), ("5.", 0, 5.0), ("1 2", 0, 0.0),
 ])
 def test_number_parsing(spark, text, as_int, as_double):
     row = lines(spark, [text]).select(lenient_int(F.col("value")).alias("i"),
