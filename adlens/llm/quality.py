@@ -136,6 +136,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """``docs`` with ``statistics`` and a column ``score`` (0 to 1). ``labels`` has the key and ``label``."""
     limit_batches(docs.sparkSession)
     wanted = sample(labels.where("label is not null"), key)
-    learned = with_statistics(docs.select(key, text).join(wanted, key), text)
+    learned = with_statistics(docs.select(key, text).join(F.broadcast(wanted), key), text)  # bounded by the sample
     fitted = fit(learned)
     return with_statistics(docs, text).withColumn(score, fitted)

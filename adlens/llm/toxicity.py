@@ -90,7 +90,8 @@ def fit(labelled: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["place", "weight"])
 
     rows = labelled.select(F.xxhash64(key).alias("turn"), F.col("label").cast("int").alias("label"), text)
-    order = rows.mapInArrow(hashed, "turn long, label int, places binary").coalesce(1).sortWithinPartitions("turn")
+    # One learner takes them all; their number is bounded by the sample.
+    order = rows.mapInArrow(hashed, "turn long, label int, places binary").repartition(1).sortWithinPartitions("turn")
     found = order.mapInArrow(learn, "place long, weight double").collect()
     return np.array([r["place"] for r in found], np.int64), np.array([r["weight"] for r in found])
 
@@ -100,7 +101,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """``docs`` with a column ``score`` (0 to 1). ``labels`` has the key and ``label``."""
     limit_batches(docs.sparkSession)
     wanted = sample(labels.where("label is not null"), key, SAMPLE)
-    at, weight = fit(docs.select(key, text).join(wanted, key), key, text)
+    at, weight = fit(docs.select(key, text).join(F.broadcast(wanted), key), key, text)
 
     def make(texts: pa.Array) -> pa.Array:
         weights = np.zeros((1 << BITS) + 1)
