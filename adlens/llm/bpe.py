@@ -23,6 +23,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -221,7 +222,7 @@ class ByteBpe:
         flat, ends = tokens.astype("<u4").tobytes(), [0, *(4 * ends).tolist()]
         out = [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         for i in np.flatnonzero(~np.logical_and.reduceat(fits, np.cumsum(sizes) - sizes)).tolist():
-            out[i] = np.array(self._merger.encode_ordinary(words[i]), "<u4").tobytes()
+            out[i] = array("I", self._merger.encode_ordinary(words[i])).tobytes()
         for text in self.specials.keys() & set(words):
             out[words.index(text)] = np.array([self.specials[text]], "<u4").tobytes()
         return out

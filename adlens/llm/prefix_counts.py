@@ -33,6 +33,7 @@ class PrefixCounter:
         self._merges = {(self._left[t], self._right[t]): r for t, r in enumerate(self._rank) if r >= 0}
         self._apart: dict[tuple[int, int], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._blank: set[str] = set()
 
     def apart(self, first: int, second: int) -> bool:
         """Whether BPE leaves the two neighbouring tokens as they are (``ByteBpe.compatible`` for one pair)."""
@@ -85,8 +86,10 @@ class PrefixCounter:
         words, first = self.bpe.split(texts)
         if len(self._words) > MAX_WORDS:
             self._words.clear()
+            self._blank.clear()
         new = list(set(words) - self._words.keys())
         self._words.update(zip(new, self.count_words(new), strict=True))
+        self._blank.update(filter(str.isspace, new))
         for ending in {"'re", "'ve", "'ll"} & set(new):  # cut short, these are two words
             self._words[ending] = np.array([1, 2, self.tokens(ending)], "<i4").tobytes()
         out = [self._join(words[a:b]) for a, b in zip(first.tolist(), first[1:].tolist(), strict=False)]
@@ -110,10 +113,11 @@ class PrefixCounter:
             totals[[i for i, w in enumerate(words) if w == special] if special in words else []] = 1
         before = np.cumsum(totals) - totals
         counts += np.repeat(before, sizes).astype(np.int32)
-        for i, word in enumerate(words[:-1]):
+        blank = np.fromiter(map(self._blank.__contains__, words[:-1]), bool, len(words) - 1)
+        for i in np.flatnonzero(blank).tolist():
             # Cut off here, the white space before a word is a single run.
-            if word.isspace() and words[i + 1][0].isspace():
-                counts[ends[i]] = before[i] + self.tokens(word + words[i + 1][0])
+            if words[i + 1][0].isspace():
+                counts[ends[i]] = before[i] + self.tokens(words[i] + words[i + 1][0])
         for special in self.bpe.specials.keys() & set(words):
             for i in [i for i, w in enumerate(words) if w == special]:
                 j = max(i - 1, 0) if i and words[i - 1] not in self.bpe.specials else i
