@@ -141,7 +141,7 @@ def stored_documents(address: str) -> Iterator[tuple[object, int, int, int]]:
         rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
         begins = lists.flatten()
         places = (rows * width + begins.field("at").to_numpy()).tolist()
-        ends = [*places[1:], len(ids)]
+        ends = [*places[1:], len(ids)][:len(places)]  # a long document may fill whole batches
         head = ids[:places[0] if places else len(ids)]
         size, crc = size + len(head), zlib.crc32(head.tobytes(), crc)
         for doc, a, b in zip(begins.field("key").to_pylist(), places, ends, strict=True):

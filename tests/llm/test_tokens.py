@@ -90,7 +90,7 @@ def test_packing_plan_holds_exactly_the_pieces():
 
 
 def test_sequence_files_give_back_documents_and_random_rows(spark, library, tmp_path):
-    texts = odd_texts()
+    texts = [*odd_texts(), " ".join(["longer than two batches"] * 6000), "last"]
     files = token_files.write_sequences(documents(spark, texts), bpe.SharedBpe(spark), f"file://{tmp_path}/ids", width=16)
     rows = sorted(token_files.read_documents(files).collect())
     start = 0
