@@ -33,12 +33,14 @@ from pyspark.sql import functions as F
 
 from adlens.llm.bpe import chunks
 from adlens.llm.classes import classify, least_connected, stored
-from adlens.llm.hashing import gram_hashes, limit_batches, word_hashes
+from adlens.llm.hashing import gram_hashes, limit_batches, mix, word_hashes
 
 #: Texts of one band that are compared in one piece of work.
 BLOCK = 512
 #: n-grams laid out at a time while the texts of a cell are compared.
 GRAM_COLUMNS = 4096
+#: Size of the bitmap that tells which texts are compared, as a power of two.
+MARK_BITS = 24
 
 
 def band_plan(threshold: float, recall: float = 0.9999, hashes: int = 128) -> tuple[int, int]:
@@ -87,10 +89,38 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int, key: str, text: s
     return docs.select(key, text).mapInArrow(run, "id long, digest binary, bands array<long>")
 
 
-def gram_sets(docs: DataFrame, n: int, key: str, text: str) -> DataFrame:
-    """Per document its id and its sorted distinct n-gram hashes as bytes."""
+def marks(ids: np.ndarray) -> np.ndarray:
+    """The place of each id in a fixed-size bitmap."""
+    return mix(ids.astype(np.uint64)) >> np.uint64(64 - MARK_BITS)
+
+
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of ``2 ** MARK_BITS`` places, set for all ids (and, by chance, for few others)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << MARK_BITS, bool)
+        for batch in batches:
+            held[marks(batch.column(0).to_numpy())] = True
+        words = np.packbits(held, bitorder="little").view("<i8")
+        at = np.flatnonzero(words)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(words[at])], ["word", "bits"])
+
+    words = np.zeros(1 << (MARK_BITS - 6), "<i8")
+    for row in ids.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).collect():
+        words[row["word"]] = row["bits"]
+    return words
+
+
+def gram_sets(docs: DataFrame, wanted: np.ndarray, n: int, key: str, text: str) -> DataFrame:
+    """Per document whose id is marked: its id and its sorted distinct n-gram hashes as bytes.
+
+    The bitmap keeps the texts where they are: only n-grams of texts that are compared get shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(held[marks(batch.column(0).to_numpy())]))
             for part in chunks(batch.column(1)):
                 grams, begins = gram_hashes(*word_hashes([(t or "").lower() for t in batch.column(1)[part].to_pylist()]), n)
                 sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
@@ -181,7 +211,7 @@ def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, key: str = "
                                           F.bit_xor(F.hash("id", F.lit(1))).alias("y")).where("n > 1")
               .groupBy("n", "x", "y").agg(F.min("band").alias("band")))
     used = stored(members.join(shared.select("band", "n"), "band"), "shared_bands")
-    sets = gram_sets(docs.join(used.select(F.col("id").alias(key)).distinct(), key, "left_semi"), n, key, text)
+    sets = gram_sets(docs, marked(used.select("id")), n, key, text).join(used.select("id").distinct(), "id", "left_semi")
     facts = stored(sets.dropDuplicates(["id"]).join(texts.drop("digest"), "id"), "compared_texts")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = (used.withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
