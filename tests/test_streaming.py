@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from adlens.operators.dictionaries import stop_words
 from adlens.operators.identity import identity_components
 from adlens.operators.ingest import ingest
 from adlens.operators.profiles import device_profiles, person_profiles
+from adlens.plans import report_jobs
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.sources.tables import TableFolder
 from adlens.streaming import jobs
@@ -143,3 +146,17 @@ def test_later_rows_merge_earlier_people(spark, tmp_path):
     assert ids == {("ID:a", "ID:a"), ("ID:a", "IM:1"), ("ID:a", "IM:9"), ("ID:a", "MC:z")}
     keywords = {(r.person_id, r.tag, r.weight) for r in out.where("kind = 'tag' AND tag LIKE 'K%'").collect()}
     assert keywords == {("ID:a", "Kaaa", 1), ("ID:a", "Kbbb", 1), ("ID:a", "Kccc", 1)}
+
+
+@pytest.mark.parametrize("as_address", [str, "file://{}".format])
+@pytest.mark.parametrize("single_file", [True, False])
+def test_stream_jobs_read_the_same_table_for_every_path(spark, tmp_path, as_address, single_file):
+    source = tables_dir("sf0.001")
+    for table in ("ad_log", "group_lines"):
+        target = tmp_path / f"{table}.parquet"
+        if single_file:
+            shutil.copy(f"{source}/{table}.parquet", target)
+        else:
+            spark.read.parquet(f"{source}/{table}.parquet").write.parquet(str(target))
+    found = jobs.stream_region_counts(spark, as_address(tmp_path)).collect()
+    assert normalise(found) == normalise(report_jobs.region_counts(spark, source).collect())
