@@ -123,7 +123,7 @@ def top_apps_by_spend(log: DataFrame, app_dictionary: DataFrame, k: int = 3) ->
     named = events_with_app_names(log, app_dictionary)
     won = (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("iswin") == 1)
     spend = (named.groupBy("provincename", F.col("resolved_name").alias("appname"))
-             .agg(F.sum(F.when(won, F.col("adpayment") / 1000.0).otherwise(0.0)).alias("adPayment"))
+             .agg((F.sum(F.when(won, F.col("adpayment")).otherwise(0.0)) / 1000).alias("adPayment"))
              .where(F.col("adPayment") > 0))
     w = Window.partitionBy("provincename").orderBy(F.col("adPayment").desc(), F.col("appname").asc())
     return (spend.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

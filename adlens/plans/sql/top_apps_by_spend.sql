@@ -6,7 +6,7 @@ WITH app_lines AS (
   SELECT appid, arg_max(appname, line_no) AS appname FROM app_kept GROUP BY appid
 ), spend AS (
   SELECT l.provincename, coalesce(nullif(l.appname, ''), d.appname, l.appid) AS appname,
-    sum(CASE WHEN l.iseffective = 1 AND l.isbilling = 1 AND l.iswin = 1 THEN l.adpayment / 1000.0 ELSE 0.0 END) AS adPayment
+    sum(CASE WHEN l.iseffective = 1 AND l.isbilling = 1 AND l.iswin = 1 THEN l.adpayment ELSE 0.0 END) / 1000 AS adPayment
   FROM ad_log l LEFT JOIN app_dict d ON l.appid = d.appid WHERE (coalesce(l.appid, '') <> '' OR coalesce(l.appname, '') <> '') GROUP BY 1, 2
 ), ranked AS (
   SELECT provincename, row_number() OVER (PARTITION BY provincename ORDER BY adPayment DESC, appname ASC)::INTEGER AS rank, appname, adPayment
