@@ -51,3 +51,18 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geo_hash_code")
         for k in range(8)
     ]
     return staged.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")
+
+
+def with_cell_centre(df: DataFrame, code: str, lon: str, lat: str) -> DataFrame:
+    """Add the centre of each cell in degrees; rows whose ``code`` is no 8-character geohash are left out."""
+    # With the alphabet's letters changed to those of base 32 the code reads as a
+    # number, whose 40 bits belong to longitude and latitude in turn.
+    digits = F.translate(F.col(code), GEOHASH_ALPHABET, "0123456789abcdefghijklmnopqrstuv")
+    valid = (F.length(code) == 8) & (F.translate(F.col(code), GEOHASH_ALPHABET, "") == "")
+    staged = df.where(valid).withColumn("_gh_bits", F.lpad(F.conv(digits, 32, 2), 2 * _BITS, "0"))
+
+    def centre(bits: str, span: int) -> Column:
+        cell = F.conv(F.regexp_replace("_gh_bits", bits, "$1"), 2, 10).cast("double")
+        return (cell + 0.5) / _SCALE * span - span / 2
+
+    return staged.withColumns({lon: centre("(.).", 360), lat: centre(".(.)", 180)}).drop("_gh_bits")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from adlens.schema import IDENTIFIER_PRIORITY
 
+# The priority order starts with the raw identifiers; their hashed forms follow.
+RAW_IDENTIFIERS = 5
+
 
 def _present(name: str) -> Column:
     # Present means neither NULL nor the empty string; a space counts as a value.
@@ -31,6 +34,11 @@ def primary_user_id() -> Column:
     return F.coalesce(*prefixed_ids())
 
 
+def first_raw_id() -> Column:
+    """The first present raw (unhashed) identifier, prefixed; NULL when none."""
+    return F.coalesce(*prefixed_ids()[:RAW_IDENTIFIERS])
+
+
 def all_user_ids() -> Column:
     """Every present identifier, prefixed, in priority order."""
     return F.array_compact(F.array(*prefixed_ids()))

@@ -7,11 +7,13 @@ keyed by 8-character geohash cell into the business-area dictionary.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.geohash import with_geohash
+from adlens.functions.geohash import with_cell_centre, with_geohash
 from adlens.operators.filters import filter_in_box, with_coordinates
 from adlens.sources.keyed_store import upsert
 
@@ -25,6 +27,8 @@ GEOCODER_SCHEMA = T.StructType([T.StructField("closed", T.IntegerType()), T.Stru
     ])),
 ]))])
 
+EARTH_RADIUS_M = 6_371_000.0
+
 # The callback wrapper some geocoder answers arrive in.
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
@@ -119,3 +123,38 @@ def event_business(log: DataFrame, business_areas: DataFrame) -> DataFrame:
 def business_labels(business: str = "business"):
     """Distinct non-empty labels of a ';'-joined business entry."""
     return F.array_distinct(F.filter(F.split(F.col(business), ";", -1), lambda s: s != ""))
+
+
+def nearest_business_areas(log: DataFrame, business_areas: DataFrame, reach_m: float = 500.0) -> DataFrame:
+    """Per work-list point the nearest business area within ``reach_m`` metres, ties to the least code.
+
+    Points and areas meet in bins of latitude bands about one reach high; in
+    each band bins are as wide as the reach spans in longitude at most. A point
+    lies in one bin, and an area is copied to every bin that its reach touches,
+    so the join is one on equal keys and misses no pair.
+    """
+    angle = max(reach_m, 1.0) / EARTH_RADIUS_M * (1 + 1e-6)
+    height = math.degrees(angle)
+    # Farthest latitude from the equator that a pair in the band can have, and how far in longitude it can reach.
+    edge = F.least(F.greatest(F.abs(F.col("_band")), F.abs(F.col("_band") + 1)) * height + height, F.lit(90.0))
+    ratio = F.lit(math.sin(min(angle, math.pi) / 2)) / F.greatest(F.cos(F.radians(edge)), F.lit(1e-12))
+    width = F.degrees(2 * F.asin(F.least(ratio, F.lit(1.0)))) * (1 + 1e-6)
+
+    points = with_coordinates(geocode_worklist(log)).withColumn("_band", F.floor(F.col("lat_value") / height)) \
+        .withColumn("_bin", F.floor(F.col("lon_value") / width))
+    areas = with_cell_centre(business_areas.select("geo_hash_code", "business"), "geo_hash_code", "_lon", "_lat")
+    row = F.floor(F.col("_lat") / height)
+    copies = (areas.withColumn("_band", F.explode(F.sequence(row - 1, row + 1))).withColumn("_width", width)
+              # Longitudes meet at 180 degrees, so an area also stands one turn to the east and west.
+              .withColumn("_at", F.explode(F.array(*[F.col("_lon") + turn for turn in (-360, 0, 360)])))
+              .where((F.col("_at") + F.col("_width") >= -180) & (F.col("_at") - F.col("_width") <= 180))
+              .withColumn("_bin", F.explode(F.sequence(F.floor((F.col("_at") - F.col("_width")) / F.col("_width")),
+                                                       F.floor((F.col("_at") + F.col("_width")) / F.col("_width"))))))
+    lat, other = F.radians("lat_value"), F.radians("_lat")
+    half = F.pow(F.sin((lat - other) / 2), 2) + F.cos(lat) * F.cos(other) * F.pow(
+        F.sin(F.radians(F.col("lon_value") - F.col("_lon")) / 2), 2)
+    distance = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    near = points.join(copies, ["_band", "_bin"]).withColumn("distance_m", distance).where(
+        F.col("distance_m") <= reach_m)
+    best = near.groupBy("long", "lat").agg(F.min(F.struct("distance_m", "geo_hash_code", "business")).alias("_near"))
+    return best.select("long", "lat", "_near.geo_hash_code", "_near.business", "_near.distance_m")

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from adlens.operators.identity import with_primary_id
 from adlens.operators.lists import ordered_join
-from adlens.operators.tags import event_tags
+from adlens.operators.tags import Tagger, apply_taggers, event_tags
+from adlens.session import checkpoint_root
 
 TOP_SALT_BUCKETS = 64
 
 
 def device_profiles(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
-                    business_areas: DataFrame) -> DataFrame:
-    """``(user_id, tag, weight)``: tag occurrences summed per primary user id."""
+                    business_areas: DataFrame, taggers: list[Tagger] | None = None) -> DataFrame:
+    """``(user_id, tag, weight)``: tag occurrences summed per primary user id.
+
+    Tags of the custom rules ``taggers`` are added at their own weights.
+    """
     identified = with_primary_id(log)
     tags = event_tags(identified, app_dictionary, stopwords, business_areas, key=["user_id"])
-    return tags.groupBy("user_id", "tag").agg(F.count("*").alias("weight"))
+    extra = apply_taggers(identified, ["user_id"], taggers or [])
+    if extra is None:
+        return tags.groupBy("user_id", "tag").agg(F.count("*").alias("weight"))
+    return (tags.withColumn("weight", F.lit(1).cast("long")).unionByName(extra)
+            .groupBy("user_id", "tag").agg(F.sum("weight").alias("weight")))
 
 
 def person_profiles(components: DataFrame, devices: DataFrame) -> DataFrame:
@@ -106,3 +114,19 @@ def audience_segment(persons: DataFrame, tags: list[str]) -> DataFrame:
     return (rows.groupBy("person_id")
             .agg(F.count_distinct("tag").alias("_n"), F.sum("weight").alias("weight"))
             .where(F.col("_n") == len(wanted)).select("person_id", "weight"))
+
+
+def audience_tag_lift(persons: DataFrame, tags: list[str]) -> DataFrame:
+    """Per tag of the people selected by ``tags``: how many of them and of all people carry it, and the lift.
+
+    ``persons`` is a stored profile table. No rows when nobody is selected.
+    """
+    checkpoint_root(persons.sparkSession)
+    selected = audience_segment(persons, tags).select("person_id", F.lit(1).alias("_in")).checkpoint()
+    chosen, people = selected.count(), persons.select("person_id").distinct().count()
+    # Profiles have one row per person and tag, so rows count people.
+    counts = (persons.where(F.col("kind") == "tag").join(selected, "person_id", "left")
+              .groupBy("tag").agg(F.count("_in").alias("audience"), F.count("*").alias("everyone")))
+    share = F.col("everyone") / F.lit(max(people, 1))
+    return counts.where("audience > 0").select(
+        "tag", "audience", "everyone", (F.col("audience") / F.lit(max(chosen, 1)) / share).alias("lift"))

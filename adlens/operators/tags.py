@@ -163,10 +163,27 @@ def event_tags(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
     return drop_stopword_tags(tag_rows(enriched, ["sessionid"] if key is None else key, rules), stopwords)
 
 
-def apply_taggers(log: DataFrame, key: list[str], taggers: list[Callable[[DataFrame, list[str]], DataFrame]]) -> DataFrame:
-    """Extension point: union the ``(key..., tag)`` rows of custom tagger functions."""
+Tagger = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def apply_taggers(log: DataFrame, key: list[str], taggers: list[Tagger]) -> DataFrame | None:
+    """Rows ``(key..., tag, weight)`` of custom tag rules, None without any.
+
+    A rule is a function of the log and the key columns that returns
+    ``(key..., tag)`` rows, with a whole-number ``weight`` if it is not always 1.
+    A rule that needs dictionary tables holds them itself.
+    """
     out = None
     for tagger in taggers:
         rows = tagger(log, key)
+        weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
+        rows = rows.where("tag is not null").select(*key, "tag", weight.cast("long").alias("weight"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def advertiser_tags(log: DataFrame, key: list[str]) -> DataFrame:
+    """A custom rule: AV plus the advertiser, at weight 1 for an impression and 5 for a click."""
+    weight = F.when(F.col("requestmode") == 2, 1).when(F.col("requestmode") == 3, 5)
+    return log.where((F.col("advertisersid") != 0) & F.col("requestmode").isin(2, 3)).select(
+        *key, F.concat(F.lit("AV"), F.col("advertisersid").cast("string")).alias("tag"), weight.alias("weight"))

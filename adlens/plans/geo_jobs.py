@@ -59,6 +59,12 @@ def event_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.event_business(log, t.business_areas()).select("sessionid", "geo_hash_code", "business")
 
 
+def nearest_business_areas(spark: SparkSession, tables_dir: str, reach_m: float = 500.0) -> DataFrame:
+    """The nearest known business area of each logged point, if one lies within ``reach_m`` metres."""
+    t = tables(spark, tables_dir)
+    return ops.nearest_business_areas(t.ad_log(), t.business_areas(), reach_m)
+
+
 JOBS = [
     "events_in_box",
     "geocode_worklist",
@@ -68,4 +74,5 @@ JOBS = [
     "business_dict_conflicts",
     "geocode_coverage",
     "event_business",
+    "nearest_business_areas",
 ]

@@ -9,10 +9,14 @@ from adlens.operators import identity as ident
 from adlens.operators import profiles as ops
 from adlens.operators.apps import events_with_app_names
 from adlens.operators.approx import approx_reach
+from adlens.operators.ingest import ingest
 from adlens.operators.reports import person_kpis as person_report
+from adlens.operators.tags import Tagger, advertiser_tags
 from adlens.plans.common import app_dictionary, stopwords, tables
+from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import work_path
 from adlens.sources.exports import write_lines
+from adlens.sources.logs import write_log
 
 IDENTITY_COLUMNS = ["sessionid", "requestmode", "processnode", "imei", "mac", "idfa", "openudid", "androidid",
                     "imeimd5", "macmd5", "idfasha1", "androididsha1"]
@@ -36,15 +40,15 @@ def event_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.with_all_ids(tables(spark, tables_dir).ad_log()).select("sessionid", "user_ids")
 
 
-def _device_profiles(t) -> DataFrame:
-    return ops.device_profiles(t.ad_log(), app_dictionary(t), stopwords(t), t.business_areas())
+def _device_profiles(t, log: DataFrame | None = None, taggers: list[Tagger] | None = None) -> DataFrame:
+    return ops.device_profiles(log or t.ad_log(), app_dictionary(t), stopwords(t), t.business_areas(), taggers)
 
 
 def device_profiles(spark: SparkSession, tables_dir: str, export_path: str | None = None,
-                    mode: str = "errorifexists") -> DataFrame:
+                    mode: str = "errorifexists", taggers: list[Tagger] | None = None) -> DataFrame:
     """Tags summed per primary user id; the profiles are stored and exported as text lines."""
     stored = work_path(spark, "device_profiles")
-    _device_profiles(tables(spark, tables_dir)).write.parquet(stored)
+    _device_profiles(tables(spark, tables_dir), taggers=taggers).write.parquet(stored)
     profiles = spark.read.parquet(stored)
     write_lines(ops.device_profile_lines(profiles), export_path or work_path(spark, "device_profile_lines"), mode)
     return profiles
@@ -65,12 +69,13 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.identity_components(tables(spark, tables_dir).ad_log())
 
 
-def _person_profiles(spark: SparkSession, t) -> DataFrame:
+def _person_profiles(spark: SparkSession, t, log: DataFrame | None = None, taggers: list[Tagger] | None = None,
+                     path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Person profiles, materialised once in the shared folder (components are iterative)."""
-    components = ident.identity_components(t.ad_log())
-    persons = ops.person_profiles(components, _device_profiles(t))
-    path = work_path(spark, "person_profiles")
-    persons.write.parquet(path)
+    components = ident.identity_components(log or t.ad_log())
+    persons = ops.person_profiles(components, _device_profiles(t, log, taggers))
+    path = path or work_path(spark, "person_profiles")
+    persons.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -82,6 +87,31 @@ def person_profiles(spark: SparkSession, tables_dir: str, export_path: str | Non
     return persons
 
 
+def custom_tag_profiles(spark: SparkSession, tables_dir: str, taggers: list[Tagger] | None = None) -> DataFrame:
+    """Person profiles that also carry tags of custom weighted rules (default: advertisers seen and clicked)."""
+    return _person_profiles(spark, tables(spark, tables_dir),
+                            taggers=[advertiser_tags] if taggers is None else taggers)
+
+
+def nightly_profiles(spark: SparkSession, tables_dir: str, log_path: str | None = None, night: str = "latest",
+                     profiles_path: str | None = None, export_path: str | None = None,
+                     replace: bool = False) -> DataFrame:
+    """The nightly audience batch: ingest the raw lines, then renew the person profiles over old and new events.
+
+    Each night's events are stored whole in a folder of their own below
+    ``log_path``, beside those of earlier nights. With ``replace``, a run over
+    the same paths replaces its night's events, the profiles and the text
+    lines, so a rerun after a stop counts no line twice and loses none.
+    """
+    t, mode = tables(spark, tables_dir), "overwrite" if replace else "errorifexists"
+    nights = (log_path or work_path(spark, "nightly", "ad_log")).rstrip("/")
+    write_log(ingest(t.log_lines()), f"{nights}/night={night}", mode)
+    added = spark.read.schema(AD_LOG_SCHEMA).parquet(nights).select(AD_LOG_SCHEMA.names)
+    persons = _person_profiles(spark, t, t.ad_log().unionByName(added), path=profiles_path, mode=mode)
+    write_lines(ops.person_profile_lines(persons), export_path or work_path(spark, "person_profile_lines"), mode)
+    return persons
+
+
 def person_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person profiles as text lines: person id, a tab, then sorted id and tag entries."""
     return ops.person_profile_lines(_person_profiles(spark, tables(spark, tables_dir)))
@@ -152,6 +182,11 @@ def audience_segment(spark: SparkSession, tables_dir: str, segment: list[str] |
     return ops.audience_segment(persons, segment or DEFAULT_SEGMENT)
 
 
+def audience_tag_lift(spark: SparkSession, tables_dir: str, segment: list[str] | None = None) -> DataFrame:
+    """Which tags set the people of a segment apart from everyone else."""
+    return ops.audience_tag_lift(_person_profiles(spark, tables(spark, tables_dir)), segment or DEFAULT_SEGMENT)
+
+
 def approx_area_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct devices per province and city."""
     events = ident.with_primary_id(tables(spark, tables_dir).ad_log())
@@ -175,6 +210,8 @@ JOBS = [
     "identity_components",
     "person_profiles",
     "person_profile_lines",
+    "custom_tag_profiles",
+    "nightly_profiles",
     "event_person_ids",
     "identity_component_sizes",
     "identifier_fanout_top",
@@ -184,6 +221,7 @@ JOBS = [
     "person_tag_reach",
     "top_tags_per_person",
     "audience_segment",
+    "audience_tag_lift",
     "approx_area_reach",
     "approx_app_reach",
 ]

@@ -51,3 +51,9 @@ class TableFolder:
 
     def follow_edges(self) -> DataFrame:
         return self.read("follow_edges")
+
+    def ad_impressions(self) -> DataFrame:
+        return self.read("ad_impressions")
+
+    def ad_clicks(self) -> DataFrame:
+        return self.read("ad_clicks")

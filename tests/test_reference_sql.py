@@ -10,7 +10,7 @@ from adlens.plans.catalog import JOBS
 from tests.conftest import normalise, tables_dir
 
 TABLES = ["ad_log", "log_lines", "app_dict_lines", "app_registry", "stopword_lines", "business_areas",
-          "geo_responses", "group_lines", "person_vertices", "follow_edges"]
+          "geo_responses", "group_lines", "person_vertices", "follow_edges", "ad_impressions", "ad_clicks"]
 
 
 
