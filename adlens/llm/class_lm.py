@@ -4,17 +4,18 @@ Words are white-space-separated and their letters A-Z lower-cased; every text en
 in an end token. The probability of a token is that of its class after the class
 before it, times that of the token within its class.
 
-- The most frequent words are assigned to classes by exchange: starting from a
-  spread by frequency, words move to the class under which the training text is
-  likeliest, half of the words at a time. A round reads the words' neighbour
-  counts where they are stored; only class assignments and class counts come to
-  Spark's driver, and their size does not grow with the corpus.
-- All other words have a class by their shape (last mark and first accented letter).
-- Word counts cover the whole corpus. The frequent ones are broadcast, their number
-  bounded by ``Sizes.shared``; the rest are joined to the few tokens that need them.
+- Every training word is assigned to a class by exchange: it moves to the class under
+  which the training text is likeliest, given the classes of its neighbours. Frequent
+  words start from a spread by frequency and move in turns, half of them at a time; a
+  turn reads their neighbour counts where they are stored. All other words then move
+  from a starting class by their shape (last mark and first accented letter).
+- Counts and classes of the ``Sizes.shared`` most frequent words are broadcast, so what
+  comes to Spark's driver does not grow with the corpus. Those of all other words are
+  a table, joined to the few tokens that need them.
 
 Defined cases: a null or empty text is just the end token; a word never seen in
-training has the probability of the one unseen word of its shape class.
+training has the probability of the one unseen word of its shape, and shapes are as
+likely as words seen once have them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.bpe import chunks
@@ -35,16 +36,15 @@ from adlens.llm.hashing import limit_batches
 
 #: The end token, which no word can be; added to every count; weight of the class frequencies in transitions.
 END, ADDED, PRIOR = b"", 0.1, 10.0
-#: Distinct words or pairs that a task counts before it passes them on.
-COUNTED = 500_000
+#: Distinct words that a task counts before it passes them on, and likewise pairs of neighbours.
+COUNTED, PAIRED = 500_000, 4_000_000
 SHAPES = 32
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """Words that exchange clustering places, their classes, rounds, and words whose counts are broadcast."""
+    """Classes, turns of the frequent words, and how many words count as frequent and are broadcast."""
 
-    clustered: int = 16_384
     classes: int = 64
     rounds: int = 5
     shared: int = 131_072
@@ -56,7 +56,7 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def shape(word: bytes) -> int:
-    """Class of a word outside the clustered ones, by its last byte and its first accented letter."""
+    """Class of a word before it is placed, and of unseen words, by its last byte and its first accented letter."""
     last = word[-1]
     mark = 0 if last > 127 or chr(last).isalnum() else 1 if last in b".!?" else 2 if last in b",;:" else 3
     wide = next((i for i, b in enumerate(word) if b > 127), None) if not word.isascii() else None
@@ -90,6 +90,27 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _packed(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """Runs of integers as a binary column; ``begins`` has the end as well."""
+    return pa.Array.from_buffers(pa.binary(), len(begins) - 1, [
+        None, pa.py_buffer((begins * values.itemsize).astype("<i4")), pa.py_buffer(values)])
+
+
+def _sum_cells(parts: DataFrame, size: int) -> np.ndarray:
+    """A square matrix from any number of (at, n)."""
+    out = np.zeros(size * size)
+    for row in parts.groupBy("at").agg(F.sum("n").alias("n")).collect():
+        out[row["at"]] = row["n"]
+    return out.reshape(size, size)
+
+
+def best_classes(near: np.ndarray, between: np.ndarray, clusters: int) -> np.ndarray:
+    """For each word the class that makes the text likeliest, from the classes before and behind the word."""
+    behind, size = np.log(between + ADDED), np.log(between.sum(0) + ADDED * len(between))
+    gain = near[:, 0] @ behind + near[:, 1] @ behind.T - near.sum((1, 2))[:, None] * size
+    return gain[:, :clusters].argmax(1)
+
+
 class ClassModel:
     """A fitted model. ``score`` applies it."""
 
@@ -97,184 +118,273 @@ class ClassModel:
         """Fit to the one column of ``texts``."""
         limit_batches(texts.sparkSession)
         self.sizes = sizes
-        self.words = stored(word_counts(texts), "word_counts")
-        totals = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        words = stored(word_counts(texts), "word_counts")
+        totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.total, self.distinct = int(totals[0]), int(totals[1])
-        top = self.words.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(sizes.shared).collect()
-        self.ends = self.total and (self.words.where(F.length("word") == 0).first() or {"n": 0})["n"]
-        self.shared = {bytes(r["word"]): i for i, r in enumerate(top)}
-        self.counts = np.array([r["n"] for r in top], np.int64)
-        placed = min(sizes.clustered, len(top))
-        # Units of the bigram counts: clustered words, then shapes, then the end.
-        self.end_unit = placed + SHAPES
-        self.unit = np.array([i if i < placed else placed + shape(w) for w, i in self.shared.items()], np.int64)
-        self.placed = placed
+        top = words.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(sizes.shared).collect()
+        ends = self.total and (words.where(F.length("word") == 0).first() or {"n": 0})["n"]
+        # Units of the neighbour counts: frequent words, then the end, then the shapes of all other words.
+        self.placed = len(top)
+        self.shared = {bytes(r["word"]): i for i, r in enumerate(top)} | {END: self.placed}
+        self.counts = np.array([*(r["n"] for r in top), ends], np.int64)
+        self.n_classes = sizes.classes + 1 + SHAPES
+        self.classes = np.concatenate([np.arange(self.placed) % sizes.classes, np.arange(sizes.classes, self.n_classes)])
         self._cluster(self._neighbours(texts))
-        self._shape_sizes()
+        self._place_rest(texts)
+        self._probabilities(words)
 
-    def _units(self, words: list[bytes]) -> np.ndarray:
-        """The unit of each token."""
-        at = np.fromiter((self.shared.get(w, -1) for w in words), np.int64, len(words))
-        out = self.unit[at] if len(self.unit) else np.zeros(len(words), np.int64)
-        for i in np.flatnonzero(at < 0).tolist():
-            out[i] = self.placed + shape(words[i]) if words[i] else self.end_unit
-        return out
+    def _units(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each token, and which tokens are not frequent."""
+        units = np.fromiter((self.shared.get(w, -1) for w in words), np.int64, len(words))
+        rare = np.flatnonzero(units < 0)
+        units[rare] = [self.placed + 1 + shape(words[i]) for i in rare.tolist()]
+        return units, rare
 
     def _tool(self):
         """What tasks need of this model, without its DataFrames."""
         tool = object.__new__(ClassModel)
-        tool.__dict__.update({k: v for k, v in self.__dict__.items() if k != "words"})
+        tool.__dict__.update({k: v for k, v in self.__dict__.items() if k != "rest"})
         return tool
 
     def _neighbours(self, texts: DataFrame) -> DataFrame:
-        """For each unit the units before and behind it, with counts."""
-        units, shared = self.end_unit + 1, texts.sparkSession.sparkContext.broadcast(self._tool())
+        """For each unit the units before it, and behind it (plus the number of units), with counts."""
+        units, shared = self.placed + 1 + SHAPES, texts.sparkSession.sparkContext.broadcast(self._tool())
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            owner = keys // (2 * units)
+            begins = np.flatnonzero(np.diff(owner, prepend=-1))
+            ends = np.append(begins, len(keys))
+            return pa.RecordBatch.from_arrays([pa.array(owner[begins]), _packed((keys % (2 * units)).astype("<i4"), ends),
+                                               _packed(n.astype("<i8"), ends)], ["unit", "near", "n"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[np.ndarray] = []
 
             def out() -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(keys // units), pa.array(keys % units), pa.array(times)],
-                                                  ["a", "b", "n"])
+                a, b = np.divmod(np.concatenate(held), units)
+                return rows(*np.unique(np.concatenate([a * 2 * units + units + b, b * 2 * units + a]), return_counts=True))
 
             for _, lists in _texts(batches, 0):
-                ids = shared.value._units([w for words in lists for w in [END, *words]])
+                ids, _ = shared.value._units([w for words in lists for w in [END, *words]])
                 opens = np.cumsum([0, *(len(w) + 1 for w in lists)])[1:-1]
-                pairs = np.delete(ids[:-1] * units + ids[1:], opens - 1)
-                new, n = np.unique(pairs, return_counts=True)
-                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                times = np.bincount(where, np.concatenate([times, n])).astype(np.int64)
-                if len(keys) > 4 * COUNTED:
+                held.append(np.delete(ids[:-1] * units + ids[1:], opens - 1))
+                if sum(map(len, held)) > PAIRED:
                     yield out()
-                    keys, times = keys[:0], times[:0]
-            yield out()
+                    held.clear()
+            if held:
+                yield out()
 
-        pairs = stored(texts.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "bigrams")
-        both = pairs.select(F.col("a").alias("unit"), F.lit(1).alias("behind"), F.col("b").alias("other"), "n").unionByName(
-            pairs.select(F.col("b").alias("unit"), F.lit(0).alias("behind"), F.col("a").alias("other"), "n"))
-        # A unit has at most as many neighbours as there are units, so these lists are bounded.
-        return stored(both.groupBy("unit").agg(F.collect_list(F.struct("behind", "other", "n")).alias("near")), "neighbours")
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The last unit of a batch may go on in the next.
+            keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for batch in filter(len, batches):
+                near = batch.column(1).to_pylist()
+                owner = np.repeat(batch.column(0).to_numpy(), [len(x) // 4 for x in near])
+                keys = np.concatenate([keys, owner * 2 * units + np.frombuffer(b"".join(near), "<i4")])
+                n = np.concatenate([n, np.frombuffer(b"".join(batch.column(2).to_pylist()), "<i8")])
+                # Runs in order are merged fast by a stable sort.
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+                first = np.flatnonzero(np.diff(keys, prepend=-1))
+                keys, n = keys[first], np.add.reduceat(n[order], first)
+                ready = np.searchsorted(keys, keys[-1] // (2 * units) * 2 * units)
+                if ready:
+                    yield rows(keys[:ready], n[:ready])
+                keys, n = keys[ready:], n[ready:]
+            if len(keys):
+                yield rows(keys, n)
+
+        kinds = "unit long, near binary, n binary"
+        return stored(texts.mapInArrow(count, kinds).repartition("unit").sortWithinPartitions("unit").mapInArrow(merge, kinds),
+                      "neighbours")
 
     def _cluster(self, neighbours: DataFrame) -> None:
-        classes, spark = self.sizes.classes + SHAPES + 1, neighbours.sparkSession
-        of = np.concatenate([np.arange(self.placed) % self.sizes.classes,
-                             self.sizes.classes + np.arange(SHAPES + 1)]).astype(np.int64)
+        """Move the frequent words."""
+        classes, placed, units = self.n_classes, self.placed, len(self.classes)
+        clusters, of = self.sizes.classes, self.classes
 
-        def tables(lists: pa.Array, of: np.ndarray) -> np.ndarray:
+        def tables(batch: pa.RecordBatch, of: np.ndarray) -> np.ndarray:
             """Per unit of a batch how often each class stands before it and behind it."""
-            near, owner = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            behind, other, n = (near.field(f).to_numpy() for f in ("behind", "other", "n"))
-            flat = np.bincount((owner * 2 + behind) * classes + of[other], n, len(lists) * 2 * classes)
+            near = batch.column(1).to_pylist()
+            sizes = np.array([len(x) // 4 for x in near], np.int64)
+            behind, other = np.divmod(np.frombuffer(b"".join(near), "<i4"), units)
+            n = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<i8")
+            flat = np.bincount((np.repeat(np.arange(len(sizes)), sizes) * 2 + behind) * classes + of[other], n,
+                               len(sizes) * 2 * classes)
             return flat.reshape(-1, 2, classes)
 
         def transitions(of: np.ndarray) -> np.ndarray:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total = np.zeros((classes, classes))
                 for batch in batches:
-                    np.add.at(total, of[batch.column(0).to_numpy()], tables(batch.column(1), of)[:, 1])
+                    np.add.at(total, of[batch.column(0).to_numpy()], tables(batch, of)[:, 1])
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["at", "n"])
 
-            out = np.zeros(classes * classes)
-            for row in neighbours.mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
-                out[row["at"]] = row["n"]
-            return out.reshape(classes, classes)
+            return _sum_cells(neighbours.mapInArrow(run, "at long, n double"), classes)
 
         between = transitions(of)
-        for turn in range(self.sizes.rounds if self.placed else 0):
-            behind, size = np.log(between + ADDED), np.log(between.sum(0) + ADDED * classes)
-
-            def move(batches: Iterator[pa.RecordBatch], of=of, behind=behind, size=size, turn=turn) -> Iterator[pa.RecordBatch]:
+        for turn in range(self.sizes.rounds if placed else 0):
+            def move(batches: Iterator[pa.RecordBatch], of=of, between=between, turn=turn) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    units, near = batch.column(0).to_numpy(), tables(batch.column(1), of)
-                    gain = near[:, 0] @ behind + near[:, 1] @ behind.T - (near[:, 0].sum(1) + near[:, 1].sum(1))[:, None] * size
-                    best = gain[:, :clusters].argmax(1)
-                    moves = (units < placed) & ((units // clusters + turn) % 2 == 0)
-                    yield pa.RecordBatch.from_arrays([pa.array(units[moves]), pa.array(best[moves])], ["unit", "to"])
+                    names = batch.column(0).to_numpy()
+                    batch = batch.filter(pa.array((names < placed) & ((names // clusters + turn) % 2 == 0)))
+                    best = best_classes(tables(batch, of), between, clusters)
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best)], ["unit", "to"])
 
-            clusters, placed = self.sizes.classes, self.placed
             moved = neighbours.mapInArrow(move, "unit long, to long").collect()
             new = of.copy()
             new[[r["unit"] for r in moved]] = [r["to"] for r in moved]
             changed, of = (new != of).sum(), new
             between = transitions(of)
-            if changed * 200 < self.placed:
+            if changed * 200 < placed:
                 break
         self.classes, self.between = of, between
 
-    def _shape_sizes(self) -> None:
-        """Probabilities of the transitions and, up to a word's own count, of words within their classes."""
-        classes = len(self.between)
-        # Tokens and distinct words of every shape class, over the whole vocabulary.
-        tool = self.words.sparkSession.sparkContext.broadcast(self._tool())
+    def _place_rest(self, texts: DataFrame) -> None:
+        """Give every other word its best class, as the table ``rest``, and count transitions anew."""
+        classes, clusters, first_shape = self.n_classes, self.sizes.classes, self.placed + 1
+        tool = texts.sparkSession.sparkContext.broadcast(self._tool())
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = np.zeros((2, classes))
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, lists in _texts(batches, 0):
+                flat = [END, *(w for words in lists for w in words)]
+                units, rare = tool.value._units(flat)
+                follows = [flat[i + 1] if units[i + 1] >= first_shape else None for i in rare.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([flat[i] for i in rare.tolist()], pa.binary()), pa.array(units[rare - 1].astype(np.int32)),
+                     pa.array(units[rare + 1].astype(np.int32)), pa.array(follows, pa.binary())],
+                    ["word", "before", "behind", "next"])
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, total = tool.value, np.zeros((classes, classes))
             for batch in batches:
-                of = tool.value.classes[tool.value._units(batch.column(0).to_pylist())]
-                found += [np.bincount(of, batch.column(1).to_numpy(), classes), np.bincount(of, minlength=classes)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), *map(pa.array, found)], ["class", "n", "words"])
-
-        n, words = np.zeros(classes), np.zeros(classes)
-        for r in self.words.mapInArrow(run, "class long, n double, words double").groupBy("class").sum("n", "words").collect():
-            n[r[0]], words[r[0]] = r[1], r[2]
-        follow = self.between + PRIOR * (n + 1) / (n + 1).sum()
+                lists = batch.column(1)
+                sizes, both = np.diff(lists.offsets.to_numpy()), lists.flatten()
+                at = np.repeat(np.arange(len(lists)), sizes) * 2 * classes
+                before, behind = (model.classes[both.field(i).to_numpy()] for i in (0, 1))
+                near = np.bincount(np.concatenate([at + before, at + classes + behind]), minlength=len(lists) * 2 * classes)
+                near = near.reshape(-1, 2, classes)
+                best = best_classes(near, model.between, clusters)
+                # Pairs of two words of this kind are counted when both have their classes.
+                near[:, :, clusters + 1:] = 0
+                np.add.at(total.T, best, near[:, 0])
+                np.add.at(total, best, near[:, 1])
+                shapes = [shape(w) for w in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(best),
+                                                  pa.array(shapes, pa.int64()), pa.nulls(len(lists), pa.int64())], names)
+            at = np.flatnonzero(total)
+            none = pa.nulls(len(at), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.binary()), pa.array(total.ravel()[at].astype(np.int64)),
+                                              none, none, pa.array(at)], names)
+
+        names = ["word", "n", "class", "shape", "at"]
+        found = stored(texts.mapInArrow(find, "word binary, before int, behind int, next binary"), "other_words")
+        # These lists are as long as the word is frequent, and the most frequent words are not among them.
+        near = found.groupBy("word").agg(F.collect_list(F.struct("before", "behind")).alias("near"))
+        placed = stored(near.mapInArrow(place, "word binary, n long, class long, shape long, at long"), "word_classes")
+        self.rest = placed.where("word is not null").drop("at")
+        of = self.rest.select("word", "class")
+        pairs = (found.where("next is not null").select("word", "next").join(of, "word")
+                 .join(of.select(F.col("word").alias("next"), F.col("class").alias("to")), "next")
+                 .select((F.col("class") * classes + F.col("to")).alias("at"), F.lit(1).cast("long").alias("n")))
+        self.between[clusters + 1:] = self.between[:, clusters + 1:] = 0
+        self.between += _sum_cells(placed.where("word is null").select("at", "n").unionByName(pairs), classes)
+
+    def _probabilities(self, words: DataFrame) -> None:
+        """Probabilities of the transitions and, up to a word's own count, of words within their classes."""
+        of = self.classes[:self.placed + 1]
+        n, distinct = np.bincount(of, self.counts, self.n_classes), np.bincount(of, minlength=self.n_classes).astype(float)
+        for r in self.rest.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+            n[r[0]] += r[1]
+            distinct[r[0]] += r[2]
+        # Unseen words are expected to have the shapes of words seen once.
+        expected = n.copy()
+        for word, i in self.shared.items():
+            if word and self.counts[i] == 1:
+                expected[self.sizes.classes + 1 + shape(word)] += 1
+        for r in self.rest.where("n = 1").groupBy("shape").count().collect():
+            expected[self.sizes.classes + 1 + r[0]] += r[1]
+        follow = self.between + PRIOR * (expected + 1) / (expected + 1).sum()
         self.log_follow = np.log10(follow / follow.sum(1, keepdims=True))
-        shaped = np.arange(classes) >= self.sizes.classes
-        self.log_size = np.log10(np.where(shaped, n + ADDED * (words + 1), n + ADDED * words + (words == 0)))
+        self.log_size = np.log10(n + ADDED * np.maximum(distinct, 1))
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per document: n_tokens, n_known (seen in training), base_score (by word counts alone) and score, in log10."""
-        spark = docs.sparkSession
-        tool = spark.sparkContext.broadcast(self._tool())
+        tool = docs.sparkSession.sparkContext.broadcast(self._tool())
         log_total = float(np.log10(self.total + ADDED * (self.distinct + 1)))
         kind = docs.schema[key].dataType.simpleString()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, row = tool.value, TaskContext.get().partitionId() << 40
-            log_counts = np.log10(np.append(model.counts, model.ends) + ADDED)
+            log_counts = np.log10(model.counts + ADDED)
+            end = model.classes[model.placed]
             for rows, lists in _texts(batches, 1):
                 flat = [w for words in lists for w in words]
                 sizes = np.array([*map(len, lists)])
                 begins = np.cumsum(sizes) - sizes
-                units = model._units(flat)
-                at = np.fromiter((model.shared.get(w, -1) for w in flat), np.int64, len(flat))
-                ends = begins + sizes - 1
-                at[ends] = len(model.counts)
-                known = at >= 0
-                known[ends] = model.ends > 0
+                units, rare = model._units(flat)
                 of = model.classes[units]
-                before = np.concatenate([[0], of[:-1]])
-                before[begins] = model.classes[model.end_unit]
-                own = np.where(at >= 0, log_counts[at], 0)
+                # Classes that only the table of other words tells are -1 here.
+                of[rare] = -1
+                common = of >= 0
+                before, behind = np.concatenate([[end], of[:-1]]), np.append(of[1:], end)
+                before[begins] = end
+                own = np.where(common, log_counts[np.where(common, units, 0)], 0)
+                inside = np.where(common, own - model.log_size[of], 0)
+                inside += np.where(common & (before >= 0), model.log_follow[before, of], 0)
+                known = common & (model.counts[-1] > 0)
                 names = row + np.arange(len(lists))
                 row += len(lists)
+                none = pa.nulls(len(lists), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names), rows.column(0), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), begins)),
-                     pa.array(np.add.reduceat(own - log_total, begins)),
-                     pa.array(np.add.reduceat(own + model.log_follow[before, of] - model.log_size[of], begins)),
-                     pa.nulls(len(lists), pa.binary())], columns)
-                rare = np.flatnonzero(at < 0)
+                     pa.array(np.add.reduceat(own - log_total, begins)), pa.array(np.add.reduceat(inside, begins)),
+                     none, none], columns)
                 if len(rare):
-                    seen = Counter(zip(names[np.repeat(np.arange(len(lists)), sizes)[rare]].tolist(),
-                                       [flat[i] for i in rare.tolist()], strict=True))
-                    owners, words = zip(*seen, strict=True)
-                    none = pa.nulls(len(seen), pa.float64())
+                    # One row for each word of a text, with the places where it stands and the classes around them.
+                    places: dict[tuple[int, bytes], list[int]] = {}
+                    for owner, i in zip(np.repeat(names, sizes)[rare].tolist(), rare.tolist(), strict=True):
+                        places.setdefault((owner, flat[i]), []).append(i)
+                    around = np.stack([np.arange(len(flat)), before, behind], 1).astype("<i4")
+                    owners, words = zip(*places, strict=True)
+                    none = pa.nulls(len(places), pa.float64())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(owners), pa.nulls(len(seen), rows.column(0).type), pa.array(seen.values(), pa.int64()),
-                         pa.nulls(len(seen), pa.int64()), none, none, pa.array(words, pa.binary())], columns)
+                        [pa.array(owners), pa.nulls(len(places), rows.column(0).type), pa.array([*map(len, places.values())]),
+                         pa.nulls(len(places), pa.int64()), none, none, pa.array(words, pa.binary()),
+                         pa.array([around[at].tobytes() for at in places.values()], pa.binary())], columns)
 
-        columns = ["row", "key", "n", "known", "base", "score", "word"]
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = tool.value
+            for batch in batches:
+                known, base, score = [], [], []
+                for words in batch.column(1).to_pylist():
+                    times = np.array([len(w["places"]) // 12 for w in words])
+                    counts = np.array([w["n"] or 0 for w in words])
+                    of = np.array([model.sizes.classes + 1 + shape(w["word"]) if w["class"] is None else w["class"] for w in words])
+                    at, before, behind = np.frombuffer(b"".join(w["places"] for w in words), "<i4").reshape(-1, 3).T
+                    order = np.argsort(at)
+                    before, behind, here = before[order], behind[order], np.repeat(of, times)[order]
+                    # A neighbour without a class is the word before in this order.
+                    before = np.where(before < 0, np.roll(here, 1), before)
+                    own = (times * np.log10(counts + ADDED)).sum()
+                    known.append(times[counts > 0].sum())
+                    base.append(own)
+                    score.append(own - (times * model.log_size[of]).sum() + model.log_follow[before, here].sum()
+                                 + model.log_follow[here, behind][behind >= 0].sum())
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
+                                                  pa.array(score, pa.float64())], ["row", "more_known", "more_base", "more_score"])
+
+        columns = ["row", "key", "n", "known", "base", "score", "word", "places"]
         parts = stored(docs.select(key, text).mapInArrow(
-            run, f"row long, key {kind}, n long, known long, base double, score double, word binary"), "scored_texts")
-        # Words that are not broadcast add the logarithm of their own count to both scores.
-        rare = (parts.where("word is not null").select("row", "word", F.col("n").alias("times"))
-                .join(self.words, "word", "left").groupBy("row").agg(
-                    F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"),
-                    F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("also_known")))
-        more = F.coalesce("more", F.lit(0.0))
+            run, f"row long, key {kind}, n long, known long, base double, score double, word binary, places binary"), "scored_texts")
+        rare = (parts.where("word is not null").select("row", "word", "places").join(self.rest, "word", "left")
+                .groupBy("row").agg(F.collect_list(F.struct("word", "places", "n", "class")).alias("words"))
+                .mapInArrow(add, "row long, more_known long, more_base double, more_score double"))
+
+        def more(name: str) -> Column:
+            return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+
         return parts.where("word is null").join(rare, "row", "left").select(
-            F.col("key").alias(key), F.col("n").alias("n_tokens"),
-            (F.col("known") + F.coalesce("also_known", F.lit(0))).alias("n_known"),
-            F.lit(self.total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-            (F.col("score") + more).alias("score"))
+            F.col("key").alias(key), F.col("n").alias("n_tokens"), more("known").alias("n_known"),
+            F.lit(self.total).cast("long").alias("train_tokens"), more("base").alias("base_score"), more("score").alias("score"))

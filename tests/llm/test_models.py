@@ -21,8 +21,8 @@ def test_language_model(spark):
     nouns, verbs = words(rng, 60), [w + "s" for w in words(rng, 60)]
     texts = [" ".join(x for _ in range(40) for x in (rng.choice(nouns), rng.choice(verbs))) for _ in range(80)] + odd_texts()
     docs = documents(spark, texts)
-    # Small sizes, so that words of every kind occur: clustered, broadcast and joined.
-    model = ClassModel(docs.where("doc_id % 5 > 0").select("text"), Sizes(clustered=60, classes=4, rounds=6, shared=80))
+    # Small sizes, so that words of every kind occur: broadcast and joined.
+    model = ClassModel(docs.where("doc_id % 5 > 0").select("text"), Sizes(classes=4, rounds=6, shared=80))
     counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in tokens(t))
     total, distinct = sum(counts.values()), len(counts)
     rows = {r.doc_id: r for r in model.score(docs).collect()}
@@ -37,6 +37,19 @@ def test_language_model(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_every_training_word_gets_the_class_of_its_neighbours(spark):
+    rng = random.Random(8)
+    nouns, verbs = ([f"{kind}{i}x" for i in range(60)] for kind in "nv")
+    texts = [" ".join(x for _ in range(40) for x in (nouns[int(60 * rng.random() ** 2)], verbs[int(60 * rng.random() ** 2)]))
+             for _ in range(60)]
+    model = ClassModel(documents(spark, texts).select("text"), Sizes(classes=4, rounds=6, shared=30))
+    of = {w: int(model.classes[i]) for w, i in model.shared.items() if w} | {bytes(r["word"]): r["class"] for r in model.rest.collect()}
+    assert of.keys() == {w for t in texts for w in tokens(t) if w} and len(of) > 100 and max(of.values()) < 4
+    # Nouns and verbs alternate and look alike, so only their neighbours tell them apart.
+    assert not {c for w, c in of.items() if w[:1] == b"n"} & {c for w, c in of.items() if w[:1] == b"v"}
+    assert model.between.sum() == sum(len(tokens(t)) for t in texts)
+
+
 def test_language_model_without_training_texts(spark):
     docs = documents(spark, ["some words", None])
     scored = ClassModel(docs.where("false").select("text")).score(docs).collect()
