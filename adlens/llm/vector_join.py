@@ -11,9 +11,9 @@ apart, and compares what remains in double precision.
 Equal vectors are collapsed first, and joins return a row per vector, never
 pairs, so large groups of copies stay cheap.
 
-Defined cases: only vectors with equal, non-null labels are compared. Vectors that
-are null, zero, of another length than most, or that hold null or non-finite
-components link with nothing and are classes of their own.
+Defined cases: only vectors of one length with equal, non-null labels are compared;
+each length has a join of its own. Vectors that are null, zero, or that hold null or
+non-finite components link with nothing and are classes of their own.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -86,13 +87,19 @@ def join_blocks(a: np.ndarray, b: np.ndarray, near_a: np.ndarray, near_b: np.nda
 def vector_join(vectors: DataFrame, least_cos: float = 0.98, key: str = "vec_id", vector: str = "embedding",
                 label: str = "label") -> DataFrame:
     """Per vector: its key, n_links, class_id (least key reachable by links) and kept (whether it is that one)."""
-    spark = vectors.sparkSession
-    limit_batches(spark)
+    limit_batches(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
-    good = rows.where(usable("vector") & F.col("label").isNotNull())
-    sizes = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 1
-    good = good.where(F.size("vector") == size)
+    fit = usable("vector") & F.col("label").isNotNull()
+    good = rows.where(fit)
+    sizes = sorted(r["size"] for r in good.select(F.size("vector").alias("size")).distinct().collect())
+    alone = rows.where(~fit).select(
+        "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("class_id"), F.lit(True).alias("kept"))
+    found = [join_length(good.where(F.size("vector") == size), size, least_cos) for size in sizes]
+    return reduce(DataFrame.unionByName, found, alone).withColumnRenamed("id", key)
+
+
+def join_length(good: DataFrame, size: int, least_cos: float) -> DataFrame:
+    """The join of usable vectors (id, label, vector) of ``size`` components: id, n_links, class_id and kept."""
     reach = math.sqrt(2 - 2 * least_cos) + 1e-9
     axes = principal_directions(good.select("vector"), size, DIRECTIONS)
 
@@ -139,7 +146,10 @@ def vector_join(vectors: DataFrame, least_cos: float = 0.98, key: str = "vec_id"
     blocks = stored(ordered.select("id", "copies", "label", "vector").mapInArrow(
         cut, "block long, label string, low array<double>, high array<double>, ids binary, copies binary, vectors binary"),
         "vector_blocks")
-    strip = lambda c: F.floor(F.get(c, 0) / reach)
+
+    def strip(side: str) -> Column:
+        return F.floor(F.get(side, 0) / reach)
+
     one = blocks.select("label", "block", "low", "high", F.explode(F.sequence(strip("low"), strip("high"))).alias("strip"))
     two = blocks.select("label", F.col("block").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"),
                         F.explode(F.sequence(strip("low") - 1, strip("high") + 1)).alias("strip"))
@@ -171,7 +181,4 @@ def vector_join(vectors: DataFrame, least_cos: float = 0.98, key: str = "vec_id"
 
     links = stored(both.select("block", "other", "ids", "copies", "vectors", "ids2", "copies2", "vectors2").mapInArrow(
         compare, "id long, links long, least long"), "vector_links")
-    found = classify(items, distinct, links)
-    alone = rows.where(~(usable("vector") & F.col("label").isNotNull() & (F.size("vector") == size))).select(
-        "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("class_id"), F.lit(True).alias("kept"))
-    return found.unionByName(alone).withColumnRenamed("id", key)
+    return classify(items, distinct, links)

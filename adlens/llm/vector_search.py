@@ -12,14 +12,16 @@ order of their id, and the scores reported are inner products of the integers.
 Every query meets every block; each meeting yields k rows at most, of which the
 best k per query remain.
 
-Defined cases: vectors that are null, of another length than most, or that hold
-null or non-finite components take no part, as queries or as results; a vector is
-never a result of its own query; with fewer than k others all are returned.
+Defined cases: vectors that are null or empty, or that hold null or non-finite
+components take no part, as queries or as results; a query is answered from the
+vectors of its own length; a vector is never a result of its own query; with fewer
+than k others all are returned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -140,14 +142,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
 
     Components x count as floor(scale * x); ties go to the smaller id.
     """
-    spark = vectors.sparkSession
-    limit_batches(spark)
+    limit_batches(vectors.sparkSession)
     rows = vectors.where(finite(vector)).select(F.col(key).alias("id"), F.col(vector).alias("vector"),
                                                 F.coalesce(is_query, F.lit(False)).alias("asks"))
-    common = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")) \
-                 .orderBy(F.desc("n"), "size").first()
-    size, n, asking = tuple(common) if common else (1, 0, 0)
-    rows = rows.where(F.size("vector") == size)
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")) \
+                  .where("asking > 0").orderBy("size").collect()
+    return reduce(DataFrame.unionByName, [search_length(rows.where(F.size("vector") == size), size, n, asking, k, scale)
+                                          for size, n, asking in lengths or [(1, 0, 0)]])
+
+
+def search_length(rows: DataFrame, size: int, n: int, asking: int, k: int, scale: float) -> DataFrame:
+    """The search among ``n`` vectors (id, vector, asks) of ``size`` components, ``asking`` of them queries."""
+    spark = rows.sparkSession
 
     def gather(limit: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

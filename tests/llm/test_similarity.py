@@ -96,6 +96,15 @@ def test_search_equals_sorting_all_scores(spark):
     assert not found
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 2.0, float(i % 3)], 1) for i in range(9)] + [(10 + i, [1.0, float(i % 2)], 1) for i in range(4)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = {r.vec_id: (r.n_links, r.class_id) for r in vector_join(table).collect()}
+    assert found == {i: (2, i % 3) for i in range(9)} | {10 + i: (1, 10 + i % 2) for i in range(4)}
+    best = top_k(table, F.col("vec_id").isin(0, 11), k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in best] == [(0, 1), (0, 2), (11, 13), (11, 10)]
+
+
 def test_empty_tables(spark):
     assert ngram_join(documents(spark, [])).count() == 0
     none = spark.createDataFrame([], VECTORS)
