@@ -13,7 +13,8 @@ pairs, so large groups of copies stay cheap.
 
 Defined cases: only vectors of one length with equal, non-null labels are compared;
 each length has a join of its own. Vectors that are null, zero, or that hold null or
-non-finite components link with nothing and are classes of their own.
+non-finite components link with nothing and are classes of their own. So are vectors
+without a key, whose class is null.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def vector_join(vectors: DataFrame, least_cos: float = 0.98, key: str = "vec_id"
     """Per vector: its key, n_links, class_id (least key reachable by links) and kept (whether it is that one)."""
     limit_batches(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
-    fit = usable("vector") & F.col("label").isNotNull()
+    fit = usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull()
     good = rows.where(fit)
     sizes = sorted(r["size"] for r in good.select(F.size("vector").alias("size")).distinct().collect())
     alone = rows.where(~fit).select(

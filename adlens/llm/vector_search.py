@@ -12,9 +12,9 @@ order of their id, and the scores reported are inner products of the integers.
 Every query meets every block; each meeting yields k rows at most, of which the
 best k per query remain.
 
-Defined cases: vectors that are null or empty, or that hold null or non-finite
-components take no part, as queries or as results; a query is answered from the
-vectors of its own length; a vector is never a result of its own query; with fewer
+Defined cases: vectors that are null or empty, that hold null or non-finite components
+or that have no key take no part, as queries or as results; a query is answered from
+the vectors of its own length; a vector is never a result of its own query; with fewer
 than k others all are returned.
 """
 
@@ -143,7 +143,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
     Components x count as floor(scale * x); ties go to the smaller id.
     """
     limit_batches(vectors.sparkSession)
-    rows = vectors.where(finite(vector)).select(F.col(key).alias("id"), F.col(vector).alias("vector"),
+    rows = vectors.where(finite(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).alias("vector"),
                                                 F.coalesce(is_query, F.lit(False)).alias("asks"))
     lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")) \
                   .where("asking > 0").orderBy("size").collect()

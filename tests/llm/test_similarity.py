@@ -105,6 +105,13 @@ def test_vectors_of_every_length_are_compared(spark):
     assert [(r.query_id, r.vec_id) for r in best] == [(0, 1), (0, 2), (11, 13), (11, 10)]
 
 
+def test_vectors_without_a_key_are_set_apart(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0], 1), (None, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (None, None, 1)], VECTORS)
+    found = [tuple(r) for r in vector_join(table).orderBy("vec_id").collect()]
+    assert found == [(None, 0, None, True), (None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False)]
+    assert [(r.query_id, r.vec_id) for r in top_k(table, F.lit(True)).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
+
+
 def test_empty_tables(spark):
     assert ngram_join(documents(spark, [])).count() == 0
     none = spark.createDataFrame([], VECTORS)
