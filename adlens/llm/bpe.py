@@ -90,7 +90,7 @@ class ByteBpe:
     def __init__(self, spec: bytes):
         model = json.loads(spec)
         symbols = byte_symbols()
-        to_bytes = lambda text: bytes(symbols[c] for c in text)
+        to_bytes = lambda text: bytes(symbols[c] for c in text)
         vocab = model["model"]["vocab"]
         self.specials = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.ids = {to_bytes(t): i for t, i in vocab.items() if t not in self.specials}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (bpe, class_lm, ngram_join, packing, prefix_counts, quality, token_files, toxicity, vector_join,
-                        vector_search)
+from adlens.llm import (bpe, class_lm, infilling, languages, ngram_join, packing, prefix_counts, quality, token_files,
+                        toxicity, vector_join, vector_search)
 from adlens.session import table_path, work_path
 
 TOKEN_LIMIT = 1024
@@ -36,6 +36,13 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text restored from that."""
+    made = infilling.restore(infilling.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text")).drop("text"))
+    return made.select("doc_id", "infilling.n", "infilling.form", "infilling.prefix_chars", "infilling.middle_chars",
+                       F.sha2("infilling.output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in sequences of at most 1,024 tokens."""
     return packing.pack(documents(spark, tables_dir), bpe.SharedBpe(spark), width=TOKEN_LIMIT)
@@ -95,3 +102,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(documents(spark, tables_dir).select("doc_id", "text"), training_labels(spark, tables_dir, "toxic"))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document and all that it mixes, learned from about three quarters of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.LanguageModel(docs.where(~unseen))
+    return model.identify(docs.select("doc_id", "text")).select(
+        "doc_id", unseen.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        F.col("language.share").alias("score"), "language.mixture")
