@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (bpe, class_lm, infilling, languages, ngram_join, packing, prefix_counts, quality, token_files,
-                        toxicity, vector_join, vector_search)
+from adlens.llm import (alignment, bpe, class_lm, infilling, languages, ngram_join, packing, prefix_counts, quality,
+                        token_files, toxicity, vector_join, vector_search)
+from adlens.llm.classes import stored
 from adlens.session import table_path, work_path
 
 TOKEN_LIMIT = 1024
@@ -43,6 +44,16 @@ def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.sha2("infilling.output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document, and how typical that is."""
+    both = alignment.SharedTokenizers(spark)
+    aligned = alignment.align(documents(spark, tables_dir).select("doc_id", "text"), both).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.link_support(stored(aligned.withColumn("groups", digest), "alignment"), both)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in sequences of at most 1,024 tokens."""
     return packing.pack(documents(spark, tables_dir), bpe.SharedBpe(spark), width=TOKEN_LIMIT)
