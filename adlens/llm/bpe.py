@@ -47,6 +47,8 @@ MAX_WORDS = 400_000
 #: Longer words are encoded but not remembered.
 MAX_WORD_CHARS = 64
 _UNSEEN = np.iinfo(np.int64).max
+#: How byte-level vocabularies of this family split a text into words.
+SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -84,6 +86,12 @@ def character_classes() -> np.ndarray:
     return out
 
 
+def settled_characters() -> np.ndarray:
+    """Code points whose category has not changed since an early version of Unicode, so that all libraries agree on it."""
+    early = unicodedata.ucd_3_2_0
+    return np.fromiter((early.category(c) == unicodedata.category(c) != "Cn" for c in map(chr, range(0x110000))), bool, 0x110000)
+
+
 class ByteBpe:
     """Encoder and decoder for one byte-level BPE vocabulary."""
 
@@ -120,6 +128,7 @@ class ByteBpe:
         self.classes = character_classes()
         self._special = regex.compile("|".join(map(regex.escape, self.specials))) if self.specials else None
         self._words: dict[str, bytes] = {}
+        self._compiled: tiktoken.Encoding | None = None
 
     # -- words ---------------------------------------------------------------
 
@@ -244,6 +253,27 @@ class ByteBpe:
         at = first.tolist()
         return [b"".join(found[a:b]) for a, b in zip(at, at[1:], strict=False)]
 
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        """The same ids as ``encode``, by a compiled encoder where its split rule is sure to agree.
+
+        That is so for texts of long-known characters; all others, and runs of white space
+        too long for it, take the way of ``encode``.
+        """
+        if self._compiled is None:
+            self._compiled = tiktoken.Encoding("texts", pat_str=SPLIT_RULE, mergeable_ranks=self.ids, special_tokens=self.specials)
+            self._settled = settled_characters()
+        out: list[bytes | None] = []
+        for text in texts:
+            try:
+                known = text.isascii() or self._settled[np.frombuffer(text.encode("utf-32-le"), np.uint32)].all()
+                out.append(self._compiled.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if known else None)
+            except ValueError:
+                out.append(None)
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self.encode([texts[i] for i in rest]) if rest else [], strict=True):
+            out[i] = ids
+        return out
+
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are not UTF-8 become replacement characters."""
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")

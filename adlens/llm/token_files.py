@@ -114,7 +114,7 @@ def write_sequences(docs: DataFrame, bpe: SharedBpe, folder: str, width: int = 2
                 id_type = pa.uint16() if len(one.pieces) <= 1 << 16 else pa.uint32()
                 writer = writer or SequenceWriter(file, width, key_type, id_type)
                 keys, texts = (batch.column(i)[rows].to_pylist() for i in (0, 1))
-                for doc, ids in zip(keys, one.encode([t or "" for t in texts]), strict=True):
+                for doc, ids in zip(keys, one.encode_whole([t or "" for t in texts]), strict=True):
                     ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
                     writer.add(doc, ids)
                     documents, tokens = documents + 1, tokens + len(ids)
