@@ -8,8 +8,9 @@ which has one count per possible length however many documents there are:
    that fits a sequence should be used so that all pieces are covered. Each
    round of multiplicative weights prices the lengths by how badly they are
    covered, and a knapsack dynamic programme finds the combination worth most.
-2. The fractional solution is rounded down; what is left is filled sequence by
-   sequence, the longest piece first and then the fullest filling.
+2. A share of the fractional solution is rounded down, and what is left goes, the
+   longest piece first, where it fits best. The share that takes the fewest
+   sequences is kept.
 
 Every piece then finds its place from its length and its rank among the pieces
 of that length. Ranks are counted within each task and shifted by the counts of
@@ -35,6 +36,8 @@ from adlens.session import work_path
 
 #: How far one round may raise the coverage of a length. Smaller is closer to the optimum and slower.
 STEP = 0.5
+#: Shares of the fractional solution that are tried.
+SHARES = (1.0, 0.5, 0.25, 0.125, 0.0625)
 
 
 def fullest(value: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,39 +84,50 @@ def fractional_cover(counts: np.ndarray, width: int) -> list[tuple[dict[int, int
     return [(dict(key), times / max(covered[n] for n, _ in key)) for key, times in uses.items()]
 
 
+def best_fit(counts: np.ndarray, width: int) -> list[tuple[dict[int, int], int]]:
+    """Combinations that hold all pieces: the longest first, each into the sequence with the least room that takes it."""
+    rooms: list[list[tuple[dict[int, int], int]]] = [[] for _ in range(width + 1)]  # sequences filled alike are one entry
+    used = np.zeros(width + 1, bool)
+    for n in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[n])
+        while left:
+            fitting = int(used[n:].argmax()) + n
+            if used[fitting]:
+                chosen, times = rooms[fitting].pop()
+                used[fitting] = bool(rooms[fitting])
+            else:
+                fitting, chosen, times = width, {}, left
+            each = min(fitting // n, left)
+            filled = min(times, left // each)
+            if chosen and filled < times:
+                rooms[fitting].append((chosen, times - filled))
+                used[fitting] = True
+            rooms[fitting - each * n].append((chosen | {n: each}, filled))
+            used[fitting - each * n] = True
+            left -= each * filled
+    return [entry for entries in rooms for entry in entries]
+
+
 def pack_lengths(counts: np.ndarray, width: int) -> list[tuple[dict[int, int], int]]:
     """Combinations of lengths and how many sequences use each; together they hold exactly ``counts`` pieces.
 
     ``counts[n]`` is the number of pieces of length n, for n up to ``width``.
     """
-    left = counts.astype(np.int64).copy()
-    plan = [({width: 1}, int(left[width]))] if left[width] else []
-    left[width] = 0
-    for chosen, times in sorted(fractional_cover(left, width), key=lambda x: -x[1]):
-        if times := min(int(times + 1e-9), *(int(left[n]) // k for n, k in chosen.items())):
-            plan.append((chosen, times))
-            for n, k in chosen.items():
-                left[n] -= times * k
-    lengths = np.arange(width + 1)
-    while len(open_ := np.flatnonzero(left)):
-        chosen, room = {int(open_[-1]): 1}, width - int(open_[-1])
-        while room:
-            free = left.copy()
-            for n, k in chosen.items():
-                free[n] -= k
-            # Fullest first; of equally full fillings the one with longer pieces, which are harder to place later.
-            value = np.where(free > 0, lengths + 1e-7 * lengths ** 2.0, 0)
-            more = {n: min(k, int(free[n])) for n, k in combination(fullest(value, room)[1], room).items()}
-            if not more:
-                break
-            for n, k in more.items():
-                chosen[n] = chosen.get(n, 0) + k
-                room -= n * k
-        times = min(int(left[n]) // k for n, k in chosen.items())
-        plan.append((chosen, times))
-        for n, k in chosen.items():
-            left[n] -= times * k
-    return plan
+    need = counts.astype(np.int64)
+    whole = [({width: 1}, int(need[width]))] if need[width] else []
+    need[width] = 0
+    cover = sorted(fractional_cover(need, width), key=lambda x: -x[1])
+    plans = []
+    # Rounding down whole uses leaves many long pieces with few short ones to fill up with; a smaller share leaves more.
+    for share in SHARES:
+        left, plan = need.copy(), []
+        for chosen, times in cover:
+            if times := min(int(share * times + 1e-9), *(int(left[n]) // k for n, k in chosen.items())):
+                plan.append((chosen, times))
+                for n, k in chosen.items():
+                    left[n] -= times * k
+        plans.append(plan + best_fit(left, width))
+    return whole + min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:
@@ -139,7 +153,7 @@ def cut(docs: DataFrame, bpe: SharedBpe, width: int, end_id: int, key: str, text
             for part in chunks(batch.column(1)):
                 keys, texts = (batch.column(i)[part].to_pylist() for i in (0, 1))
                 rows = []
-                for doc, ids in zip(keys, bpe.get().encode([t or "" for t in texts]), strict=True):
+                for doc, ids in zip(keys, bpe.get().encode_whole([t or "" for t in texts]), strict=True):
                     ids += end
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:

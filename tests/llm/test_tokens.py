@@ -38,6 +38,7 @@ def test_encoding_and_every_prefix_equal_the_library(library, encoder, texts):
     counts = prefix_counts.PrefixCounter(encoder).count(texts)
     for text, found, prefixes in zip(texts, encoder.encode(texts), counts, strict=True):
         assert np.frombuffer(found, "<u4").tolist() == ids(library, text)
+        assert encoder.encode_whole([text]) == [found]
         assert prefixes.tolist() == [len(ids(library, text[:i + 1])) for i in range(len(text))]
 
 
@@ -78,9 +79,37 @@ def test_packing_places_every_token_once(spark, library):
     assert len(found) <= 1.03 * total / width + 1
 
 
-def test_packing_plan_holds_exactly_the_pieces():
+def test_very_long_white_space_is_encoded_whole(encoder):
+    text = "a" + "\n" * 1_200_000 + "b"
+    assert encoder.encode_whole([text, "a"]) == encoder.encode([text, "a"])
+
+
+def best_fit_decreasing(lengths, width):
+    """Sequences that plain best fit takes, one piece at a time."""
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        at = min((r for r in rooms if r >= n), default=None)
+        if at is None:
+            rooms.append(width - n)
+        else:
+            rooms[rooms.index(at)] -= n
+    return len(rooms)
+
+
+@pytest.mark.parametrize("shape", ["even", "short", "long", "few"])
+def test_packing_takes_no_more_sequences_than_best_fit(shape):
+    rng = np.random.default_rng(5)
+    lengths = {"even": rng.integers(1, 201, 3000), "short": 1 + (rng.random(4000) ** 3 * 199).astype(int),
+               "long": rng.choice([51, 67, 70, 101, 99], 2000), "few": np.array([120, 90, 80, 60, 50])}[shape]
+    counts = np.bincount(lengths, minlength=201)
+    plan = packing.pack_lengths(counts, 200)
+    assert sum(times for _, times in plan) <= best_fit_decreasing(lengths.tolist(), 200)
+
+
+@pytest.mark.parametrize("most", [9, 900])
+def test_packing_plan_holds_exactly_the_pieces(most):
     rng = np.random.default_rng(1)
-    counts = np.concatenate([[0], rng.integers(0, 9, 60) * rng.integers(0, 2, 60)])
+    counts = np.concatenate([[0], rng.integers(0, most, 60) * rng.integers(0, 2, 60)])
     held = np.zeros_like(counts)
     for chosen, times in packing.pack_lengths(counts, 60):
         assert times > 0 and sum(n * k for n, k in chosen.items()) <= 60
