@@ -7,8 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from adlens.llm.class_lm import ClassModel, Sizes, tokens
+from adlens.llm.class_lm import ClassModel, Sizes, token_keys
 from adlens.llm.quality import score_quality
 from adlens.llm.toxicity import score_toxicity
 from tests.llm.rows import documents, odd_texts, words
@@ -16,34 +19,71 @@ from tests.llm.rows import documents, odd_texts, words
 LABELS = "doc_id long, label int"
 
 
-def test_language_model(spark):
+def tokens(text):
+    """The words of a text, with A-Z in lower case, and its end; bytes.lower and bytes.split know ASCII only."""
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def keys_of(texts):
+    """The key of every word and the end."""
+    keys, begins = token_keys(texts)
+    flat = [w for t in texts for w in tokens(t)]
+    assert len(flat) == len(keys) and np.diff(begins).tolist() == [len(tokens(t)) for t in texts]
+    return dict(zip(flat, keys.tolist(), strict=True))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet=st.one_of(st.sampled_from("aAbZé. \t\x0b\x1c\xa0!,ß語"), st.characters(exclude_categories=["Cs"])), max_size=90), max_size=5))
+def test_keys_tell_words_apart(texts):
+    found = keys_of(texts)
+    assert len(set(found.values())) == len(found) and found.get(b"", 0) == 0 and min(found.values(), default=0) >= 0
+
+
+@pytest.mark.parametrize("shared", [0, 80, 5000])
+def test_language_model(spark, shared):
     rng = random.Random(5)
     nouns, verbs = words(rng, 60), [w + "s" for w in words(rng, 60)]
     texts = [" ".join(x for _ in range(40) for x in (rng.choice(nouns), rng.choice(verbs))) for _ in range(80)] + odd_texts()
+    texts.append("one unseen another pair of unseen words here")
     docs = documents(spark, texts)
     # Small sizes, so that words of every kind occur: broadcast and joined.
-    model = ClassModel(docs.where("doc_id % 5 > 0").select("text"), Sizes(classes=4, rounds=6, shared=80))
+    model = ClassModel(docs.where("doc_id % 5 > 0").select("text"), Sizes(classes=4, rounds=6, shared=shared))
     counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in tokens(t))
     total, distinct = sum(counts.values()), len(counts)
     rows = {r.doc_id: r for r in model.score(docs).collect()}
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and model.placed <= shared
+    keys = keys_of(texts)
+    of = dict(zip(model.keys[:-1].tolist(), model.classes.tolist(), strict=False)) | {r["key"]: r["class"] for r in model.rest.collect()}
+    of[0] = 4
+    size = [sum(n + 0.1 for w, n in counts.items() if of[keys[w]] == c) or 0.1 for c in range(37)]
     for i, text in enumerate(texts):
         own = tokens(text)
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert abs(rows[i].base_score - base) < 1e-6 * max(1, abs(base)) and rows[i].score < 0
+        # The model's own score, token by token: class after class, and the word within its class.
+        score, before = 0.0, 4
+        for w in own:
+            here = of.get(keys[w], 5 + keys[w] % 32)
+            score += model.log_follow[before, here] + math.log10((counts[w] + 0.1) / size[here])
+            before = here
+        assert abs(rows[i].score - score) < 1e-6 * max(1, abs(score))
     assert np.allclose((10 ** model.log_follow).sum(1), 1)
     held = [r for i, r in rows.items() if i % 5 == 0 and i < 80]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    # Without frequent words there are no classes yet whose order the others could follow.
+    assert shared == 0 or sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_every_training_word_gets_the_class_of_its_neighbours(spark):
+@pytest.mark.parametrize("shared", [30, 5000])
+def test_every_training_word_gets_the_class_of_its_neighbours(spark, shared):
     rng = random.Random(8)
     nouns, verbs = ([f"{kind}{i}x" for i in range(60)] for kind in "nv")
     texts = [" ".join(x for _ in range(40) for x in (nouns[int(60 * rng.random() ** 2)], verbs[int(60 * rng.random() ** 2)]))
              for _ in range(60)]
-    model = ClassModel(documents(spark, texts).select("text"), Sizes(classes=4, rounds=6, shared=30))
-    of = {w: int(model.classes[i]) for w, i in model.shared.items() if w} | {bytes(r["word"]): r["class"] for r in model.rest.collect()}
+    model = ClassModel(documents(spark, texts).select("text"), Sizes(classes=4, shared=shared))
+    named = {k: w for w, k in keys_of(texts).items()}
+    of = {named[k]: int(c) for k, c in zip(model.keys[:-1].tolist(), model.classes, strict=False)}
+    of |= {named[r["key"]]: r["class"] for r in model.rest.collect()}
     assert of.keys() == {w for t in texts for w in tokens(t) if w} and len(of) > 100 and max(of.values()) < 4
     # Nouns and verbs alternate and look alike, so only their neighbours tell them apart.
     assert not {c for w, c in of.items() if w[:1] == b"n"} & {c for w, c in of.items() if w[:1] == b"v"}
