@@ -17,9 +17,9 @@ from adlens.functions.geohash import with_cell_centre, with_geohash
 from adlens.operators.filters import filter_in_box, with_coordinates
 from adlens.sources.keyed_store import upsert
 
-# An answer is parsed inside an object of our own, whose last field is only
-# reached if the answer is exactly one valid JSON value.
-GEOCODER_SCHEMA = T.StructType([T.StructField("closed", T.IntegerType()), T.StructField("doc", T.StructType([
+# An answer is parsed as the first field of an object of our own. That object is valid
+# and has just its two fields if, and only if, the answer is exactly one JSON value.
+GEOCODER_SCHEMA = T.StructType([T.StructField("doc", T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("result", T.StructType([
         T.StructField("business", T.StringType()),
@@ -62,16 +62,16 @@ def geocoder_labels(responses: DataFrame) -> DataFrame:
     )
     parsed = (responses.where((F.col("http_status") == 200) & body.isNotNull())
               .withColumn("_u", unwrapped)
-              .withColumn("_j", F.from_json(
-                  F.concat(F.lit('{"doc":'), trimmed, F.lit(',"closed":1}')), GEOCODER_SCHEMA,
-                  {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})))
+              .withColumn("_whole", F.concat(F.lit('{"doc":'), trimmed, F.lit(',"closed":1}')))
+              .where(F.json_object_keys("_whole") == F.array(F.lit("doc"), F.lit("closed")))
+              .withColumn("_j", F.from_json("_whole", GEOCODER_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})))
     business = F.col("_j.doc.result.business")
     tags = F.filter(F.transform(F.col("_j.doc.result.pois"), lambda p: p["tag"]),
                     lambda t: t.isNotNull() & (t != ""))
     from_pois = F.array_join(F.array_sort(F.array_distinct(tags)), ";")
     label = F.when(business.isNotNull() & (business != ""), F.replace(business, F.lit(","), F.lit(";"))) \
              .otherwise(from_pois)
-    return (parsed.where((F.col("_j.doc.status") == 0) & (F.col("_j.closed") == 1))
+    return (parsed.where(F.col("_j.doc.status") == 0)
             .select("long", "lat", label.alias("business"))
             .where(F.col("business").isNotNull() & (F.col("business") != "")))
 

@@ -61,7 +61,7 @@ def test_only_valid_json_answers_give_labels(spark):
     # Geocoder answers made up for the test, some deliberately malformed.
     good = '{"status":0,"result":{"business":"Old Port"}}'
     bodies = [good, good + "\n", good.replace('"', "'"), good + "}", good + good, good[:-1],
-              f"renderReverse&&renderReverse({good})"]
+              f"renderReverse&&renderReverse({good})", good.replace("0", "NaN", 1), good[:-1] + ',"x":NaN}', good + ',"z":' + good]
     rows = spark.createDataFrame([(str(i), "1", 200, b) for i, b in enumerate(bodies)],
                                  "long string, lat string, http_status int, body string")
     assert sorted(r.long for r in geocoder_labels(rows).collect()) == ["0", "1", "6"]
