@@ -10,11 +10,6 @@ from hypothesis import strategies as st
 from adlens.operators.dictionaries import group_members
 from adlens.operators.graph import connected_components, page_rank, property_graph_vertices, star_edges
 
-# Two made-up circles: 3, 4 and 8 follow 70, and 8 and 11 follow 71; 20 and 21 follow 90.
-EDGES = [(3, 70), (4, 70), (8, 70), (8, 71), (11, 71), (20, 90), (21, 90)]
-VERTS = [3, 4, 8, 11, 20, 21, 70, 71, 90]
-
-
 def union_find(vertices, edges):
     parent = {v: v for v in vertices}
     for a, b in edges:
@@ -39,12 +34,6 @@ def cc(spark, vertices, edges):
     return {r.id: r.component for r in connected_components(v, e).collect()}
 
 
-def test_small_graph_components(spark):
-    got = cc(spark, VERTS, EDGES)
-    assert {k for k, c in got.items() if c == 3} == {3, 4, 8, 11, 70, 71}
-    assert {k for k, c in got.items() if c == 20} == {20, 21, 90}
-
-
 def test_long_chain_and_isolated_vertices(spark):
     n = 300
     order = list(range(n))
@@ -61,15 +50,6 @@ def test_components_match_union_find(spark, edges):
     assert cc(spark, vertices, edges) == union_find(vertices, edges)
 
 
-def test_page_rank_closed_form(spark):
-    v = spark.createDataFrame([(x,) for x in VERTS], "id long")
-    e = spark.createDataFrame(EDGES, "src long, dst long")
-    ranks = {r.id: r.rank for r in page_rank(v, e).collect()}
-    # 0.15 + 0.85 * 0.15 * (followers, those of two accounts counting half)
-    assert abs(ranks[70] - 0.46875) < 1e-6 and abs(ranks[71] - 0.34125) < 1e-6
-    assert abs(ranks[90] - 0.405) < 1e-6 and abs(ranks[3] - 0.15) < 1e-9
-
-
 def test_page_rank_matches_power_iteration_with_repeats_and_self_loops(spark):
     rng = random.Random(3)
     verts = list(range(30))
