@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.identifiers import all_user_ids, has_identity, primary_user_id
+from adlens.operators.bridges import bridges
 from adlens.operators.graph import connected_components
 from adlens.session import checkpoint_root
 
@@ -64,3 +65,13 @@ def identifier_fanout(log: DataFrame) -> DataFrame:
              .select("id", F.explode(F.array_remove("ids", F.col("id"))).alias("other"))
              .distinct())
     return pairs.groupBy("id").agg(F.count("*").alias("fanout"))
+
+
+def merge_audit(log: DataFrame) -> DataFrame:
+    """Edges that alone hold a person together, with the number of ids on either side.
+
+    Many ids on both sides of one edge hint at strangers merged by a placeholder or a shared device.
+    """
+    people = identity_components(log).checkpoint()
+    return bridges(identity_edges(log), people.withColumnRenamed("person_id", "component")).select(
+        F.col("component").alias("person_id"), "src", "dst", "src_ids", "dst_ids")

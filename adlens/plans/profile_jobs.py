@@ -69,6 +69,11 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.identity_components(tables(spark, tables_dir).ad_log())
 
 
+def person_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person the links whose removal would split it, to review merges caused by placeholder ids."""
+    return ident.merge_audit(tables(spark, tables_dir).ad_log())
+
+
 def _person_profiles(spark: SparkSession, t, log: DataFrame | None = None, taggers: list[Tagger] | None = None,
                      path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Person profiles, materialised once in the shared folder (components are iterative)."""
@@ -208,6 +213,7 @@ JOBS = [
     "device_profile_lines",
     "identity_edges",
     "identity_components",
+    "person_merge_audit",
     "person_profiles",
     "person_profile_lines",
     "custom_tag_profiles",
