@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.identifiers import first_raw_id
+from adlens.functions.times import event_time
+from adlens.operators.identity import with_primary_id
 from adlens.session import checkpoint_root
 
 # Repeated rows of a session are compared by these columns, in this order.
@@ -75,3 +77,29 @@ def exposure_frequency(impressions: DataFrame, followed: DataFrame) -> DataFrame
     return (numbered.join(offsets, [*device, "part"], "left")
             .groupBy("adorderid", exposure.cast("long").alias("exposure"))
             .agg(F.count("*").alias("impressions"), F.count("clicked").alias("clicked")))
+
+
+def last_touch(log: DataFrame) -> DataFrame:
+    """Every logged click with the latest impression of its device at or before it, NULL if there is none.
+
+    Of impressions at the same time the greatest session id counts. As one
+    placeholder device can hold a large share of all events, no window spans a
+    whole device: events are range-partitioned in order, and each partition
+    takes over the last impression of the device from the partitions before it.
+    """
+    checkpoint_root(log.sparkSession)
+    order = ["at", "is_click", "sessionid"]
+    events = (with_primary_id(log).where("iseffective = 1 and requestmode in (2, 3)")
+              .select("user_id", event_time().alias("at"), (F.col("requestmode") == 3).alias("is_click"), "sessionid")
+              .where("at is not null").distinct())
+    # Stored, as the partition of a row must not change between the two uses.
+    parts = events.repartitionByRange("user_id", *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    latest = F.max(F.when(~F.col("is_click"), F.struct("at", "sessionid")))
+    before = Window.partitionBy("user_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (parts.groupBy("user_id", "part").agg(latest.alias("last"))
+               .select("user_id", "part", F.max("last").over(before).alias("carried")).where("carried is not null"))
+    so_far = Window.partitionBy("user_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    clicks = parts.withColumn("own", latest.over(so_far)).where("is_click")
+    return (clicks.join(carried, ["user_id", "part"], "left").withColumn("shown", F.coalesce("own", "carried"))
+            .select("sessionid", "user_id", F.col("at").alias("clicked_at"),
+                    F.col("shown.sessionid").alias("shown_sessionid"), F.col("shown.at").alias("shown_at")))

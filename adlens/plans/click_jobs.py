@@ -33,4 +33,9 @@ def exposure_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.exposure_frequency(impressions, clicks.where("follows"))
 
 
-JOBS = ["click_attribution", "exposure_frequency"]
+def last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged click credited to the last impression its device saw before."""
+    return ops.last_touch(tables(spark, tables_dir).ad_log())
+
+
+JOBS = ["click_attribution", "exposure_frequency", "last_touch_attribution"]

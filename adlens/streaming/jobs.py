@@ -24,12 +24,14 @@ from adlens.operators.ingest import ingest
 from adlens.operators.profiles import person_profiles as person_profile_rows
 from adlens.operators.tags import event_tags
 from adlens.operators.identity import with_primary_id
+from adlens.operators.visits import PAUSE_MINUTES, join_slots, visit_slots
 from adlens.plans.common import app_dictionary, stopwords, tables
 from adlens.plans.ingest_jobs import INGEST_COLUMNS
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import table_path, work_path
 from adlens.sources.keyed_store import ChangeLog
 from adlens.streaming import runner
+from adlens.streaming.clicks import MatchedClicks, arrivals
 from adlens.streaming.identity import PersonProfileState
 from adlens.streaming.sources import stream_ad_log, stream_parquet, stream_text
 
@@ -138,6 +140,33 @@ def run_person_profiles(spark: SparkSession, source: str, root: str, app_dict: D
     return person_profile_rows(state.components(), state.devices())
 
 
+def run_click_attribution(spark: SparkSession, impressions: str, clicks: str, root: str, once: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clicks matched with their impressions, whichever of the two arrives first."""
+    state = MatchedClicks(spark, root)
+    stream = arrivals(
+        stream_parquet(spark, impressions, "sessionid string, shown_ms bigint, adorderid bigint, adcreativeid bigint",
+                       max_files_per_trigger),
+        stream_parquet(spark, clicks, "sessionid string, clicked_ms bigint", max_files_per_trigger))
+    query = runner.for_each_batch(stream, state.apply_batch, f"{root}/checkpoint", once)
+    if not once:
+        return query
+    runner.run_to_end(query)
+    return state.matched()
+
+
+def run_device_visits(spark: SparkSession, source: str, root: str, pause_minutes: int = PAUSE_MINUTES,
+                      once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits of every device; a late event extends its own visit or joins two.
+
+    Keep ``pause_minutes`` the same for every run over one ``root``.
+    """
+    stream = visit_slots(stream_ad_log(spark, source, max_files_per_trigger=max_files_per_trigger), pause_minutes)
+    out = _aggregate_stream(spark, stream, root, ["user_id", "slot"],
+                            "user_id string, slot bigint, started string, ended string, events bigint", once)
+    return join_slots(out, pause_minutes) if once else out
+
+
 # Entry points over a tables folder: a fresh state root, everything available processed once.
 
 def stream_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +215,17 @@ def stream_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                app_dictionary(t), stopwords(t), t.business_areas())
 
 
+def stream_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click with the impression it followed, both read as streams in any order of arrival."""
+    return run_click_attribution(spark, table_path(tables_dir, "ad_impressions"), table_path(tables_dir, "ad_clicks"),
+                                 work_path(spark, "stream_click_attribution"))
+
+
+def stream_device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's events grouped into visits as they arrive, however late."""
+    return run_device_visits(spark, tables_dir, work_path(spark, "stream_device_visits"))
+
+
 JOBS = [
     "stream_ingest_log",
     "stream_region_counts",
@@ -195,4 +235,6 @@ JOBS = [
     "stream_device_profiles",
     "stream_dedup_sessions",
     "stream_person_profiles",
+    "stream_click_attribution",
+    "stream_device_visits",
 ]

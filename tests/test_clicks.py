@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from random import Random
+
 from adlens.operators import attribution as ops
 from adlens.plans.click_jobs import click_attribution
+from tests.rows import log_df
 
 IMPRESSION = ("sessionid string, shown_ms long, adorderid long, adcreativeid long, adpayment double, imei string, "
               "idfa string, mac string, androidid string, openudid string")
@@ -44,3 +47,27 @@ def test_without_rows(spark):
     followed = ops.clicks_with_impressions(impressions, clicks(spark, ("a", 1))).where("follows")
     assert ops.creative_report(impressions, followed).count() == 0
     assert ops.exposure_frequency(impressions, followed).count() == 0
+
+
+def test_last_touch_of_a_device_with_most_events_equals_a_scan_in_order(spark):
+    random = Random(5)
+    # Events made up for the test: one device holds nine tenths of them, and many share a second.
+    rows = [dict(sessionid=f"s{random.randrange(2500):04}", mac="hot" if random.random() < 0.9 else f"m{i % 40}",
+                 requestmode=random.choice((1, 2, 3, 3)), iseffective=int(random.random() < 0.9),
+                 requestdate=f"2026-11-0{random.randrange(1, 4)}{random.choice((' ', ' ', 'T'))}0{random.randrange(10)}"
+                             f":{random.randrange(60):02}:0{random.randrange(10)}") for i in range(4000)]
+    rows += [dict(rows[0]), dict(sessionid="x", mac="hot", requestmode=3, iseffective=1, requestdate="2026-02-30 00:00:00"),
+             dict(sessionid="y", mac="hot", requestmode=3, iseffective=1, requestdate="2026/11/09 00:00:00"),
+             dict(sessionid="z", requestmode=3, iseffective=1, requestdate="2026-11-09 00:00:00")]
+    events = sorted({(r["mac"], r["requestdate"].replace("/", "-"), r["requestmode"], r["sessionid"]) for r in rows
+                     if r.get("mac") and r["iseffective"] and r["requestmode"] > 1
+                     and "T" not in r["requestdate"] and r["sessionid"] != "x"})
+    want, last = set(), {}
+    for device, at, mode, session in events:
+        if mode == 2:
+            last[device] = (session, at)
+        else:
+            want.add((session, "MC:" + device, at, *last.get(device, (None, None))))
+    got = [tuple(r) for r in ops.last_touch(log_df(spark, rows)).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
