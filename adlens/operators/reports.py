@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlens.functions.kpi import PREFIX, contributions, kpi_report, sums, with_contributions
 from adlens.schema import KPI_NAMES
 from adlens.operators.apps import events_with_app_names, resolve_app_name
-from adlens.operators.filters import filter_has_app
+from adlens.operators.filters import filter_has_app, has_app
 from adlens.operators.geo import business_labels, event_business
 
 REGION = ["provincename", "cityname"]
@@ -54,6 +54,22 @@ def request_day():
     return F.translate(F.substring(F.col("requestdate"), 1, 10), "/", "-")
 
 
+def kpi_cube(log: DataFrame, app_dictionary: DataFrame) -> DataFrame:
+    """Nine KPIs for every combination of region, app and channel, with all subtotals.
+
+    A column that a row sums over is NULL. Events are summed per full
+    combination first, so only those sums are repeated for the subtotals.
+    """
+    app = F.when(has_app(), F.col("resolved_name")).otherwise(F.lit(""))
+    named = resolve_app_name(log, app_dictionary).withColumn("_app", app).drop("appname")
+    full = [*REGION, "appname", "adplatformproviderid"]
+    sums_per_group = with_contributions(named.withColumnRenamed("_app", "appname")).groupBy(*full).agg(
+        *[F.sum(PREFIX + k).alias(PREFIX + k) for k in KPI_NAMES])
+    subsets = [region + app + channel for region in ([], REGION) for app in ([], ["appname"])
+               for channel in ([], ["adplatformproviderid"])]
+    return sums_per_group.groupingSets(subsets, *full).agg(*sums())
+
+
 def daily_kpis(log: DataFrame) -> DataFrame:
     """Nine KPIs per request day; late events count on the day they happened."""
     return kpi_report(log, [request_day().alias("day")])

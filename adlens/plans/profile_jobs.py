@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.operators import changes, summaries
 from adlens.operators import identity as ident
 from adlens.operators import profiles as ops
 from adlens.operators.apps import events_with_app_names
 from adlens.operators.approx import approx_reach
 from adlens.operators.ingest import ingest
 from adlens.operators.reports import person_kpis as person_report
-from adlens.operators.tags import Tagger, advertiser_tags
+from adlens.operators.tags import SIMPLE_RULES, Tagger, advertiser_tags, event_tags, tag_rows
 from adlens.plans.common import app_dictionary, stopwords, tables
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import work_path
 from adlens.sources.exports import write_lines
+from adlens.sources.keyed_store import store_new_version
 from adlens.sources.logs import write_log
 
 IDENTITY_COLUMNS = ["sessionid", "requestmode", "processnode", "imei", "mac", "idfa", "openudid", "androidid",
@@ -205,6 +207,56 @@ def approx_app_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_reach(named, [F.col("resolved_name").alias("appname")])
 
 
+def add_daily_reach(spark: SparkSession, tables_dir: str, summaries_path: str) -> None:
+    """Add the reach summaries of a folder's log to the stored ones, which stay as they are."""
+    t = tables(spark, tables_dir)
+    summaries.daily_reach(t.ad_log(), app_dictionary(t)).write.mode("append").parquet(summaries_path)
+
+
+def reach_for_any_period(spark: SparkSession, tables_dir: str, periods: list[tuple[str, str]] | None = None,
+                         summaries_path: str | None = None) -> DataFrame:
+    """Estimated devices per app in each period of days, from summaries stored per day and app.
+
+    By default all periods of the week from 2026-11-01. To ask for more
+    periods later, pass the stored summaries to ``summaries.reach_between``.
+    """
+    path = summaries_path or work_path(spark, "daily_reach")
+    add_daily_reach(spark, tables_dir, path)
+    days = [f"2026-11-{day:02}" for day in range(1, 8)]
+    return summaries.reach_between(spark.read.parquet(path),
+                                   periods or [(a, b) for a in days for b in days if a <= b])
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str, tags: list[str] | None = None,
+                     audiences_path: str | None = None) -> DataFrame:
+    """How many devices any two tags share, from summaries stored per tag.
+
+    By default all tags for ad slots, operating systems, networks and
+    carriers. To ask for more pairs later, pass the stored summaries to
+    ``summaries.audience_overlap``.
+    """
+    t = tables(spark, tables_dir)
+    path = audiences_path or work_path(spark, "tag_audiences")
+    identified = ident.with_primary_id(t.ad_log())
+    carried = event_tags(identified, app_dictionary(t), stopwords(t), t.business_areas(), key=["user_id"])
+    summaries.tag_audiences(carried).write.parquet(path)
+    if tags is None:
+        rules = [SIMPLE_RULES[rule] for rule in ("ad_slot", "os", "network", "carrier")]
+        tags = [row.tag for row in tag_rows(identified, [], rules).distinct().collect()]
+    return summaries.audience_overlap(spark.read.parquet(path), tags)
+
+
+def profile_changes(spark: SparkSession, tables_dir: str, old_path: str | None = None, new_path: str | None = None,
+                    changes_path: str | None = None) -> DataFrame:
+    """What changed between two stored versions of the person profiles; the changes are stored too.
+
+    By default the profiles before and after the nightly batch.
+    """
+    old = spark.read.parquet(old_path) if old_path else _person_profiles(spark, tables(spark, tables_dir))
+    new = spark.read.parquet(new_path) if new_path else nightly_profiles(spark, tables_dir)
+    return store_new_version(changes.profile_changes(old, new), changes_path or work_path(spark, "profile_changes"))
+
+
 JOBS = [
     "events_with_identity",
     "event_primary_ids",
@@ -230,4 +282,7 @@ JOBS = [
     "audience_tag_lift",
     "approx_area_reach",
     "approx_app_reach",
+    "reach_for_any_period",
+    "audience_overlap",
+    "profile_changes",
 ]

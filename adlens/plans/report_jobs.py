@@ -53,6 +53,12 @@ def channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.channel_kpis(tables(spark, tables_dir).ad_log())
 
 
+def kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine KPIs for every combination of region, app and channel, with all subtotals."""
+    t = tables(spark, tables_dir)
+    return ops.kpi_cube(t.ad_log(), app_dictionary(t))
+
+
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine KPIs per request day; late events count on their own day."""
     return ops.daily_kpis(tables(spark, tables_dir).ad_log())
@@ -122,6 +128,7 @@ JOBS = [
     "media_kpis_strict",
     "media_kpis_by_region",
     "channel_kpis",
+    "kpi_cube",
     "daily_kpis",
     "hourly_kpis",
     "device_kpis",
