@@ -130,3 +130,19 @@ def audience_tag_lift(persons: DataFrame, tags: list[str]) -> DataFrame:
     share = F.col("everyone") / F.lit(max(people, 1))
     return counts.where("audience > 0").select(
         "tag", "audience", "everyone", (F.col("audience") / F.lit(max(chosen, 1)) / share).alias("lift"))
+
+
+def lookalike_audience(persons: DataFrame, tags: list[str]) -> DataFrame:
+    """Everyone outside the audience selected by ``tags``, scored by the mean lift of their tags.
+
+    ``persons`` is a stored profile table. A tag that nobody of the audience
+    carries has lift 0. No rows when nobody is selected.
+    """
+    # Stored, so that the people who carry a very common tag can be split over tasks.
+    lifts = audience_tag_lift(persons, tags).select("tag", "lift").checkpoint()
+    others = persons.where(F.col("kind") == "tag").join(
+        audience_segment(persons, tags).select("person_id"), "person_id", "left_anti")
+    if lifts.isEmpty():
+        others = others.where(F.lit(False))
+    return others.join(lifts, "tag", "left").groupBy("person_id").agg(
+        F.count("*").alias("tags"), F.avg(F.coalesce("lift", F.lit(0.0))).alias("score"))

@@ -10,6 +10,7 @@ from adlens.schema import KPI_NAMES
 from adlens.operators.apps import events_with_app_names, resolve_app_name
 from adlens.operators.filters import filter_has_app, has_app
 from adlens.operators.geo import business_labels, event_business
+from adlens.session import checkpoint_root
 
 REGION = ["provincename", "cityname"]
 
@@ -134,6 +135,50 @@ def bid_win_stats(log: DataFrame) -> DataFrame:
                     "avg_bidprice", "avg_winprice"))
 
 
+def bid_landscape(log: DataFrame) -> DataFrame:
+    """Per ad slot type and winning price, the share of auctions that a bid of that price would win.
+
+    A lost bid only tells that the price was above it, so shares are
+    product-limit (Kaplan-Meier) estimates over won and lost bids. Bids are
+    counted per price first: a slot type has one row per price, not per bid.
+    """
+    won_bid = F.coalesce(F.col("iswin") == 1, F.lit(False))
+    known = F.when(won_bid, F.col("winprice")).otherwise(F.col("bidprice"))
+    per_price = log.where("isbid = 1").groupBy("adspacetype", known.alias("price")).agg(
+        F.count_if(won_bid).alias("wins"), F.count("*").alias("bids"))
+    by_slot = Window.partitionBy("adspacetype")
+    at_risk = per_price.withColumn("at_risk", F.sum("bids").over(by_slot.orderBy(F.col("price").desc())))
+    # Only the highest price can win all bids at risk; its share is 1, and the logarithm of 0 is NULL.
+    all_lost = F.exp(F.sum(F.log(1 - F.col("wins") / F.col("at_risk"))).over(by_slot.orderBy("price")))
+    share = F.when(F.col("wins") == F.col("at_risk"), 1.0).otherwise(1 - all_lost)
+    return (at_risk.withColumn("win_share", share).where("wins > 0")
+            .select("adspacetype", "price", "wins", "at_risk", "win_share"))
+
+
+def media_plan(reached: DataFrame, apps: int = 10) -> DataFrame:
+    """The apps that together reach the most devices, taken one at a time by what each adds.
+
+    ``reached`` has ``(appname, user_id)`` rows. Every step counts the devices
+    that no earlier step reached and takes the app with most of them, so only
+    one row a step comes to the driver. The plan ends early when no app adds any.
+    """
+    spark = reached.sparkSession
+    checkpoint_root(spark)
+    pairs = reached.select("appname", "user_id").distinct().checkpoint()
+    left, steps, total = pairs, [], 0
+    for step in range(1, apps + 1):
+        best = (left.groupBy("appname").agg(F.count("*").alias("n"))
+                .orderBy(F.col("n").desc(), F.col("appname").asc()).first())
+        if best is None:
+            break
+        total += best.n
+        steps.append((step, best.appname, best.n, total))
+        left = left.join(left.where(F.col("appname") == best.appname).select("user_id"), "user_id", "left_anti").checkpoint()
+    plan = spark.createDataFrame(steps, "step int, appname string, new_devices long, reached long")
+    devices = pairs.groupBy("appname").agg(F.count("*").alias("devices"))
+    return plan.join(devices, "appname").select("step", "appname", "devices", "new_devices", "reached")
+
+
 def top_apps_by_spend(log: DataFrame, app_dictionary: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` apps with the highest ad spend per province, ties by app name."""
     named = events_with_app_names(log, app_dictionary)

@@ -194,6 +194,11 @@ def audience_tag_lift(spark: SparkSession, tables_dir: str, segment: list[str] |
     return ops.audience_tag_lift(_person_profiles(spark, tables(spark, tables_dir)), segment or DEFAULT_SEGMENT)
 
 
+def lookalike_audience(spark: SparkSession, tables_dir: str, segment: list[str] | None = None) -> DataFrame:
+    """Everyone outside a segment, scored by how much their tags resemble it."""
+    return ops.lookalike_audience(_person_profiles(spark, tables(spark, tables_dir)), segment or DEFAULT_SEGMENT)
+
+
 def approx_area_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct devices per province and city."""
     events = ident.with_primary_id(tables(spark, tables_dir).ad_log())
@@ -280,6 +285,7 @@ JOBS = [
     "top_tags_per_person",
     "audience_segment",
     "audience_tag_lift",
+    "lookalike_audience",
     "approx_area_reach",
     "approx_app_reach",
     "reach_for_any_period",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.functions.kpi import won
 from adlens.operators import reports as ops
 from adlens.operators.apps import events_with_app_names, publish_app_dict
+from adlens.operators.identity import with_primary_id
 from adlens.plans.common import app_dictionary, publish_report, tables
 from adlens.session import work_path
 from adlens.sources.reports import ReportStore, write_report_json
@@ -90,6 +91,18 @@ def bid_win_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bid_win_stats(tables(spark, tables_dir).ad_log())
 
 
+def bid_landscape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad slot type, the share of auctions that a bid of each winning price would win."""
+    return ops.bid_landscape(tables(spark, tables_dir).ad_log())
+
+
+def media_plan(spark: SparkSession, tables_dir: str, apps: int = 10) -> DataFrame:
+    """The apps that together reach the most devices, and what each adds."""
+    t = tables(spark, tables_dir)
+    named = events_with_app_names(with_primary_id(t.ad_log()), app_dictionary(t))
+    return ops.media_plan(named.select(F.col("resolved_name").alias("appname"), "user_id"), apps)
+
+
 def top_apps_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three apps with the highest ad spend in each province."""
     t = tables(spark, tables_dir)
@@ -136,4 +149,6 @@ JOBS = [
     "event_kpis",
     "bid_win_stats",
     "top_apps_by_spend",
+    "bid_landscape",
+    "media_plan",
 ]

@@ -72,3 +72,29 @@ def test_ingest_reads_bzip2_text(spark, tmp_path):
     log = ingest_text(spark, str(path), str(tmp_path / "log"))
     assert [(r.sessionid, r.adprice) for r in log.collect()] == [("z1", 2.5)]
     assert len(log.columns) == 85
+
+
+def test_nightly_reports_from_raw_files_equal_those_from_tables(spark, tmp_path):
+    import bz2
+
+    from adlens.plans.ingest_jobs import nightly_reports
+    from adlens.sources.reports import ReportStore
+    from tests.conftest import normalise, tables_dir
+    source = tables_dir("sf0.001")
+    lines = [r.value for r in spark.read.parquet(f"{source}/log_lines.parquet").collect()]
+    # Carriage returns inside the table's lines would end a line of a text file.
+    lines = [line for line in lines if "\r" not in line and "\n" not in line]
+    names = [r.value for r in spark.read.parquet(f"{source}/app_dict_lines.parquet").orderBy("line_no").collect()]
+    raw, stored = tmp_path / "raw", tmp_path / "stored"
+    (raw / "log_lines").mkdir(parents=True)
+    for i in range(2):
+        (raw / "log_lines" / f"day{i}.bz2").write_bytes(bz2.compress(("\n".join(lines[i::2]) + "\n").encode()))
+    (raw / "app_dict_lines.txt").write_text("\n".join(names) + "\n", encoding="utf-8")
+    spark.createDataFrame([(v,) for v in lines], "value string").write.parquet(str(stored / "log_lines.parquet"))
+    spark.read.parquet(f"{source}/app_dict_lines.parquet").write.parquet(str(stored / "app_dict_lines.parquet"))
+    reports = []
+    for folder in (raw, stored):
+        store = ReportStore(folder=str(folder / "reports"))
+        area = nightly_reports(spark, str(folder), store=store)
+        reports.append((normalise(area.collect()), normalise(store.read(spark, "media_kpis").collect())))
+    assert reports[0] == reports[1] and reports[0][0]
