@@ -14,12 +14,14 @@ def dedup_log(log: DataFrame) -> DataFrame:
 def duplicate_sessions(log: DataFrame) -> DataFrame:
     """Session ids on two or more rows, with their row count and distinct-row count.
 
-    Exact repeats are first combined map-side (a count per distinct row), so a
-    session id carrying a large share of the log reaches the per-session
-    aggregation as one partial row per task, not as all of its rows.
+    Exact repeats are first combined (a count per distinct row), so a session
+    id with a large share of the log is spread over tasks. Rows are told apart
+    by a 256-bit digest, which is shuffled instead of all their columns.
     """
-    cols = log.columns
-    distinct_rows = log.groupBy(*cols).agg(F.count("*").alias("_n"))
+    # 0.0 and -0.0 are equal but read differently as text.
+    values = [(F.col(c) + 0.0).alias(c) if kind == "double" else F.col(c) for c, kind in log.dtypes]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    distinct_rows = log.groupBy("sessionid", digest.alias("_row")).agg(F.count("*").alias("_n"))
     return (distinct_rows.groupBy("sessionid")
             .agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct"))
             .where(F.col("n_rows") >= 2))

@@ -105,7 +105,7 @@ def property_graph_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-              max_rounds: int = 500, check_every: int = 6) -> DataFrame:
+              max_rounds: int = 500, check_every: int = 6, heavy_source: int = 1_000_000) -> DataFrame:
     """Unnormalised PageRank: rank(v) = reset + (1 - reset) * sum over u->v of rank(u) / outdeg(u).
 
     Repeated edges and self-loops count as separate edges; vertices without
@@ -114,6 +114,11 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
     ``check_every`` rounds; extra rounds only bring ranks closer to the fixed
     point. Each round reads the previous ranks once, so the plan grows
     linearly between checkpoints.
+
+    The edges of a source stay in one partition, unless it has more than
+    ``heavy_source`` (and more than a hundred thousandth) of them. Those are
+    spread by destination and meet a copy of their sources' ranks, which are
+    fewer than 100,000 rows by that definition.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -122,17 +127,27 @@ def page_rank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: f
     # in place and a round costs a single shuffle (the sum by destination).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = vertices.select("id").distinct().checkpoint()
-    weights = (edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
-               .join(edges.groupBy("src").agg(F.count("*").alias("outdeg")), "src")
-               .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))
-               .repartition(parts, "src")).checkpoint()
+    degrees = edges.groupBy("src").agg(F.count("*").alias("outdeg")).checkpoint()
+    limit = max(heavy_source, (degrees.agg(F.sum("outdeg")).first()[0] or 0) // 100_000)
+    weights = (edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(degrees, "src")
+               .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"), (F.col("outdeg") > limit).alias("heavy")))
+    heavy_sources = degrees.where(F.col("outdeg") > limit).select("src")
+    heavy = None
+    if not heavy_sources.isEmpty():
+        heavy = weights.where("heavy").repartition(parts, "dst").checkpoint()
+        check_every = 1   # ranks are read twice a round, so the plan may not span rounds
+    weights = weights.where("not heavy").drop("heavy").repartition(parts, "src").checkpoint()
     zeros = ids.select("id", F.lit(0.0).alias("s"))
 
     def advance(ranks: DataFrame) -> DataFrame:
         # Contributions and a zero row per vertex meet in one aggregation, so
         # vertices without in-edges keep the reset rank without another join.
-        contrib = weights.join(ranks.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("s"))
+        passed = [F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("s")]
+        by_source = ranks.withColumnRenamed("id", "src")
+        contrib = weights.join(by_source, "src").select(*passed)
+        if heavy:
+            few = F.broadcast(by_source.join(heavy_sources, "src", "left_semi"))
+            contrib = contrib.unionByName(heavy.join(few, "src").select(*passed))
         return contrib.unionByName(zeros).groupBy("id").agg(
             (F.lit(reset) + F.lit(1 - reset) * F.sum("s")).alias("rank"))
 

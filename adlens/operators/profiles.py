@@ -65,8 +65,8 @@ def person_profile_lines(persons: DataFrame) -> DataFrame:
 
 
 def tag_reach(devices: DataFrame) -> DataFrame:
-    """Per tag, how many devices carry it and its total weight."""
-    return devices.groupBy("tag").agg(F.count_distinct("user_id").alias("devices"),
+    """Per tag, how many devices carry it (one row each) and its total weight."""
+    return devices.groupBy("tag").agg(F.count("*").alias("devices"),
                                       F.sum("weight").alias("weight"))
 
 
@@ -85,9 +85,9 @@ def tag_reach_by_day(log: DataFrame, app_dictionary: DataFrame, stopwords: DataF
 
 
 def person_tag_reach(persons: DataFrame) -> DataFrame:
-    """Per tag, how many people carry it and its total weight."""
+    """Per tag, how many people carry it (one row each) and its total weight."""
     tags = persons.where(F.col("kind") == "tag")
-    return tags.groupBy("tag").agg(F.count_distinct("person_id").alias("persons"),
+    return tags.groupBy("tag").agg(F.count("*").alias("persons"),
                                    F.sum("weight").alias("weight"))
 
 
@@ -112,7 +112,7 @@ def audience_segment(persons: DataFrame, tags: list[str]) -> DataFrame:
     wanted = sorted(set(tags))
     rows = persons.where((F.col("kind") == "tag") & F.col("tag").isin(wanted) & (F.col("weight") >= 1))
     return (rows.groupBy("person_id")
-            .agg(F.count_distinct("tag").alias("_n"), F.sum("weight").alias("weight"))
+            .agg(F.count("*").alias("_n"), F.sum("weight").alias("weight"))
             .where(F.col("_n") == len(wanted)).select("person_id", "weight"))
 
 

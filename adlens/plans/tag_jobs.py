@@ -50,18 +50,16 @@ def event_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.event_tags(t.ad_log(), app_dictionary(t), stopwords(t), t.business_areas())
 
 
-def _keywords(t) -> DataFrame:
-    # Keep the event's position so repeated log rows count as separate events.
-    log = t.ad_log().select("keywords", F.monotonically_increasing_id().alias("_event"))
-    return ops.keyword_tags(log, stopwords(t), key=["_event"]).select(
-        "_event", F.substring(F.col("tag"), 2, 1 << 30).alias("keyword"))
-
-
 def keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable keyword: its occurrences and the number of events giving it."""
-    kw = _keywords(tables(spark, tables_dir))
-    return kw.groupBy("keyword").agg(F.count("*").alias("occurrences"),
-                                     F.count_distinct("_event").alias("events"))
+    t = tables(spark, tables_dir)
+    # An event counts at the first place of a keyword, so no event number is shuffled.
+    marked = F.transform("words", lambda word, i: F.struct(
+        word.alias("tag"), (F.array_position("words", word) == i + 1).alias("first")))
+    words = t.ad_log().select(ops.keyword_candidates().alias("words")).select(F.inline(marked))
+    usable = ops.drop_stopword_tags(words, stopwords(t))
+    return usable.groupBy(F.substring(F.col("tag"), 2, 1 << 30).alias("keyword")).agg(
+        F.count("*").alias("occurrences"), F.count_if("first").alias("events"))
 
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adlens.operators.dictionaries import group_members
 from adlens.operators.graph import connected_components, page_rank, property_graph_vertices, star_edges
 
+
 def union_find(vertices, edges):
     parent = {v: v for v in vertices}
     for a, b in edges:
@@ -50,7 +52,8 @@ def test_components_match_union_find(spark, edges):
     assert cc(spark, vertices, edges) == union_find(vertices, edges)
 
 
-def test_page_rank_matches_power_iteration_with_repeats_and_self_loops(spark):
+@pytest.mark.parametrize("heavy_source", [1_000_000, 5])   # 5: most sources are spread over tasks
+def test_page_rank_matches_power_iteration_with_repeats_and_self_loops(spark, heavy_source):
     rng = random.Random(3)
     verts = list(range(30))
     edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(120)] + [(1, 1), (1, 1), (2, 3), (2, 3)]
@@ -63,7 +66,7 @@ def test_page_rank_matches_power_iteration_with_repeats_and_self_loops(spark):
         rank = new
     v = spark.createDataFrame([(x,) for x in verts], "id long")
     e = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.id: r.rank for r in page_rank(v, e).collect()}
+    got = {r.id: r.rank for r in page_rank(v, e, heavy_source=heavy_source).collect()}
     assert all(abs(got[u] - rank[u]) / rank[u] < 0.01 for u in verts)
 
 
