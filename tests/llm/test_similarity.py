@@ -8,6 +8,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from adlens.llm import vector_search
+from adlens.llm.classes import stored
 from adlens.llm.ngram_join import band_plan, ngram_join
 from adlens.llm.vector_join import vector_join
 from adlens.llm.vector_search import top_k
@@ -96,6 +98,27 @@ def test_search_equals_sorting_all_scores(spark):
     assert not found
 
 
+def test_search_over_blocks_and_groups_sends_a_small_index(spark, monkeypatch):
+    # Made-up vectors with many ties; small limits make several blocks and groups of queries of them.
+    monkeypatch.setattr(vector_search, "CELLS", 64 * 200)
+    monkeypatch.setattr(vector_search, "GROUP", 70)
+    sent = []
+    monkeypatch.setattr(vector_search, "stored", lambda rows, name: sent.append(stored(rows, name)) or sent[-1])
+    value = np.random.default_rng(8).integers(-9, 10, (1500, 64))
+    value[300:700] = value[5]
+    table = spark.createDataFrame([(i, (v / 64).tolist(), 1) for i, v in enumerate(value)], VECTORS)
+    found = top_k(table, F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").toPandas()
+    scores = value[::5] @ value.T
+    scores[np.arange(300), np.arange(300) * 5] = -10 ** 6
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert (found.vec_id.to_numpy().reshape(-1, 20) == best).all()
+    assert (found.score.to_numpy().reshape(-1, 20) == np.take_along_axis(scores, best, 1)).all()
+    blocks = [(len(r["ids"]) // 8, sum(len(r[c]) for c in r.asDict() if c not in ("ids", "block"))) for r in sent[0].collect()]
+    assert len(blocks) > 5 and sum(n for n, _ in blocks) == 1500
+    # The plain integers would take 512 bytes a row.
+    assert sum(size for _, size in blocks) < 1500 * 64
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(i, [1.0, 2.0, float(i % 3)], 1) for i in range(9)] + [(10 + i, [1.0, float(i % 2)], 1) for i in range(4)]
     table = spark.createDataFrame(rows, VECTORS)
