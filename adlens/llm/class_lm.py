@@ -40,7 +40,7 @@ from adlens.llm.hashing import limit_batches, mix
 #: Key of the end token; added to every count; weight of the class frequencies in transitions.
 END, ADDED, PRIOR = 0, 0.1, 10.0
 #: Tokens that a task holds before it passes their counts on, and likewise pairs of neighbours, which take more memory.
-COUNTED, PAIRED = 4_000_000, 1_500_000
+COUNTED, PAIRED = 4_000_000, 1_000_000
 #: Shapes of words, which are the lowest bits of a key.
 SHAPES = 32
 #: Units so frequent that their neighbour counts are merged in two steps, and parts of the first step.
@@ -158,6 +158,27 @@ def best_classes(near: np.ndarray, between: np.ndarray, clusters: int) -> np.nda
     return gain[:, :clusters].argmax(1)
 
 
+def neighbour_counts(held: list[np.ndarray], units: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often units stand behind and before each unit: keys in order, and counts.
+
+    ``held`` has pairs as ``before * units + behind`` and is emptied. This is where tasks
+    hold most, so nothing is kept longer than it is needed.
+    """
+    pairs = np.concatenate(held)
+    held.clear()
+    pairs.sort()
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    n = np.diff(first, append=len(pairs)).astype(np.int32)
+    pairs = pairs[first]
+    del first
+    before, behind = np.divmod(pairs, units)
+    del pairs
+    keys = np.concatenate([before * 2 * units + units + behind, behind * 2 * units + before])
+    del before, behind
+    order = np.argsort(keys, kind="stable")
+    return keys[order], np.concatenate([n, n])[order]
+
+
 class ClassModel:
     """A fitted model. ``score`` applies it; ``moves`` tells how many frequent words moved in each turn."""
 
@@ -231,19 +252,15 @@ class ClassModel:
             held, part = [], TaskContext.get().partitionId() % PARTS
 
             def out() -> pa.RecordBatch:
-                pairs, n = np.unique(np.concatenate(held), return_counts=True)
-                a, b = np.divmod(pairs, units)
-                keys = np.concatenate([a * 2 * units + units + b, b * 2 * units + a])
-                order = np.argsort(keys, kind="stable")
-                return rows(keys[order], np.concatenate([n, n])[order], part)
+                return rows(*neighbour_counts(held, units), part)
 
             for _, keys, begins in _texts(batches, 0):
                 ids, _ = shared.value._units(keys)
                 before = np.concatenate([[end], ids[:-1]])  # a text begins behind an end, as all texts end in one
                 held.append(before * units + ids)
                 if sum(map(len, held)) > PAIRED:
+                    del keys, begins, ids, before
                     yield out()
-                    held.clear()
             if held:
                 yield out()
 

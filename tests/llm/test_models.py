@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adlens.llm.class_lm import ClassModel, Sizes, token_keys
+from adlens.llm.class_lm import ClassModel, Sizes, neighbour_counts, token_keys
 from adlens.llm.quality import score_quality
 from adlens.llm.toxicity import score_toxicity
 from tests.llm.rows import documents, odd_texts, words
@@ -134,3 +135,19 @@ def test_without_labels_or_documents(spark):
     assert {r.score for r in score_quality(documents(spark, ["x", None]), labels).collect()} == {1.0}
     assert {r.score for r in score_toxicity(documents(spark, ["x", None]), labels).collect()} == {0.5}
     assert score_quality(documents(spark, []), labels).count() == 0
+
+
+def test_neighbour_counts_hold_little_at_a_time():
+    # Made-up pairs, nearly all different.
+    pairs, units = np.random.default_rng(4).integers(0, 50_000 ** 2, 300_000), 50_000
+    both = np.concatenate([pairs, pairs[:1000]])
+    expected = Counter((both // units * 2 * units + units + both % units).tolist())
+    expected.update((both % units * 2 * units + both // units).tolist())
+    held = [pairs, pairs[:1000].copy()]
+    del pairs, both
+    tracemalloc.start()
+    keys, n = neighbour_counts(held, units)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not held and dict(zip(keys.tolist(), n.tolist(), strict=True)) == expected and (np.diff(keys) > 0).all()
+    assert peak < 80 * 301_000, peak / 301_000
