@@ -62,7 +62,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the
     same type. Isolated vertices label themselves. Returns ``(id, component)``.
-    ``complete`` says that ``vertices`` has every edge end, each id once.
+    ``complete`` says that ``vertices`` has every edge end, each id once; its other columns are kept then.
     When ``stats`` is given, the number of rounds run is stored under ``"rounds"``.
     """
     checkpoint_root(vertices.sparkSession)
@@ -77,11 +77,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         stats["rounds"] = rounds
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     # Every vertex: listed ones and every edge end (self-loops included), kept once.
-    ids = vertices.select("id")
+    ids = vertices
     if not complete:
-        ids = ids.unionByName(edges.select(F.col("src").alias("id"))) \
-                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))) \
+                      .unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    return ids.join(labels, "id", "left").select(*ids.columns, F.coalesce("component", "id").alias("component"))
 
 
 def star_edges(lists: DataFrame, column: str) -> DataFrame:

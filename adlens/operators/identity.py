@@ -8,7 +8,7 @@ the all-zero MAC are ordinary ids and merge everything they touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.identifiers import all_user_ids, has_identity, primary_user_id
@@ -16,6 +16,9 @@ from adlens.operators.bridges import bridges
 from adlens.operators.graph import connected_components
 from adlens.session import checkpoint_root
 
+#: Ways to number the ids that are tried before they are linked by their texts.
+NUMBERINGS = 3
+
 
 def with_primary_id(log: DataFrame) -> DataFrame:
     """Identified events with ``user_id``, the first present identifier, prefixed."""
@@ -40,19 +43,55 @@ def identity_edges(log: DataFrame) -> DataFrame:
 
 def identity_vertices(log: DataFrame) -> DataFrame:
     """Every id present on an identified event."""
-    return with_all_ids(log).select(F.explode("user_ids").alias("id")).distinct()
+    return event_ids(log).distinct()
+
+
+def _number(text: Column, seed: int) -> Column:
+    return F.xxhash64(text, F.lit(seed))
+
+
+def _linked(texts: DataFrame, links: DataFrame, stats: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """People as ``(id, text, component)``, and the distinct edges between their ids as ``(src, dst)``.
+
+    ``texts`` has every id as ``text``, ``links`` the texts ``src`` and ``dst``; both may repeat.
+    Ids are linked by a number each, a hash of their text: a number takes a
+    fraction of the room of a text in every round. No two texts may share a
+    number. If two do, other numbers are tried, and then the texts themselves.
+    """
+    checkpoint_root(texts.sparkSession)
+    for seed in range(NUMBERINGS + 1):
+        number = (lambda text: _number(text, seed)) if seed < NUMBERINGS else (lambda text: text)
+        ids = texts.select(number(F.col("text")).alias("id"), "text").distinct().checkpoint()
+        if seed == NUMBERINGS or ids.groupBy("id").count().where("count > 1").isEmpty():
+            break
+    edges = links.select(number(F.col("src")).alias("src"), number(F.col("dst")).alias("dst")).distinct().checkpoint()
+    return connected_components(ids, edges, stats=stats, complete=True).checkpoint(), edges
+
+
+def _named(people: DataFrame) -> DataFrame:
+    """``people`` with ``person_id``, the least text of each component."""
+    # Stored, so that the ids of a giant person can be split over tasks in the join.
+    names = people.groupBy("component").agg(F.min("text").alias("person_id")).checkpoint()
+    return people.join(names, "component")
+
+
+def people(ids: DataFrame, links: DataFrame, stats: dict | None = None) -> DataFrame:
+    """``(id, person_id)``: each ``id`` labelled with the least id that ``links`` (src, dst) connect to it.
+
+    Both tables may have repeated rows; every end of a link must be among the ids.
+    """
+    linked, _ = _linked(ids.select(F.col("id").alias("text")), links, stats)
+    return _named(linked).select(F.col("text").alias("id"), "person_id")
+
+
+def event_ids(log: DataFrame) -> DataFrame:
+    """Every id of every identified event, repeats included."""
+    return with_all_ids(log).select(F.explode("user_ids").alias("id"))
 
 
 def identity_components(log: DataFrame, stats: dict | None = None) -> DataFrame:
     """``(id, person_id)``: each id labelled with the least id connected to it."""
-    # The log is scanned once, for its distinct id lists; vertices and edges
-    # both come from those.
-    checkpoint_root(log.sparkSession)
-    lists = with_all_ids(log).select("user_ids").distinct().checkpoint()
-    vertices = lists.select(F.explode("user_ids").alias("id")).distinct()
-    edges = lists.select(F.col("user_ids")[0].alias("src"), F.explode(F.slice("user_ids", 2, 14)).alias("dst"))
-    cc = connected_components(vertices, edges, stats=stats, complete=True)
-    return cc.select("id", F.col("component").alias("person_id"))
+    return people(event_ids(log), star_edges(log), stats)
 
 
 def identifier_fanout(log: DataFrame) -> DataFrame:
@@ -72,6 +111,8 @@ def merge_audit(log: DataFrame) -> DataFrame:
 
     Many ids on both sides of one edge hint at strangers merged by a placeholder or a shared device.
     """
-    people = identity_components(log).checkpoint()
-    return bridges(identity_edges(log), people.withColumnRenamed("person_id", "component")).select(
-        F.col("component").alias("person_id"), "src", "dst", "src_ids", "dst_ids")
+    linked, edges = _linked(event_ids(log).withColumnRenamed("id", "text"), star_edges(log))
+    found = bridges(edges, linked.select("id", "component"))
+    ends = _named(linked).select(F.col("id").alias("src"), F.col("text").alias("src_text"), "person_id")
+    return (found.join(ends, "src").join(linked.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst")
+            .select("person_id", F.col("src_text").alias("src"), F.col("dst_text").alias("dst"), "src_ids", "dst_ids"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from adlens.operators import identity
 from adlens.operators.identity import identity_components, identity_edges, with_all_ids, with_primary_id
 from adlens.operators.profiles import device_profiles, person_profiles
 from tests.rows import log_df
@@ -36,6 +40,20 @@ def test_components_label_with_least_id(spark):
     assert edges == {("IM:1", "ID:a"), ("ID:a", "MC:m"), ("ADM:q", "OUS: ")}
 
 
+@pytest.mark.parametrize("clashes", [0, 1, 3])
+def test_ids_are_linked_by_numbers_that_no_two_share(spark, monkeypatch, clashes):
+    linked, number = [], identity._number
+    components = identity.connected_components
+    monkeypatch.setattr(identity, "connected_components",
+                        lambda ids, *rest, **kw: linked.append(dict(ids.dtypes)["id"]) or components(ids, *rest, **kw))
+    monkeypatch.setattr(identity, "_number",
+                        lambda text, seed: F.length(text).cast("long") if seed < clashes else number(text, seed))
+    comp = {r.id: r.person_id for r in identity_components(rows(spark)).collect()}
+    assert comp == {"IM:1": "ID:a", "ID:a": "ID:a", "MC:m": "ID:a", "IM:Aa": "IM:Aa", "IM:BB": "IM:BB",
+                    "ADM:q": "ADM:q", "OUS: ": "ADM:q"}
+    assert linked == ["string" if clashes == identity.NUMBERINGS else "bigint"]
+
+
 def test_person_profiles_count_each_event_once(spark):
     empty_app = spark.createDataFrame([], "appid string, appname string")
     stop = spark.createDataFrame([], "word string")
