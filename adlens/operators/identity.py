@@ -41,11 +41,6 @@ def identity_edges(log: DataFrame) -> DataFrame:
     return star_edges(log).distinct()
 
 
-def identity_vertices(log: DataFrame) -> DataFrame:
-    """Every id present on an identified event."""
-    return event_ids(log).distinct()
-
-
 def _number(text: Column, seed: int) -> Column:
     return F.xxhash64(text, F.lit(seed))
 

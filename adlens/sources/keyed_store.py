@@ -48,7 +48,7 @@ class ChangeLog:
     """A keyed table kept as per-batch change sets plus periodic snapshots.
 
     Batch ids are consecutive (as a streaming query numbers its micro-batches).
-    After every ``snapshot_every``-th batch the full current table is stored,
+    A change set has one row per key. After every ``snapshot_every``-th batch the full current table is stored,
     so reading the table as of any batch touches one snapshot and at most
     ``snapshot_every`` change sets instead of the whole history. Snapshots and
     change sets are written to new attempt folders only; nothing is deleted.
@@ -75,6 +75,10 @@ class ChangeLog:
         newest = max(snapshots, default=None)
         changes = [path for b, paths in self._complete(self.changes_root).items()
                    if wanted(b) and (newest is None or b > newest) for path in paths]
+        if newest is None and len(changes) == 1 or newest is not None and not changes:
+            # One row per key already, so there is nothing to group.
+            only = self.spark.read.parquet(changes[0] if changes else snapshots[newest][-1])
+            return only.select(*self.keys, *[c for c in only.columns if c not in self.keys])
         parts = []
         if newest is not None:
             parts.append(self.spark.read.parquet(snapshots[newest][-1]).withColumn("batch_id", F.lit(newest)))
@@ -87,7 +91,7 @@ class ChangeLog:
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changed rows of ``batch_id`` and, on a snapshot batch, the whole table."""
         write_change_batch(changes, self.changes_root, batch_id)
-        if batch_id % self.snapshot_every == 0:
+        if batch_id and batch_id % self.snapshot_every == 0:   # the first change set is the whole table
             snapshot = self.current(before=batch_id + 1)
             snapshot.write.mode("errorifexists").parquet(
                 f"{self.snapshots_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")

@@ -90,6 +90,15 @@ def test_change_log_current_uses_newest_snapshot(spark, tmp_path):
     assert got == {"a": 6, **{f"b{i}": i for i in range(7)}}
 
 
+def test_change_log_stores_its_first_rows_once(spark, tmp_path):
+    from adlens.sources.keyed_store import ChangeLog
+    log = ChangeLog(spark, str(tmp_path / "t"), ["k"], "k string, n long", snapshot_every=2)
+    for batch in range(3):
+        log.write(spark.createDataFrame([("a", batch)], "k string, n long"), batch)
+        assert [tuple(r) for r in log.current().collect()] == [("a", batch)]
+        assert (tmp_path / "t" / "snapshots").exists() == (batch == 2)
+
+
 def test_nightly_rerun_replaces_every_output(spark, tmp_path):
     from adlens.plans.ingest_jobs import nightly_reports
     folder = tables_dir("sf0.001")
