@@ -14,18 +14,33 @@ TOP_SALT_BUCKETS = 64
 
 
 def device_profiles(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
-                    business_areas: DataFrame, taggers: list[Tagger] | None = None) -> DataFrame:
+                    business_areas: DataFrame, taggers: list[Tagger] | None = None,
+                    heavy_device: int = 1_000_000) -> DataFrame:
     """``(user_id, tag, weight)``: tag occurrences summed per primary user id.
 
     Tags of the custom rules ``taggers`` are added at their own weights.
+
+    The tags of a device are brought together in one partition, where they
+    can be summed and joined with its person without another shuffle. A
+    placeholder id with more than ``heavy_device`` events is spread by tag.
     """
+    def tag_weights(events: DataFrame) -> DataFrame:
+        tags = event_tags(events, app_dictionary, stopwords, business_areas, key=["user_id"])
+        tags = tags.withColumn("weight", F.lit(1).cast("long"))
+        extra = apply_taggers(events, ["user_id"], taggers or [])
+        return tags if extra is None else tags.unionByName(extra)
+
+    def summed(tags: DataFrame) -> DataFrame:
+        return tags.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
+
+    checkpoint_root(log.sparkSession)
     identified = with_primary_id(log)
-    tags = event_tags(identified, app_dictionary, stopwords, business_areas, key=["user_id"])
-    extra = apply_taggers(identified, ["user_id"], taggers or [])
-    if extra is None:
-        return tags.groupBy("user_id", "tag").agg(F.count("*").alias("weight"))
-    return (tags.withColumn("weight", F.lit(1).cast("long")).unionByName(extra)
-            .groupBy("user_id", "tag").agg(F.sum("weight").alias("weight")))
+    heavy = identified.groupBy("user_id").count().where(F.col("count") > heavy_device).select("user_id").checkpoint()
+    if heavy.isEmpty():
+        return summed(tag_weights(identified).repartition("user_id"))
+    few = F.broadcast(heavy)   # each has many events, so there are few of them
+    return summed(tag_weights(identified.join(few, "user_id", "left_anti")).repartition("user_id")).unionByName(
+        summed(tag_weights(identified.join(few, "user_id", "left_semi"))))
 
 
 def person_profiles(components: DataFrame, devices: DataFrame) -> DataFrame:

@@ -67,3 +67,21 @@ def test_person_profiles_count_each_event_once(spark):
     assert ("ID:a", "MC:m", 0) in ids and len(ids) == 7
     total = lambda df: df.agg({"weight": "sum"}).first()[0]
     assert total(devices) == total(persons.where("kind = 'tag'"))
+
+
+def test_tags_of_a_device_are_summed_in_one_partition(spark):
+    # Devices made up for the test.
+    log = log_df(spark, [dict(imei=str(n % 5), client=n % 3, provincename=f"p{n % 7}", keywords="aaa|bbb") for n in range(60)])
+    dictionaries = [spark.createDataFrame([], schema) for schema in
+                    ("appid string, appname string", "word string", "geo_hash_code string, business string")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        devices = device_profiles(log, *dictionaries)
+        places = devices.select("user_id", F.spark_partition_id().alias("place")).distinct().collect()
+        assert len(places) == len({r.user_id for r in places}) == 5
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Devices with very many events are spread, with the same result.
+    spread = device_profiles(log.unionByName(log.where("imei = '1'")), *dictionaries, heavy_device=12)
+    expected = {(r.user_id, r.tag, r.weight * (2 if r.user_id == "IM:1" else 1)) for r in devices.collect()}
+    assert {tuple(r) for r in spread.collect()} == expected and spread.count() == len(expected)
