@@ -6,10 +6,11 @@ group. Tokens whose bytes overlap are linked. Such links carry embeddings, score
 distillation targets from one vocabulary over to another.
 
 Neither tokenizer joins characters across a single space between two words, so each
-distinct word is aligned once. Common ends are found by galloping: each end of the
-shorter list is sought in the longer one by doubling steps and then halving, from where
-the last one was found. They cut both lists into groups, and within these the ranks of a
-token's two ends in the other list tell which tokens it overlaps.
+distinct word is aligned once, together with all other new words of its batch by array
+operations. Common ends are found by galloping: each end of the shorter list is sought in
+the longer one by doubling steps and then halving, from where its word begins. They cut
+both lists into groups, and within these the ranks of a token's two ends in the other list
+tell which tokens it overlaps.
 
 ``link_support`` tells how common the links of a text are. Counts of the most frequent
 pairs are broadcast, at most ``SHARED`` of them however large the corpus is; the few other
@@ -24,18 +25,19 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from adlens.llm.bpe import MAX_WORD_CHARS, MAX_WORDS, append_column, byte_symbols, tokenizer_file
+from adlens.llm.bpe import MAX_WORD_CHARS, MAX_WORDS, SPLIT_RULE, append_column, byte_symbols, tokenizer_file
 from adlens.llm.classes import stored
 from adlens.llm.hashing import limit_batches
 
@@ -47,19 +49,31 @@ RESULT = StructType([*(StructField(n, LongType()) for n in ("n_a", "n_b", "n_gro
                      StructField("groups", StringType()), StructField("pairs", BinaryType()), StructField("times", BinaryType())])
 
 
-def common_ends(shorter: list[int], longer: list[int]) -> list[tuple[int, int]]:
-    """Where two rising lists have the same value: places in the shorter and the longer one."""
-    found, low, size = [], 0, len(longer)
-    for i, end in enumerate(shorter):
-        step = 1
-        while low + step <= size and longer[low + step - 1] < end:
-            low, step = low + step, 2 * step
-        low = bisect_left(longer, end, low, min(low + step, size))
-        if low == size:
-            break
-        if longer[low] == end:
-            found.append((i, low))
-    return found
+def common_ends(shorter: Sequence[int], longer: Sequence[int], begin: np.ndarray | int = 0) -> list[tuple[int, int]]:
+    """Where two rising lists have the same value: places in the shorter and the longer one.
+
+    ``begin`` are places in the longer list, none behind the one that is sought.
+    """
+    ends, longer, size = np.asarray(shorter, np.int64), np.asarray(longer, np.int64), len(longer)
+    low, step, live = np.zeros(len(ends), np.int64) + begin, 1, np.arange(len(ends) if size else 0)
+    high = low.copy()
+    while len(live):
+        at = low[live] + step
+        short = (at <= size) & (longer[np.minimum(at, size) - 1] < ends[live])
+        high[live[~short]] = np.minimum(at[~short], size)
+        live = live[short]
+        low[live] += step
+        step *= 2
+    live = np.flatnonzero(low < high)
+    while len(live):
+        middle = (low[live] + high[live]) // 2
+        short = longer[middle] < ends[live]
+        low[live[short]] = middle[short] + 1
+        high[live[~short]] = middle[~short]
+        live = live[low[live] < high[live]]
+    inside = np.flatnonzero(low < size)
+    found = inside[longer[low[inside]] == ends[inside]]
+    return list(zip(found.tolist(), low[found].tolist(), strict=True))
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +84,24 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return a, np.arange(len(a)) + np.repeat(first - np.cumsum(times) + times, times)
 
 
+def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words in one array, and where each word's begin (and the end)."""
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.cumsum([0, *map(len, ids)])
+
+
+def spelled(ids: np.ndarray, to: np.ndarray, pieces: list[bytes]) -> Iterator[bytes]:
+    """The bytes that the tokens of each word stand for."""
+    found = [*map(pieces.__getitem__, ids.tolist())]
+    joined, at = b"".join(found), np.cumsum([0, *map(len, found)])[to].tolist()
+    return (joined[i:j] for i, j in pairwise(at))
+
+
+def chosen(ids: np.ndarray, to: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``flat`` gives for some of the words."""
+    sizes = np.diff(to)
+    return ids[np.repeat(kept, sizes)], np.append(0, np.cumsum(sizes[kept]))
+
+
 class Aligner:
     """Aligns texts under two loaded tokenizers and remembers the words it has seen."""
 
@@ -85,39 +117,53 @@ class Aligner:
             self.a_bytes[i] = bytes(symbols[c] for c in token)
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(self.b.id_to_piece(range(self.b.get_piece_size())))]
+        # Gives short ASCII words the same ids several times as fast. Added tokens are never made by merges.
+        added = {t.content for t in self.a.get_added_tokens_decoder().values()}
+        self.compiled = tiktoken.Encoding("words", pat_str=SPLIT_RULE, special_tokens={}, mergeable_ranks={
+            self.a_bytes[i]: i for token, i in self.a.get_vocab().items() if token not in added})
+        self.a_sizes, self.b_sizes = (np.array([*map(len, pieces)]) for pieces in (self.a_bytes, self.b_bytes))
+        self.names = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
+        self.name_sizes = np.array([*map(len, self.names)])
         self.pair_type = np.dtype("<u4" if len(self.a_bytes) * len(self.b_bytes) <= 1 << 32 else "<u8")
         self._words: dict[str, tuple[bytes, bytes, str] | None] = {}
 
     def align_words(self, words: list[str]) -> list[tuple[bytes, bytes, str] | None]:
         """Per word, read with a space before it: its numbers of tokens and groups, its links and its groups as text."""
-        a_ids = [e.ids for e in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
-        b_ids = self.b.encode(words, num_threads=1)  # puts the space there itself
-        raw = [(" " + w).encode() for w in words]
-        kept = [i for i, text in enumerate(raw) if b"".join(map(self.a_bytes.__getitem__, a_ids[i])) == text
-                and b"".join(map(self.b_bytes.__getitem__, b_ids[i])) == text]
+        spaced = [" " + w for w in words]
+        raw = [w.encode() for w in spaced]
+        a, a_to = flat([self.compiled.encode_ordinary(w) if w.isascii() and len(w) <= MAX_WORD_CHARS
+                        else self.a.encode(w, add_special_tokens=False).ids for w in spaced])
+        b, b_to = flat(self.b.encode(words, num_threads=1))  # puts the space there itself
+        kept = np.fromiter((x == y == z for x, y, z in zip(raw, spelled(a, a_to, self.a_bytes), spelled(b, b_to, self.b_bytes),
+                                                           strict=True)), bool, len(words))
         out: list[tuple[bytes, bytes, str] | None] = [None] * len(words)
-        a, b = ([t for i in kept for t in ids[i]] for ids in (a_ids, b_ids))
-        if not kept:
+        if not kept.any():
             return out
-        a_ends, b_ends = (np.cumsum([len(size[t]) for t in ids]) for size, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        (a, a_to), (b, b_to) = (chosen(ids, to, kept) for ids, to in ((a, a_to), (b, b_to)))
+        a_sizes, b_sizes = np.diff(a_to), np.diff(b_to)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        # Each end is sought from where its word begins in the longer list.
         if len(a) <= len(b):
-            shared = common_ends(a_ends.tolist(), b_ends.tolist())
+            a_last, b_last = np.array(common_ends(a_ends, b_ends, np.repeat(b_to[:-1], a_sizes))).T
         else:
-            shared = [(i, j) for j, i in common_ends(b_ends.tolist(), a_ends.tolist())]
+            b_last, a_last = np.array(common_ends(b_ends, a_ends, np.repeat(a_to[:-1], b_sizes))).T
         x, y = overlaps(a_ends, b_ends)
-        links = (np.array(a)[x] * len(self.b_bytes) + np.array(b)[y]).astype(self.pair_type)
-        link_ends = np.searchsorted(x, np.cumsum([len(a_ids[i]) for i in kept])).tolist()
-        a_names, b_names = [*map(str, a)], [*map(str, b)]
-        at_a = at_b = at_link = group = 0
-        for i, link_end in zip(kept, link_ends, strict=True):
-            word_end, first, parts = at_a + len(a_ids[i]), group, []
-            while at_a < word_end:
-                to_a, to_b = shared[group]
-                parts.append(f"{','.join(a_names[at_a:to_a + 1])}|{','.join(b_names[at_b:to_b + 1])}")
-                at_a, at_b, group = to_a + 1, to_b + 1, group + 1
-            sizes = np.array([len(a_ids[i]), len(b_ids[i]), group - first], "<i8").tobytes()
-            out[i] = sizes, links[at_link:link_end].tobytes(), ";".join(parts)
-            at_link = link_end
+        links = (a[x] * len(self.b_bytes) + b[y]).astype(self.pair_type).tobytes()
+        link_to = (np.searchsorted(x, a_to) * self.pair_type.itemsize).tolist()
+        # The groups as text: tokens of A and of B take turns, each with the mark that follows it.
+        group_to = np.searchsorted(a_last, a_to)
+        a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
+        names = np.empty(len(a) + len(b), np.int64)
+        a_names, b_names = 3 * a, 3 * b
+        a_names[a_last] += 1
+        b_names[b_last] += 2
+        names[np.arange(len(a)) + np.append(0, b_last + 1)[a_group]] = a_names
+        names[np.arange(len(b)) + a_last[b_group] + 1] = b_names
+        text = "".join(map(self.names.__getitem__, names.tolist()))
+        text_to = np.append(0, np.cumsum(self.name_sizes[names]))[a_to + b_to].tolist()
+        sizes = np.stack([a_sizes, b_sizes, np.diff(group_to)], 1).astype("<i8").tobytes()
+        for n, i in enumerate(np.flatnonzero(kept).tolist()):
+            out[i] = sizes[24 * n:24 * n + 24], links[link_to[n]:link_to[n + 1]], text[text_to[n]:text_to[n + 1] - 1]
         return out
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, bytes, bytes]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
 import os
 from collections import Counter, defaultdict
@@ -69,6 +70,25 @@ def test_whole_texts_equal_the_libraries(libraries, aligner, text):
     assert found[:5] == (len(x), len(y), len(groups.split(";")) if groups else 0, len(links), groups)
 
 
+def test_common_ends_from_known_places():
+    assert alignment.common_ends([2, 5, 9], [1, 2, 4, 5, 7, 9], [0, 2, 2]) == [(0, 1), (1, 3), (2, 5)]
+
+
+def test_texts_aligned_together_equal_the_libraries(libraries, aligner):
+    texts = ["plain words, don't", "", "Überraschung ½ tokenization", "a ▁ b", "<|endoftext|> <s>", "x" * 300 + "  y\n", " 　 z",
+             *(t or "" for t in odd_texts()[:6])]
+    for text, found in zip(texts, aligner.align(texts), strict=True):
+        x, y, groups, links = plain(libraries, text)
+        assert found[:5] == (len(x), len(y), len(groups.split(";")) if groups else 0, len(links), groups)
+
+
+def test_few_calls_for_each_new_word(aligner):
+    words = [f"unheard{i}of" for i in range(5000)]
+    with cProfile.Profile() as calls:
+        aligner.align_words(words)
+    assert sum(entry.callcount for entry in calls.getstats()) < 20 * len(words)
+
+
 @pytest.mark.parametrize("shared", [1 << 20, 40, 0])
 def test_support_of_links(spark, libraries, shared):
     texts = ["the same words", "the same words again", "other words, the same", "Überraschung ▁", *odd_texts()[:6], odd_texts()[8]]
