@@ -40,7 +40,9 @@ from adlens.llm.hashing import limit_batches, mix
 #: Key of the end token; added to every count; weight of the class frequencies in transitions.
 END, ADDED, PRIOR = 0, 0.1, 10.0
 #: Tokens that a task holds before it passes their counts on, and likewise pairs of neighbours, which take more memory.
-COUNTED, PAIRED = 4_000_000, 1_000_000
+COUNTED, PAIRED = 1_000_000, 1_000_000
+#: Bytes that Spark hands a task at a time; it holds as much outside its heap for every task.
+BATCH = 4 << 20
 #: Shapes of words, which are the lowest bits of a key.
 SHAPES = 32
 #: Units so frequent that their neighbour counts are merged in two steps, and parts of the first step.
@@ -184,7 +186,7 @@ class ClassModel:
 
     def __init__(self, texts: DataFrame, sizes: Sizes = Sizes()):
         """Fit to the one column of ``texts``."""
-        limit_batches(texts.sparkSession)
+        limit_batches(texts.sparkSession, BATCH)
         self.sizes = sizes
         words = stored(word_counts(texts), "word_counts")
         ends = F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0))
@@ -199,6 +201,8 @@ class ClassModel:
         self.rank = np.empty(self.placed, np.int64)
         self.rank[np.lexsort((self.keys[:-1], -self.counts[:-1]))] = np.arange(self.placed)
         self.classes = np.concatenate([self.rank % clusters, np.arange(clusters, self.n_classes)])
+        # Words of sides 0 and 1 move in turns; units of side 2 never do.
+        self.side = np.append(self.rank // clusters % 2, np.full(1 + SHAPES, 2))
         self._cluster(self._neighbours(texts))
         self._place_rest(texts)
         self._probabilities()
@@ -234,18 +238,22 @@ class ClassModel:
         return tool
 
     def _neighbours(self, texts: DataFrame) -> DataFrame:
-        """For each unit the units before it, and behind it (plus the number of units), with counts."""
+        """For each unit the units before it, and behind it (plus the number of units), with counts.
+
+        Rows are in order of ``unit``, which is the unit plus its side times the number of units, so that a turn reads only one side.
+        """
         units, shared = self.placed + 1 + SHAPES, texts.sparkSession.sparkContext.broadcast(self._tool())
         hot = np.ones(units, bool)  # the end and the shapes too
         hot[:self.placed] = self.rank < HOT
+        names = np.arange(units) + self.side * units
 
         def rows(keys: np.ndarray, n: np.ndarray, part: int) -> pa.RecordBatch:
             owner = keys // (2 * units)
             begins = np.flatnonzero(np.diff(owner, prepend=-1))
             ends = np.append(begins, len(keys))
-            owner = owner[begins]
+            owner = owner[begins] % units
             return pa.RecordBatch.from_arrays(
-                [pa.array(owner), pa.array(np.where(hot[owner], part, -1).astype(np.int32)),
+                [pa.array(names[owner]), pa.array(np.where(hot[owner], part, -1).astype(np.int32)),
                  _packed((keys % (2 * units)).astype("<i4"), ends), _packed(n.astype("<i8"), ends)], ["unit", "part", "near", "n"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,41 +303,54 @@ class ClassModel:
         """Move the frequent words."""
         classes, placed, units = self.n_classes, self.placed, len(self.classes)
         clusters, of, self.moves = self.sizes.classes, self.classes, []
-        half = np.append(self.rank // clusters % 2, np.full(units - placed, -1))
 
-        def tables(batch: pa.RecordBatch, of: np.ndarray) -> np.ndarray:
-            """Per unit of a batch how often each class stands before it and behind it."""
+        def tables(batch: pa.RecordBatch, of: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
+            """Per unit of a batch how often each class stands before it (but for units left out) and behind it."""
             near = batch.column(1).to_pylist()
             sizes = np.array([len(x) // 4 for x in near], np.int64)
             behind, other = np.divmod(np.frombuffer(b"".join(near), "<i4"), units)
             n = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<i8")
+            if left_out is not None:
+                n = np.where((behind == 0) & left_out[other], 0, n)
             flat = np.bincount((np.repeat(np.arange(len(sizes)), sizes) * 2 + behind) * classes + of[other], n,
                                len(sizes) * 2 * classes)
             return flat.reshape(-1, 2, classes)
 
-        def transitions(of: np.ndarray) -> np.ndarray:
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                total = np.zeros((classes, classes))
-                for batch in batches:
-                    np.add.at(total, of[batch.column(0).to_numpy()], tables(batch, of)[:, 1])
-                yield pa.RecordBatch.from_arrays(_cells(total), ["at", "n"])
-
-            return _sum_cells(neighbours.mapInArrow(run, "at long, n long"), classes)
+        def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((classes, classes))
+            for batch in batches:
+                np.add.at(total, of[batch.column(0).to_numpy() % units], tables(batch, of)[:, 1])
+            yield pa.RecordBatch.from_arrays(_cells(total), ["at", "n"])
 
-        between = transitions(of)
+        between = _sum_cells(neighbours.mapInArrow(transitions, "at long, n long"), classes)
         for turn in range(self.sizes.rounds if placed else 0):
-            def move(batches: Iterator[pa.RecordBatch], of=of, between=between, turn=turn) -> Iterator[pa.RecordBatch]:
+            def move(batches: Iterator[pa.RecordBatch], of=of, between=between) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    batch = batch.filter(pa.array(half[batch.column(0).to_numpy()] == turn % 2))
-                    best, names = best_classes(tables(batch, of), between, clusters), batch.column(0).to_numpy()
+                    best, names = best_classes(tables(batch, of), between, clusters), batch.column(0).to_numpy() % units
                     moved = best != of[names]
                     yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(best[moved])], ["unit", "to"])
 
-            moved = neighbours.mapInArrow(move, "unit long, to long").toArrow()
-            of = of.copy()
-            of[moved.column("unit").to_numpy()] = moved.column("to").to_numpy()
+            first = turn % 2 * units
+            side = neighbours.where(F.col("unit").between(first, first + units - 1))
+            moved = side.mapInArrow(move, "unit long, to long").toArrow()
+            new = of.copy()
+            new[moved.column("unit").to_numpy()] = moved.column("to").to_numpy()
+
+            def change(batches: Iterator[pa.RecordBatch], old=of, new=new) -> Iterator[pa.RecordBatch]:
+                """What the moves change in the transitions; a pair of two moved words counts with the first of them."""
+                total, moved = np.zeros((classes, classes)), old != new
+                for batch in batches:
+                    names = batch.column(0).to_numpy() % units
+                    batch, names = batch.filter(pa.array(moved[names])), names[moved[names]]
+                    for of, sign in ((old, -1), (new, 1)):
+                        near = sign * tables(batch, of, moved)
+                        np.add.at(total.T, of[names], near[:, 0])
+                        np.add.at(total, of[names], near[:, 1])
+                yield pa.RecordBatch.from_arrays(_cells(total), ["at", "n"])
+
+            between = between + _sum_cells(side.mapInArrow(change, "at long, n long"), classes)
+            of = new
             self.moves.append(len(moved))
-            between = transitions(of)
             if turn and sum(self.moves[-2:]) * 50 < placed:
                 break
         self.classes, self.between = of, between

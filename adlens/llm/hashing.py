@@ -16,9 +16,9 @@ _MARKS = np.zeros(0x110000, bool)
 _MARKS[[c for c in range(0x3100) if not chr(c).isalnum()]] = True
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     """Bound the bytes, not just the rows, that Spark hands a Python task at a time, as texts can be very long."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,6 +92,33 @@ def test_every_training_word_gets_the_class_of_its_neighbours(spark, shared):
     assert model.between.sum() == sum(len(tokens(t)) for t in texts)
 
 
+def test_transitions_follow_the_moves(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(90 * rng.random() ** 2)}" for _ in range(50)) for _ in range(40)]
+    model = ClassModel(documents(spark, texts).select("text"), Sizes(classes=4, rounds=5, shared=5000))
+    named = {k: w for w, k in keys_of(texts).items()}
+    of = {named[k]: int(c) for k, c in zip(model.keys[:-1].tolist(), model.classes, strict=False)}
+    expected = Counter()
+    for text in texts:
+        classes = [4, *(of[w] if w else 4 for w in tokens(text))]
+        expected.update(zip(classes, classes[1:], strict=False))
+    found = {(int(a), int(b)): int(model.between[a, b]) for a, b in np.argwhere(model.between)}
+    assert sum(model.moves) and found == expected
+
+
+def test_language_model_is_handed_little_at_a_time(spark):
+    # Made-up texts of a million letters each.
+    docs = spark.range(12, numPartitions=1).selectExpr("repeat('some words ', 90909) as text")
+    ClassModel(docs, Sizes(classes=4, rounds=1))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    found = [r.n for r in docs.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 12 and max(found) <= 6
+
+
 def test_language_model_without_training_texts(spark):
     docs = documents(spark, ["some words", None])
     scored = ClassModel(docs.where("false").select("text")).score(docs).collect()
