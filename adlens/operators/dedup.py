Leave log rows that occur once where they are (dedup_log)

Symptom: removing exact repeats shuffled every whole row of the log, four times the size of the stored table, though few rows are repeats.
Evidence: 208 MB shuffled for a 51 MB log of 305,285 rows, and 706 CPU seconds a GB; 304,723 of the rows went through the shuffle to find 4,719 extra copies.
Fix: count row hashes first, and shuffle and compare only rows whose hash occurs more than once. Those hashes are sent to every task, at most a million of them; a log with more is shuffled whole, as before.
Effect: at 1 GB of input CPU 632 -> 574 s, shuffle 2.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.67 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 310 -> 42 MB; at 6 GB of input CPU 1945 -> 1980 s, shuffle 12.51 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 10.04 GB, longest task 52 -> 35 s, peak JVM execution memory of a task 587 -> 168 MB; with hot keys, at 1 GB of input CPU 632 -> 611 s, shuffle 2.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.67 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 310 -> 42 MB.

@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import checkpoint_root
 
-def dedup_log(log: DataFrame) -> DataFrame:
-    """One row per distinct log row, all columns compared, NULL equal to NULL."""
-    return log.dropDuplicates()
+
+def _values(log: DataFrame) -> list[Column]:
+    """The log's columns with 0.0 for -0.0, which is equal but reads differently."""
+    return [(F.col(c) + 0.0).alias(c) if kind == "double" else F.col(c) for c, kind in log.dtypes]
+
+
+def dedup_log(log: DataFrame, most_repeated: int = 1_000_000) -> DataFrame:
+    """One row per distinct log row, all columns compared, NULL equal to NULL.
+
+    Equal rows have equal hashes, so a row whose hash occurs once is kept where
+    it is. Only rows that share a hash are shuffled and compared. A log with
+    more than ``most_repeated`` such hashes, too many to send to every task, is
+    shuffled whole.
+    """
+    checkpoint_root(log.sparkSession)
+    hashed = log.select(*_values(log)).withColumn("_hash", F.xxhash64(*log.columns))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash").checkpoint()
+    if shared.count() > most_repeated:
+        return log.dropDuplicates()
+    few = F.broadcast(shared)
+    return hashed.join(few, "_hash", "left_anti").drop("_hash").unionByName(
+        hashed.join(few, "_hash", "left_semi").drop("_hash").dropDuplicates())
 
 
 def duplicate_sessions(log: DataFrame) -> DataFrame:
@@ -18,9 +38,7 @@ def duplicate_sessions(log: DataFrame) -> DataFrame:
     id with a large share of the log is spread over tasks. Rows are told apart
     by a 256-bit digest, which is shuffled instead of all their columns.
     """
-    # 0.0 and -0.0 are equal but read differently as text.
-    values = [(F.col(c) + 0.0).alias(c) if kind == "double" else F.col(c) for c, kind in log.dtypes]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_values(log))), 256))
     distinct_rows = log.groupBy("sessionid", digest.alias("_row")).agg(F.count("*").alias("_n"))
     return (distinct_rows.groupBy("sessionid")
             .agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct"))
