Join the tags of a device where they are summed (device_profile_lines)

Symptom: the text export shuffled over four times as much as the stored log it reads, although the tags of a device already share a partition when they are summed.
Evidence: 236 MB shuffled for a 51 MB log and 658 CPU seconds a GB: 42 MB moved the log to look up app names, 58 MB the tags to their device, and about 130 MB sorted the summed tags by device again to join them.
Fix: join tags in chunks of equal first letters, inside the partition that summed them. Dictionaries of up to 262,144 rows are sent to the tasks, so the log is not shuffled for them; larger ones are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 554 s, shuffle 1.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2104 -> 1938 s, shuffle 11.51 -> 3.73 GB, spill 0.00 -> 0.01 GB, read 1.69 -> 1.70 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 496 -> 565 s, shuffle 1.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -17,3 +17,11 @@ def group_members(lines: DataFrame) -> DataFrame:
     """Tab-separated member lists; trailing tabs are removed and lines left empty give no group."""
     members = split_drop_trailing(F.col("value"), "\t")
     return lines.select(members.alias("members")).where(F.size("members") > 0)
+
+
+def sent_if_small(dictionary: DataFrame, most_rows: int = 262_144) -> DataFrame:
+    """The dictionary, marked to be sent to every task that looks entries up.
+
+    One of more than ``most_rows`` is left to Spark's own choice of join.
+    """
+    return F.broadcast(dictionary) if dictionary.count() <= most_rows else dictionary

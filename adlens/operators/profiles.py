@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.operators.dictionaries import sent_if_small
 from adlens.operators.identity import with_primary_id
 from adlens.operators.lists import ordered_join
 from adlens.operators.tags import Tagger, apply_taggers, event_tags
@@ -24,8 +25,10 @@ def device_profiles(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFr
     can be summed and joined with its person without another shuffle. A
     placeholder id with more than ``heavy_device`` events is spread by tag.
     """
+    dictionaries = [sent_if_small(d) for d in (app_dictionary, stopwords, business_areas)]
+
     def tag_weights(events: DataFrame) -> DataFrame:
-        tags = event_tags(events, app_dictionary, stopwords, business_areas, key=["user_id"])
+        tags = event_tags(events, *dictionaries, key=["user_id"])
         tags = tags.withColumn("weight", F.lit(1).cast("long"))
         extra = apply_taggers(events, ["user_id"], taggers or [])
         return tags if extra is None else tags.unionByName(extra)
@@ -57,20 +60,23 @@ def person_profiles(components: DataFrame, devices: DataFrame) -> DataFrame:
     return id_rows.unionByName(tag_rows)
 
 
-def profile_lines(rows: DataFrame, key: str, sort_by, entry) -> DataFrame:
+def profile_lines(rows: DataFrame, key: str, sort_by, entry, chunk=None) -> DataFrame:
     """One text line per key: the key, a tab, then its entries sorted by ``sort_by`` and joined by ','.
 
     Entries are joined in ordered chunks (see ``ordered_join``), so a merged
     person with a large share of all ids is never sorted in a single task.
     """
-    joined = ordered_join(rows, key, sort_by, entry, ",", "_e")
+    joined = ordered_join(rows, key, sort_by, entry, ",", "_e", chunk)
     return joined.select(F.concat(F.col(key), F.lit("\t"), F.col("_e")).alias("value"))
 
 
 def device_profile_lines(devices: DataFrame) -> DataFrame:
-    """``user_id<TAB>tag:weight,...`` sorted by tag."""
+    """``user_id<TAB>tag:weight,...`` sorted by tag.
+
+    Nothing is shuffled if the tags of a device share a partition, as they do in ``device_profiles``.
+    """
     entry = F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string"))
-    return profile_lines(devices, "user_id", F.col("tag"), entry)
+    return profile_lines(devices, "user_id", F.col("tag"), entry, chunk=F.substring("tag", 1, 2))
 
 
 def person_profile_lines(persons: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import identity
+from adlens.operators.dictionaries import sent_if_small
 from adlens.operators.identity import identity_components, identity_edges, with_all_ids, with_primary_id
 from adlens.operators.profiles import device_profiles, person_profiles
 from tests.rows import log_df
+from tests.test_plans import plan
 
 
 def rows(spark):
@@ -85,3 +87,20 @@ def test_tags_of_a_device_are_summed_in_one_partition(spark):
     spread = device_profiles(log.unionByName(log.where("imei = '1'")), *dictionaries, heavy_device=12)
     expected = {(r.user_id, r.tag, r.weight * (2 if r.user_id == "IM:1" else 1)) for r in devices.collect()}
     assert {tuple(r) for r in spread.collect()} == expected and spread.count() == len(expected)
+
+
+def test_small_dictionaries_cause_no_shuffle_of_the_log(spark):
+    # Entries made up for the test.
+    log = log_df(spark, [dict(imei="1", appid="a", keywords="aaa|bbb")])
+    dictionaries = [spark.createDataFrame([("a", "Chess")], "appid string, appname string").distinct(),
+                    spark.createDataFrame([("bbb",)], "word string"),
+                    spark.createDataFrame([("wx4g0ec1", "Park")], "geo_hash_code string, business string")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as if their sizes were not known
+    try:
+        devices = device_profiles(log, *dictionaries)
+        assert "SortMergeJoin" not in plan(devices)
+        assert {"APPChess", "Kaaa"} == {r.tag for r in devices.collect() if r.tag[0] in "AK"}
+        assert "SortMergeJoin" in plan(log.join(sent_if_small(dictionaries[0], most_rows=0), "appid"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
