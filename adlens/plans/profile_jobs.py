Write device profiles and their lines from one partitioned copy (device_profiles)

Symptom: the job stored the profiles, read them back and shuffled them again to bring the tags of each device together for its text line.
Evidence: 236 MB shuffled for a 51 MB log and 593 CPU seconds a GB; about 130 MB of that was the export of profiles that had just been summed by device.
Fix: keep the summed profiles on the executors' disks, one partition per device, while both outputs are written, and drop them afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 647 s, shuffle 1.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 2121 -> 2134 s, shuffle 11.50 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 4.02 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 805 -> 201 MB; with hot keys, at 1 GB of input CPU 583 -> 652 s, shuffle 1.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 537 -> 101 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ def device_profiles(spark: SparkSession, tables_dir: str, export_path: str | Non
                     mode: str = "errorifexists", taggers: list[Tagger] | None = None) -> DataFrame:
     """Tags summed per primary user id; the profiles are stored and exported as text lines."""
     stored = work_path(spark, "device_profiles")
-    _device_profiles(tables(spark, tables_dir), taggers=taggers).write.parquet(stored)
-    profiles = spark.read.parquet(stored)
-    write_lines(ops.device_profile_lines(profiles), export_path or work_path(spark, "device_profile_lines"), mode)
-    return profiles
+    # Kept on disk with each device in one partition, so that its line is joined without a shuffle.
+    profiles = _device_profiles(tables(spark, tables_dir), taggers=taggers).persist(StorageLevel.DISK_ONLY)
+    try:
+        profiles.write.parquet(stored)
+        write_lines(ops.device_profile_lines(profiles), export_path or work_path(spark, "device_profile_lines"), mode)
+    finally:
+        profiles.unpersist()
+    return spark.read.parquet(stored)
 
 
 def device_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from adlens.sources.keyed_store import latest_per_key, store_new_version, upsert
 from adlens.sources.reports import ReportStore, write_report_json
 from adlens.sources.tables import TableFolder
 from tests.conftest import normalise, tables_dir
+from tests.test_plans import plan
 
 
 def test_folder_report_store_round_trip_and_replace(spark, tmp_path):
@@ -49,6 +50,19 @@ def test_profile_lines_text_round_trip(spark, tmp_path):
     write_lines(lines, str(tmp_path / "lines"), mode="overwrite")
 
 
+def test_device_lines_are_exported_without_another_shuffle(spark, tmp_path, monkeypatch):
+    from adlens.plans import profile_jobs
+    plans = []
+    monkeypatch.setattr(profile_jobs, "write_lines",
+                        lambda lines, *where: (plans.append(plan(lines)), write_lines(lines, *where)))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    profiles = profile_jobs.device_profiles(spark, tables_dir("sf0.001"), str(tmp_path / "lines"))
+    assert "Exchange" not in plans[0].split("InMemoryRelation")[0]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    assert normalise(spark.read.text(str(tmp_path / "lines")).collect()) == \
+        normalise(device_profile_lines(profiles).collect())
+
+
 def test_new_version_leaves_the_old_one(spark, tmp_path):
     old = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
     old.write.parquet(str(tmp_path / "v1"))
